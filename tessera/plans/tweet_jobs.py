@@ -141,3 +141,128 @@ def tweet_language_identify(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(accuracy, f"{out}/holdout_accuracy")
     write_table(predictions, f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+# DuckDB statements computing the same results from the tables, used by the
+# tests as an independent statement of each job. DuckDB's lower() lacks two
+# rules of Unicode default lower-casing (final sigma, dotted capital I), so
+# the statements apply them first.
+_WS = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_FLAT = f"""
+objects AS (
+  SELECT value FROM tweet_lines
+  WHERE NOT regexp_matches(value, '^[{_WS}]*$')
+    AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+), flat AS (
+  SELECT TRY_CAST(json_extract(value, '$.id') AS BIGINT) AS tweet_id,
+         json_extract_string(value, '$.text') AS text,
+         TRY_CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
+         json_extract_string(value, '$.user.name') AS user_name,
+         json_extract_string(value, '$.lang') AS language,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.timestamp_ms'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.timestamp_ms') AS BIGINT) END AS timestamp_ms,
+         TRY_CAST(json_extract(value, '$.retweeted_status.id') AS BIGINT) AS retweeted_id,
+         TRY_CAST(json_extract(value, '$.retweeted_status.user.id') AS BIGINT) AS retweeted_user_id,
+         json_extract_string(value, '$.retweeted_status.user.name') AS retweeted_user_name,
+         json_extract_string(value, '$.retweeted_status.text') AS retweeted_text
+  FROM objects
+)"""
+_LOWER_TEXT = (
+    "lower(regexp_replace(regexp_replace(text, 'İ', 'i' || chr(775), 'g'), "
+    "'(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))"
+)
+_PAIRS = f"""
+toks AS (
+  SELECT language, regexp_extract_all({_LOWER_TEXT}, '[^{_WS}]+') AS w FROM flat WHERE text IS NOT NULL
+), idx AS (SELECT language, w, unnest(range(1, len(w))) AS i FROM toks),
+pairs AS (SELECT language, w[i] AS w1, w[i + 1] AS w2 FROM idx)"""
+_FLAT8 = "tweet_id, text, user_id, user_name, language, timestamp_ms, retweeted_id, retweeted_user_id"
+
+TWEETS_PARSE_SQL = f"WITH {_FLAT} SELECT * FROM flat"
+
+TWEET_LANGUAGE_COUNTS_SQL = f"""
+WITH objects AS (
+  SELECT value FROM tweet_lines
+  WHERE NOT regexp_matches(value, '^[{_WS}]*$')
+    AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+), langs AS (
+  SELECT CASE WHEN list_contains(json_keys(value), 'lang') THEN json_extract_string(value, '$.lang')
+              ELSE 'unknown' END AS language
+  FROM objects
+)
+SELECT language, COUNT(*) AS tweets FROM langs WHERE language IS NOT NULL AND language <> '' GROUP BY 1
+"""
+
+TWEETS_BY_LANGUAGE_EXPORT_SQL = f"WITH {_FLAT} SELECT {_FLAT8} FROM flat WHERE language = 'es'"
+
+RETWEETS_ONLY_SQL = f"WITH {_FLAT} SELECT {_FLAT8} FROM flat WHERE retweeted_id IS NOT NULL"
+
+TWEET_BIGRAMS_SQL = f"""
+WITH {_FLAT}, {_PAIRS}
+SELECT w1, w2, COUNT(*) AS n FROM pairs WHERE language = 'es' GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+TWEET_BIGRAMS_RANKED_EXPORT_SQL = f"""
+WITH {_FLAT}, {_PAIRS}, counted AS (
+  SELECT w1, w2, COUNT(*) AS n FROM pairs WHERE language = 'es' GROUP BY 1, 2 HAVING COUNT(*) >= 2
+)
+SELECT row_number() OVER (ORDER BY n DESC, w1, w2) AS rank, [w1, w2] AS bigram, n AS count FROM counted
+"""
+
+BIGRAMS_ALL_LANGUAGES_SQL = f"""
+WITH {_FLAT}, {_PAIRS}
+SELECT language, w1, w2, COUNT(*) AS n FROM pairs WHERE language IS NOT NULL AND language <> ''
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
+"""
+
+RETWEET_COUNTS_SQL = f"""
+WITH {_FLAT}
+SELECT retweeted_id, COUNT(*) AS retweets FROM flat
+WHERE language = 'es' AND retweeted_id IS NOT NULL GROUP BY 1
+"""
+
+USER_RETWEET_COUNTS_SQL = f"""
+WITH {_FLAT}
+SELECT retweeted_user_id, COUNT(*) AS retweets FROM flat
+WHERE language = 'es' AND retweeted_id IS NOT NULL AND retweeted_user_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_RETWEETS_ENRICHED_SQL = f"""
+WITH {_FLAT}, counted AS (
+  SELECT retweeted_id, COUNT(*) AS retweets,
+         arg_max(retweeted_user_name, COALESCE(tweet_id, -9223372036854775808)) AS user_name,
+         arg_max(COALESCE(retweeted_text, text), COALESCE(tweet_id, -9223372036854775808)) AS text
+  FROM flat WHERE language = 'es' AND retweeted_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY retweets DESC, retweeted_id) AS INTEGER) AS rank,
+       retweeted_id, retweets, user_name, text
+FROM counted ORDER BY retweets DESC, retweeted_id LIMIT 10
+"""
+
+TOP_RETWEETED_USERS_SQL = f"""
+WITH {_FLAT}, counted AS (
+  SELECT retweeted_user_id, COUNT(*) AS retweets FROM flat
+  WHERE language = 'es' AND retweeted_id IS NOT NULL AND retweeted_user_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY retweets DESC, retweeted_user_id) AS INTEGER) AS rank,
+       retweeted_user_id, retweets
+FROM counted ORDER BY retweets DESC, retweeted_user_id LIMIT 10
+"""
+
+TOP_RETWEETS_PER_LANGUAGE_SQL = f"""
+WITH {_FLAT}, counted AS (
+  SELECT language, retweeted_id, COUNT(*) AS retweets FROM flat
+  WHERE retweeted_id IS NOT NULL AND language IS NOT NULL AND language <> '' GROUP BY 1, 2
+), ranked AS (
+  SELECT language, CAST(row_number() OVER (PARTITION BY language ORDER BY retweets DESC, retweeted_id) AS INTEGER) AS rank,
+         retweeted_id, retweets FROM counted
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+TWEETS_HOURLY_BY_LANGUAGE_SQL = f"""
+WITH {_FLAT}
+SELECT to_timestamp((timestamp_ms - (timestamp_ms % 3600000 + 3600000) % 3600000) // 1000) AS hour,
+       language, COUNT(*) AS tweets, COUNT(DISTINCT user_id) AS users
+FROM flat WHERE timestamp_ms IS NOT NULL GROUP BY 1, 2
+"""
