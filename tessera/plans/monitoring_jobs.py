@@ -173,3 +173,285 @@ def alarm_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     deployment passes :func:`tessera.operators.delivery.http_post_sender`."""
     payloads = alarm_payloads(spark, base_dir)
     return deliver_payloads(payloads, dry_run_sender)
+
+
+# DuckDB statements computing the same results from the tables, used by the
+# tests as an independent statement of each job.
+_RULE_RECORDS = """
+recs AS (
+  SELECT decode(key) AS rule_id, "partition", "offset", "timestamp", value IS NULL AS tomb,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS body
+  FROM rule_log
+), objs AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM recs
+), typed AS (
+  SELECT *,
+    CASE WHEN json_type(obj, '$.threshold') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+           THEN CAST(json_extract(obj, '$.threshold') AS DOUBLE)
+         WHEN json_type(obj, '$.threshold') = 'VARCHAR'
+           AND isfinite(TRY_CAST(json_extract_string(obj, '$.threshold') AS DOUBLE))
+           THEN TRY_CAST(json_extract_string(obj, '$.threshold') AS DOUBLE) END AS threshold
+  FROM objs
+), classified AS (
+  SELECT rule_id, "partition", "offset", "timestamp",
+    CASE WHEN tomb THEN 'delete'
+         WHEN json_type(obj, '$.metric_name') = 'VARCHAR' AND json_extract_string(obj, '$.metric_name') <> ''
+              AND threshold IS NOT NULL THEN 'version'
+         ELSE 'ignored' END AS kind,
+    json_extract_string(obj, '$.metric_name') AS metric_name, threshold,
+    json_extract_string(obj, '$.discord_webhook_url') AS webhook_url,
+    CASE WHEN json_extract_string(obj, '$.operator') = '<' THEN '<' ELSE '>' END AS operator,
+    CASE WHEN json_type(obj, '$.tags') = 'OBJECT' THEN CAST(json_extract(obj, '$.tags') AS MAP(VARCHAR, VARCHAR))
+         ELSE CAST(MAP {} AS MAP(VARCHAR, VARCHAR)) END AS tags,
+    COALESCE(TRY_CAST(json_extract(obj, '$.cooldown_seconds') AS BIGINT), 0) AS cooldown_seconds,
+    COALESCE(json_extract_string(obj, '$.type'), 'instantaneous') AS type,
+    TRY_CAST(json_extract(obj, '$.window_duration_seconds') AS BIGINT) AS window_duration_seconds,
+    COALESCE(TRY_CAST(json_extract(obj, '$.crossing') AS BOOLEAN), false) AS crossing
+  FROM typed
+), counting AS (SELECT * FROM classified WHERE kind <> 'ignored'),
+rules AS (
+  SELECT rule_id, metric_name, threshold, webhook_url, operator, tags, cooldown_seconds, type,
+         window_duration_seconds, crossing, "timestamp" AS updated_at
+  FROM counting QUALIFY row_number() OVER (PARTITION BY rule_id ORDER BY "offset" DESC) = 1 AND kind = 'version'
+)"""
+
+_POINTS = """
+decoded AS (
+  SELECT "partition", "offset", decode(key) AS metric_name, "timestamp" AS ts,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS body
+  FROM metric_log
+), bodies AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM decoded
+), valued AS (
+  SELECT "partition", "offset", metric_name, ts,
+    CASE WHEN json_type(obj, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+           THEN CAST(json_extract(obj, '$.value') AS DOUBLE)
+         WHEN json_type(obj, '$.value') = 'VARCHAR'
+           THEN TRY_CAST(json_extract_string(obj, '$.value') AS DOUBLE) END AS raw_value,
+    CASE WHEN json_type(obj, '$.tags') = 'OBJECT' THEN CAST(json_extract(obj, '$.tags') AS MAP(VARCHAR, VARCHAR))
+         ELSE CAST(MAP {} AS MAP(VARCHAR, VARCHAR)) END AS tags
+  FROM bodies
+), all_points AS (
+  SELECT "partition", "offset", metric_name, CASE WHEN isfinite(raw_value) THEN raw_value END AS value,
+         ts, tags FROM valued
+), points AS (SELECT * FROM all_points WHERE value IS NOT NULL)"""
+
+_MATCHED = """
+matched AS (
+  SELECT r.rule_id, p."partition", p."offset", p.metric_name, p.value, p.ts, p.tags,
+         r.threshold, r.operator, r.crossing, r.cooldown_seconds, r.type, r.window_duration_seconds,
+         epoch_us(p.ts) AS us
+  FROM points p JOIN rules r USING (metric_name)
+  WHERE len(list_filter(map_entries(r.tags), lambda e: p.tags[e.key] IS NOT DISTINCT FROM e.value
+                                                      AND p.tags[e.key] IS NOT NULL)) = cardinality(r.tags)
+)"""
+
+
+def _passes(v: str) -> str:
+    return f"(CASE WHEN operator = '<' THEN {v} < threshold ELSE {v} > threshold END)"
+
+
+_ALARM_SELECT = "rule_id, \"partition\", \"offset\", metric_name, value AS metric_value, threshold, ts"
+
+RULES_CURRENT_SQL = f"WITH {_RULE_RECORDS} SELECT * FROM rules"
+
+RULES_BY_METRIC_SQL = f"""
+WITH {_RULE_RECORDS}
+SELECT metric_name, list_sort(list(rule_id)) AS rule_ids, COUNT(*) AS rules FROM rules GROUP BY 1
+"""
+
+RULE_VERSIONS_TIMELINE_SQL = f"""
+WITH {_RULE_RECORDS}, timeline AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY rule_id ORDER BY "offset") AS valid_to FROM counting
+)
+SELECT rule_id, "offset", metric_name, threshold, operator, "timestamp" AS valid_from, valid_to
+FROM timeline WHERE kind = 'version'
+"""
+
+RULE_LOG_COMPACT_SQL = """
+SELECT key, value, "partition", "offset", "timestamp" FROM rule_log
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) = 1
+"""
+
+_VALIDATED = f"""
+{_RULE_RECORDS}, first AS (
+  SELECT * FROM rule_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+), req AS (
+  SELECT request_id, method, received_at, CASE WHEN method = 'POST' THEN request_id ELSE rule_id END AS rule_id,
+         CASE WHEN method IN ('POST', 'PUT') AND body IS NOT NULL AND json_valid(body)
+                   AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM first
+), outcome AS (
+  SELECT request_id, method, received_at, rule_id, obj,
+    CASE WHEN method IN ('POST', 'PUT') AND obj IS NULL THEN 'bad_json'
+         WHEN method IN ('POST', 'PUT') AND NOT (COALESCE(json_type(obj, '$.metric_name'), '') = 'VARCHAR'
+              AND json_extract_string(obj, '$.metric_name') <> '') THEN 'missing_metric_name'
+         WHEN method IN ('POST', 'PUT') AND NOT COALESCE(
+              json_type(obj, '$.threshold') IN ('BIGINT', 'UBIGINT')
+              OR (json_type(obj, '$.threshold') = 'DOUBLE'
+                  AND CAST(json_extract(obj, '$.threshold') AS DOUBLE) = floor(CAST(json_extract(obj, '$.threshold') AS DOUBLE)))
+              OR (json_type(obj, '$.threshold') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(obj, '$.threshold'), '[+-]?[0-9]+')), false)
+              THEN 'bad_threshold'
+         WHEN method IN ('POST', 'PUT') AND COALESCE(json_extract_string(obj, '$.discord_webhook_url'), '') = ''
+              THEN 'missing_webhook_url'
+         WHEN method IN ('POST', 'PUT') AND COALESCE(json_type(obj, '$.operator'), 'NULL') <> 'NULL'
+              AND NOT (json_type(obj, '$.operator') = 'VARCHAR' AND json_extract_string(obj, '$.operator') IN ('>', '<'))
+              THEN 'bad_operator'
+         WHEN method IN ('PUT', 'DELETE') AND (rule_id IS NULL OR rule_id NOT IN (SELECT rule_id FROM rules))
+              THEN 'unknown_rule'
+    END AS error
+  FROM req
+)"""
+
+RULE_REQUESTS_VALIDATE_SQL = f"""
+WITH {_VALIDATED}
+SELECT request_id, method, rule_id, error IS NULL AS ok, error FROM outcome
+"""
+
+RULE_CHANGES_APPLY_SQL = f"""
+WITH {_VALIDATED}
+SELECT request_id, rule_id, received_at, method = 'DELETE' AS deleted,
+       json_extract_string(obj, '$.metric_name') AS metric_name,
+       CASE WHEN json_type(obj, '$.threshold') = 'VARCHAR' THEN TRY_CAST(json_extract_string(obj, '$.threshold') AS DOUBLE)
+            ELSE CAST(json_extract(obj, '$.threshold') AS DOUBLE) END AS threshold
+FROM outcome WHERE error IS NULL
+"""
+
+METRIC_LOG_DECODE_SQL = f"""
+WITH {_POINTS}
+SELECT "partition", "offset", metric_name, value, ts, tags, value IS NOT NULL AS valid FROM all_points
+"""
+
+METRIC_LATEST_VALUES_SQL = f"""
+WITH {_POINTS}
+SELECT metric_name, tags['machine_id'] AS machine_id,
+       arg_max(value, row(ts, "partition", "offset")) AS value, max(ts) AS ts
+FROM points GROUP BY 1, 2
+"""
+
+METRIC_RETRIES_DEDUP_SQL = """
+SELECT key, value, "partition", "offset", "timestamp" FROM metric_log
+QUALIFY row_number() OVER (PARTITION BY key, value, "timestamp" ORDER BY "partition", "offset") = 1
+"""
+
+METRIC_WINDOW_STATS_SQL = f"""
+WITH {_POINTS}
+SELECT metric_name, to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start, COUNT(*) AS points,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM points GROUP BY 1, 2
+"""
+
+ALARMS_THRESHOLD_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}
+SELECT r.rule_id, p."partition", p."offset", p.metric_name, p.value AS metric_value, r.threshold, p.ts
+FROM points p JOIN rules r USING (metric_name) WHERE r.operator = '>' AND p.value > r.threshold
+"""
+
+ALARMS_ASOF_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, versions AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY rule_id ORDER BY "offset") AS valid_to FROM counting
+)
+SELECT v.rule_id, p."partition", p."offset", p.metric_name, p.value AS metric_value, v.threshold, p.ts
+FROM points p JOIN versions v USING (metric_name)
+WHERE v.kind = 'version' AND v.operator = '>' AND v."timestamp" <= p.ts
+  AND (v.valid_to IS NULL OR p.ts < v.valid_to) AND p.value > v.threshold
+"""
+
+ALARMS_OPERATOR_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}
+SELECT r.rule_id, p."partition", p."offset", p.metric_name, p.value AS metric_value, r.threshold, p.ts
+FROM points p JOIN rules r USING (metric_name)
+WHERE CASE WHEN r.operator = '<' THEN p.value < r.threshold ELSE p.value > r.threshold END
+"""
+
+ALARMS_TAGGED_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}
+SELECT {_ALARM_SELECT}, tags FROM matched WHERE {_passes("value")}
+"""
+
+ALARMS_CROSSING_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}, kept AS (
+  SELECT *, {_passes("value")} AS breach FROM matched WHERE crossing AND value <> threshold
+), flagged AS (
+  SELECT *, lag(breach) OVER (PARTITION BY rule_id ORDER BY ts, "partition", "offset") AS prev FROM kept
+)
+SELECT {_ALARM_SELECT} FROM flagged WHERE breach AND NOT COALESCE(prev, false)
+"""
+
+_MEANS = """
+means AS (
+  SELECT m.rule_id, m."partition", m."offset", m.metric_name, m.ts, m.threshold, m.operator, m.crossing,
+         m.cooldown_seconds, m.us, avg(q.value) AS tested
+  FROM matched m JOIN matched q
+    ON q.rule_id = m.rule_id AND q.us > m.us - m.window_duration_seconds * 1000000 AND q.us <= m.us
+  WHERE m.type = 'window_average' AND m.window_duration_seconds IS NOT NULL
+  GROUP BY ALL
+)"""
+
+ALARMS_WINDOW_AVERAGE_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}, {_MEANS}
+SELECT rule_id, "partition", "offset", metric_name, tested AS metric_value, threshold, ts
+FROM means WHERE {_passes("tested")}
+"""
+
+# Cooldown as a walk along "next breach at least c seconds later" pointers.
+_COOLDOWN_WALK = """
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY us, "partition", "offset") AS rn FROM candidates
+), nexts AS (
+  SELECT a.rule_id, a.rn, min(b.rn) AS next_rn
+  FROM numbered a LEFT JOIN numbered b
+    ON b.rule_id = a.rule_id AND b.us >= a.us + a.cooldown_seconds * 1000000 AND b.rn > a.rn
+  GROUP BY a.rule_id, a.rn
+), walk AS (
+  SELECT rule_id, CAST(1 AS BIGINT) AS rn FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT n.rule_id, n.next_rn FROM walk w JOIN nexts n ON n.rule_id = w.rule_id AND n.rn = w.rn
+  WHERE n.next_rn IS NOT NULL
+), cooled AS (SELECT numbered.* FROM numbered JOIN walk USING (rule_id, rn))"""
+
+ALARMS_COOLDOWN_SQL = f"""
+WITH RECURSIVE {_RULE_RECORDS}, {_POINTS}, {_MATCHED}, candidates AS (
+  SELECT *, value AS tested FROM matched WHERE cooldown_seconds > 0 AND {_passes("value")}
+), {_COOLDOWN_WALK}
+SELECT rule_id, "partition", "offset", metric_name, tested AS metric_value, threshold, ts FROM cooled
+"""
+
+_ALL_MODES = f"""
+{_RULE_RECORDS}, {_POINTS}, {_MATCHED}, {_MEANS}, tested AS (
+  SELECT rule_id, "partition", "offset", metric_name, ts, threshold, operator, crossing, cooldown_seconds, us,
+         value AS tested
+  FROM matched WHERE type <> 'window_average'
+  UNION ALL
+  SELECT rule_id, "partition", "offset", metric_name, ts, threshold, operator, crossing, cooldown_seconds, us,
+         tested
+  FROM means
+), crossing_kept AS (
+  SELECT *, {_passes("tested")} AS breach FROM tested WHERE crossing AND tested <> threshold
+), crossing_entries AS (
+  SELECT * EXCLUDE (breach, prev) FROM (
+    SELECT *, lag(breach) OVER (PARTITION BY rule_id ORDER BY ts, "partition", "offset") AS prev FROM crossing_kept
+  ) WHERE breach AND NOT COALESCE(prev, false)
+), counted AS (
+  SELECT * FROM tested WHERE NOT crossing AND {_passes("tested")}
+  UNION ALL
+  SELECT * FROM crossing_entries
+), candidates AS (SELECT * FROM counted WHERE cooldown_seconds > 0), {_COOLDOWN_WALK},
+all_alarms AS (
+  SELECT rule_id, "partition", "offset", metric_name, tested AS metric_value, threshold, ts
+  FROM counted WHERE cooldown_seconds <= 0
+  UNION ALL
+  SELECT rule_id, "partition", "offset", metric_name, tested AS metric_value, threshold, ts FROM cooled
+)"""
+
+ALARMS_ALL_MODES_SQL = f"WITH RECURSIVE {_ALL_MODES} SELECT * FROM all_alarms"
+
+ALARM_COUNTS_BY_RULE_DAY_SQL = f"""
+WITH RECURSIVE {_ALL_MODES}
+SELECT rule_id, CAST(ts AS DATE) AS day, COUNT(*) AS alarms, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(metric_value) AS max_value
+FROM all_alarms GROUP BY 1, 2
+"""
