@@ -80,13 +80,10 @@ def predict(model: DataFrame, labels: DataFrame, docs: DataFrame, n: int = 3) ->
         .agg(F.sum(F.col("cnt") * F.col("delta")).alias("evidence"))
     )
     sizes = doc_grams.groupBy("tweet_id").agg(F.sum("cnt").alias("grams"))
-    label_list = labels.select(F.collect_list(F.struct("language", "base_per_gram", "prior"))).scalar()
-    candidates = sizes.select(
-        "tweet_id", "grams",
-        F.inline(F.array(*[F.struct(F.lit(r["language"]).alias("language"),
-                                    F.lit(r["base_per_gram"]).alias("base_per_gram"),
-                                    F.lit(r["prior"]).alias("prior")) for r in label_list])),
-    )
+    # The label table has one row per language; it reaches every document as
+    # a scalar subquery instead of a join.
+    label_array = labels.select(F.collect_list(F.struct("language", "base_per_gram", "prior"))).scalar()
+    candidates = sizes.select("tweet_id", "grams", F.inline(label_array))
     scored = candidates.join(matched, ["tweet_id", "language"], "left").select(
         "tweet_id", "language",
         (F.col("prior") + F.col("grams") * F.col("base_per_gram") + F.coalesce("evidence", F.lit(0.0))).alias("score"),
