@@ -230,8 +230,8 @@ WHERE language = 'es' AND retweeted_id IS NOT NULL AND retweeted_user_id IS NOT
 TOP_RETWEETS_ENRICHED_SQL = f"""
 WITH {_FLAT}, counted AS (
   SELECT retweeted_id, COUNT(*) AS retweets,
-         arg_max(retweeted_user_name, COALESCE(tweet_id, -9223372036854775808)) AS user_name,
-         arg_max(COALESCE(retweeted_text, text), COALESCE(tweet_id, -9223372036854775808)) AS text
+         arg_max_null(retweeted_user_name, COALESCE(tweet_id, -9223372036854775808)) AS user_name,
+         arg_max_null(COALESCE(retweeted_text, text), COALESCE(tweet_id, -9223372036854775808)) AS text
   FROM flat WHERE language = 'es' AND retweeted_id IS NOT NULL GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY retweets DESC, retweeted_id) AS INTEGER) AS rank,
