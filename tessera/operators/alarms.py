@@ -100,40 +100,6 @@ def _time_bucket(seconds: int | Column) -> Column:
     return F.floor(F.unix_micros("ts") / width)
 
 
-def previous_flag(df: DataFrame, flag: str, key: str = "rule_id",
-                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds ``_prev``: ``flag`` of the previous row of the same ``key`` in
-    ``(ts, partition, offset)`` order (null for the first row).
-
-    Rows are windowed per (key, time bucket); the first row of a bucket takes
-    the last flag of the key's previous non-empty bucket from a table with one
-    row per bucket.
-    """
-    d = df.withColumn("_b", _time_bucket(bucket_seconds))
-    d = d.withColumn("_prev_in", F.lag(flag).over(Window.partitionBy(key, "_b").orderBy(*ORDER)))
-    last = d.groupBy(key, "_b").agg(F.max_by(F.col(flag), F.struct(*ORDER)).alias("_last"))
-    last = last.withColumn("_prev_b", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")))
-    out = d.join(last.select(key, "_b", "_prev_b"), [key, "_b"])
-    return out.withColumn("_prev", F.coalesce("_prev_in", "_prev_b")).drop("_b", "_prev_in", "_prev_b")
-
-
-def crossing_entries(matched: DataFrame, value_col: str = "value") -> DataFrame:
-    """Rows where a rule's values enter breach: values equal to the threshold
-    are skipped, and a breaching row counts when the rule's previous kept row
-    was not in breach (or there is none)."""
-    kept = matched.where(F.col(value_col) != F.col("threshold")).withColumn(
-        "_breach", passes(F.col(value_col), F.col("threshold"), F.col("operator"))
-    )
-    with_prev = previous_flag(kept, "_breach")
-    return with_prev.where(F.col("_breach") & ~F.coalesce("_prev", F.lit(False))).drop("_breach", "_prev")
-
-
-def alarms_crossing(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """Alarms of crossing rules: only entries into breach."""
-    m = match_rules(points, rules.where(F.col("crossing")), use_tags=True)
-    return _alarm_rows(crossing_entries(m))
-
-
 def window_durations(rules: DataFrame) -> list[int]:
     """Distinct window lengths of window-average rules (one per distinct rule
     setting, so a handful)."""
@@ -144,49 +110,90 @@ def window_durations(rules: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
-def trailing_mean(matched: DataFrame, durations: list[int], out: str = "mean") -> DataFrame:
-    """Adds ``out``: the mean value of the rule's matched points with ts in
-    ``(ts - d, ts]`` (points sharing ts included), d =
-    ``window_duration_seconds``.
-
-    Points are split into per-rule time buckets at least four windows wide;
-    points in the last window of a bucket are copied into the next bucket as
-    context, so every frame is complete inside one bucket. Frame bounds must
-    be literals, so there is one frame per distinct duration.
+def evaluate_rules(matched: DataFrame, durations: list[int], window: bool = False,
+                   crossing: bool = False, cooldown: bool = False) -> DataFrame:
+    """Alarms of matched (point, rule) rows under the chosen rule modes.
+
+    One pipeline, no branches, so the points are decoded and matched once:
+
+    1. Rows are spread over per-rule time buckets at least four windows (and
+       one hour) wide. With ``window``, rows of window-average rules that the
+       next bucket's windows still cover are copied into it as context, and
+       the tested value is the mean over ``(ts - d, ts]`` (a range frame per
+       distinct ``d``, since frame bounds are literals); otherwise it is the
+       point value.
+    2. With ``crossing``, crossing rules count a breach only when the
+       previous kept row of the rule (values equal to the threshold skipped)
+       was not in breach. The previous row comes from a frame inside the
+       bucket, or, for a bucket's first row, from a table with one row per
+       (rule, bucket).
+    3. With ``cooldown``, candidate alarms stream once, sorted per rule,
+       through the greedy cooldown; rules without a cooldown pass unchanged.
     """
-    if not durations:
-        return matched.withColumn(out, F.lit(None).cast("double")).limit(0)
-    d = F.col("window_duration_seconds")
-    width_us = F.greatest(d * 4, F.lit(BUCKET_SECONDS)) * F.lit(MICROS)
+    is_window = (F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull()
+    if not window:
+        is_window = F.lit(False)
+    d_us = F.coalesce(F.col("window_duration_seconds"), F.lit(0)) * F.lit(MICROS)
+    width_us = F.greatest(F.when(is_window, d_us * 4).otherwise(F.lit(0)), F.lit(BUCKET_SECONDS * MICROS))
     us = F.unix_micros("ts")
     home = F.floor(us / width_us)
-    needs_copy = us > (home + 1) * width_us - d * F.lit(MICROS)
-    spread = (
-        matched.withColumn("_us", us)
+    needs_copy = is_window & (us > (home + 1) * width_us - d_us)
+    rows = (
+        matched.withColumn("_win", is_window)
+        .withColumn("_us", us)
         .withColumn("_home", home)
         .withColumn("_b", F.explode(F.when(needs_copy, F.array(home, home + 1)).otherwise(F.array(home))))
     )
-    w = Window.partitionBy("rule_id", "_b").orderBy("_us")
-    mean = None
-    for dur in durations:
-        frame = w.rangeBetween(-(dur * MICROS - 1), 0)
-        m = F.sum("value").over(frame) / F.count("value").over(frame)
-        mean = F.when(d == dur, m) if mean is None else mean.when(d == dur, m)
-    return (
-        spread.withColumn(out, mean)
-        .where(F.col("_b") == F.col("_home"))
-        .drop("_us", "_home", "_b")
-    )
+    tested = F.col("value")
+    if window and durations:
+        frame = Window.partitionBy("rule_id", "_b").orderBy("_us")
+        means = None
+        for dur in durations:
+            f = frame.rangeBetween(-(dur * MICROS - 1), 0)
+            m = F.sum("value").over(f) / F.count("value").over(f)
+            cond = F.col("_win") & (F.col("window_duration_seconds") == dur)
+            means = F.when(cond, m) if means is None else means.when(cond, m)
+        tested = means.otherwise(F.col("value"))
+    rows = rows.withColumn("tested", tested).where(F.col("_b") == F.col("_home"))
+    breach = passes(F.col("tested"), F.col("threshold"), F.col("operator"))
+    counted = breach
+    if crossing:
+        keyed = F.when(F.col("crossing") & (F.col("tested") != F.col("threshold")), breach)
+        rows = rows.withColumn("_flag", keyed)
+        before = Window.partitionBy("rule_id", "_b").orderBy("_us", "partition", "offset").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        rows = rows.withColumn("_prev_in", F.last("_flag", ignorenulls=True).over(before))
+        last = rows.groupBy("rule_id", "_b").agg(
+            F.max_by("_flag", F.when(F.col("_flag").isNotNull(), F.struct("_us", "partition", "offset"))).alias("_last")
+        )
+        last = last.withColumn(
+            "_prev_b",
+            F.last("_last", ignorenulls=True).over(
+                Window.partitionBy("rule_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        rows = rows.join(last.select("rule_id", "_b", "_prev_b"), ["rule_id", "_b"])
+        entered = F.col("_flag") & ~F.coalesce(F.col("_prev_in"), F.col("_prev_b"), F.lit(False))
+        counted = F.when(F.col("crossing"), F.coalesce(entered, F.lit(False))).otherwise(breach)
+    candidates = _alarm_rows(rows.where(counted), "tested", extra=["cooldown_seconds"])
+    if cooldown:
+        return apply_cooldown(candidates)
+    return candidates.select(*ALARM_COLUMNS)
+
+
+def alarms_crossing(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alarms of crossing rules: only entries into breach."""
+    m = match_rules(points, rules.where(F.col("crossing")), use_tags=True)
+    return evaluate_rules(m, [], crossing=True)
 
 
 def alarms_window_average(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of window-average rules: the trailing mean over the rule's
     window passes the threshold; ``metric_value`` is the mean."""
     wa = rules.where((F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull())
-    durations = window_durations(rules)
     m = match_rules(points, wa, use_tags=True)
-    means = trailing_mean(m, durations)
-    return _alarm_rows(means.where(passes(F.col("mean"), F.col("threshold"), F.col("operator"))), "mean")
+    return evaluate_rules(m, window_durations(rules), window=True)
 
 
 def _cooldown_pass(batches):
@@ -218,7 +225,7 @@ def apply_cooldown(candidates: DataFrame) -> DataFrame:
     narrow = candidates.select(
         *ALARM_COLUMNS,
         F.unix_micros("ts").alias("_us"),
-        (F.col("cooldown_seconds") * F.lit(MICROS)).alias("_cd_us"),
+        (F.greatest(F.col("cooldown_seconds"), F.lit(0)) * F.lit(MICROS)).alias("_cd_us"),
     )
     ordered = narrow.repartition("rule_id").sortWithinPartitions("rule_id", "_us", "partition", "offset")
     return ordered.mapInPandas(_cooldown_pass, ordered.schema).select(*ALARM_COLUMNS)
@@ -227,10 +234,8 @@ def apply_cooldown(candidates: DataFrame) -> DataFrame:
 def alarms_cooldown(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of rules with a cooldown: breaches alarm only when the cooldown
     has passed since the rule's last alarm."""
-    cd = rules.where(F.col("cooldown_seconds") > 0)
-    m = match_rules(points, cd, use_tags=True)
-    breaches = m.where(passes(F.col("value"), F.col("threshold"), F.col("operator")))
-    return apply_cooldown(_alarm_rows(breaches, extra=["cooldown_seconds"]))
+    m = match_rules(points, rules.where(F.col("cooldown_seconds") > 0), use_tags=True)
+    return evaluate_rules(m, [], cooldown=True)
 
 
 def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
@@ -240,14 +245,7 @@ def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
     is_window = F.col("type") == "window_average"
     usable = rules.where(~(is_window & F.col("window_duration_seconds").isNull()))
     m = match_rules(points, usable, use_tags=True)
-    instant = m.where(~is_window).withColumn("tested", F.col("value"))
-    windowed = trailing_mean(m.where(is_window), window_durations(usable), out="tested")
-    tested = instant.unionByName(windowed)
-    crossing = crossing_entries(tested.where(F.col("crossing")), value_col="tested")
-    plain = tested.where(~F.col("crossing") & passes(F.col("tested"), F.col("threshold"), F.col("operator")))
-    counted = _alarm_rows(plain.unionByName(crossing), "tested", extra=["cooldown_seconds"])
-    cooled = apply_cooldown(counted.where(F.col("cooldown_seconds") > 0))
-    return counted.where(F.col("cooldown_seconds") <= 0).select(*ALARM_COLUMNS).unionByName(cooled)
+    return evaluate_rules(m, window_durations(usable), window=True, crossing=True, cooldown=True)
 
 
 def alarm_payloads(alarms: DataFrame) -> DataFrame:

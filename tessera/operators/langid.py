@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.common import broadcast_if_small
+from tessera.operators.common import broadcast_if_small, materialize
 
 UNDETERMINED = ("", "und")
 
@@ -28,13 +28,15 @@ def _has_text() -> F.Column:
 
 
 def char_ngrams(text: F.Column, n: int = 3) -> F.Column:
-    """Overlapping character n-grams of `` text `` (space-padded)."""
+    """Overlapping character n-grams of `` text `` (space-padded).
+
+    One regex pass: a zero-width lookahead at every position captures the n
+    characters that follow, so the matches overlap.
+    """
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    length = F.length(padded)
-    return F.when(
-        length >= n,
-        F.transform(F.sequence(F.lit(1), length - n + 1), lambda i: F.substring(padded, i, n)),
-    ).otherwise(F.array(padded))
+    return F.when(F.length(padded) >= n, F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)).otherwise(
+        F.array(padded)
+    )
 
 
 def _doc_grams(docs: DataFrame, n: int) -> DataFrame:
@@ -42,15 +44,16 @@ def _doc_grams(docs: DataFrame, n: int) -> DataFrame:
     return grams.groupBy("tweet_id", "gram").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def train(labelled: DataFrame, n: int = 3, alpha: float = 0.5) -> tuple[DataFrame, DataFrame]:
+def train(labelled: DataFrame, work_dir: str, n: int = 3, alpha: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """(gram model, label table) from rows with ``tweet_id, text, language``.
 
     The gram model has ``gram, language, delta`` = log P(gram | language) minus
     the log-probability of an unseen gram; the label table has ``language,
-    base_per_gram`` (unseen-gram log-probability) and ``prior``.
+    base_per_gram`` (unseen-gram log-probability) and ``prior``. Both are
+    written under ``work_dir`` (a new folder) and read back.
     """
     grams = labelled.select("language", F.explode(char_ngrams(F.lower("text"), n)).alias("gram"))
-    counts = grams.groupBy("language", "gram").agg(F.count(F.lit(1)).alias("c"))
+    counts = materialize(grams.groupBy("language", "gram").agg(F.count(F.lit(1)).alias("c")), f"{work_dir}/counts")
     vocab = counts.select(F.count_distinct("gram")).scalar()
     docs = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("docs"))
     totals = counts.groupBy("language").agg(F.sum("c").alias("total"))
@@ -63,11 +66,8 @@ def train(labelled: DataFrame, n: int = 3, alpha: float = 0.5) -> tuple[DataFram
             F.log(F.col("docs") / all_docs).alias("prior"),
         )
     )
-    model = counts.join(F.broadcast(labels), "language").select(
-        "gram",
-        "language",
-        (F.log((F.col("c") + F.lit(alpha)) / F.lit(alpha))).alias("delta"),
-    )
+    labels = materialize(labels, f"{work_dir}/labels")
+    model = counts.select("gram", "language", (F.log((F.col("c") + F.lit(alpha)) / F.lit(alpha))).alias("delta"))
     return model, labels
 
 
@@ -79,7 +79,8 @@ def predict(model: DataFrame, labels: DataFrame, docs: DataFrame, n: int = 3) ->
         .groupBy("tweet_id", "language")
         .agg(F.sum(F.col("cnt") * F.col("delta")).alias("evidence"))
     )
-    sizes = doc_grams.groupBy("tweet_id").agg(F.sum("cnt").alias("grams"))
+    # A text of L characters, padded to L + 2, has max(L + 3 - n, 1) n-grams.
+    sizes = docs.select("tweet_id", F.greatest(F.length(F.lower("text")) + 3 - n, F.lit(1)).alias("grams"))
     # The label table has one row per language; it reaches every document as
     # a scalar subquery instead of a join.
     label_array = labels.select(F.collect_list(F.struct("language", "base_per_gram", "prior"))).scalar()
@@ -93,22 +94,24 @@ def predict(model: DataFrame, labels: DataFrame, docs: DataFrame, n: int = 3) ->
     )
 
 
-def identify_languages(tweets: DataFrame, holdout_percent: int = 10, seed: int = 17,
+def identify_languages(tweets: DataFrame, model_dir: str, holdout_percent: int = 10, seed: int = 17,
                        n: int = 3) -> tuple[DataFrame, DataFrame]:
     """(predictions, held-out accuracy) for de-duplicated flat tweets.
 
     Labelled rows have text and a language other than null, '' or 'und';
     targets have text and one of those. ``holdout_percent`` of the labelled
     rows, chosen by a hash of the tweet id, are scored to report accuracy.
+    The trained model is written once under ``model_dir`` (a new folder) and
+    read back by both scoring passes.
     """
-    base = tweets.where(_has_text()).select("tweet_id", "text", "language")
+    base = materialize(tweets.where(_has_text()).select("tweet_id", "text", "language"), f"{model_dir}/input")
     unknown = F.col("language").isNull() | F.col("language").isin(*UNDETERMINED)
     labelled = base.where(~unknown)
     targets = base.where(unknown).select("tweet_id", "text")
     held = F.pmod(F.xxhash64(F.col("tweet_id"), F.lit(seed)), F.lit(100)) < holdout_percent
     training = labelled.where(~held)
     holdout = labelled.where(held)
-    model, labels = train(training, n)
+    model, labels = train(training, model_dir, n)
     guessed = predict(model, labels, holdout.select("tweet_id", "text"), n)
     accuracy = (
         holdout.select("tweet_id", F.col("language").alias("label"))

@@ -137,7 +137,7 @@ def tweet_language_identify(spark: SparkSession, base_dir: str) -> DataFrame:
     accuracy is written next to the predictions."""
     out = new_run_dir(spark, "tweet_language_identify")
     tweets = ops.tweets_deduplicate(_tweets(spark, base_dir, FLAT_COLUMNS))
-    predictions, accuracy = identify_languages(tweets)
+    predictions, accuracy = identify_languages(tweets, f"{out}/model")
     write_table(accuracy, f"{out}/holdout_accuracy")
     write_table(predictions, f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
