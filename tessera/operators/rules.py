@@ -128,15 +128,15 @@ def validate_requests(requests: DataFrame, live_rules: DataFrame) -> DataFrame:
     )
 
 
-def _body_with_id(body: F.Column, rule_id: F.Column) -> F.Column:
-    """The JSON object text ``body`` with ``"id": rule_id`` added last, so it
-    wins over any ``id`` the body already had."""
-    quoted = F.regexp_replace(F.to_json(F.array(rule_id)), r"^\[|\]$", "")
-    id_json = F.concat(F.lit('"id": '), quoted)
-    empty = F.coalesce(F.size(F.json_object_keys(body)) == 0, F.lit(False))
-    return F.when(empty, F.concat(F.lit("{"), id_json, F.lit("}"))).otherwise(
-        F.regexp_replace(body, r"\}\s*$", F.concat(F.lit(", "), id_json, F.lit("}")))
-    )
+def _body_with_id(body: str, rule_id: str) -> F.Column:
+    """The JSON object text in column ``body`` with ``"id"`` set to column
+    ``rule_id``, replacing any ``id`` the body carried. Values keep their JSON
+    types."""
+    members = F.from_json(F.col(body), "map<string,variant>")
+    id_value = F.expr(f"variant_get(parse_json(to_json(array({rule_id}))), '$[0]', 'variant')")
+    return F.to_json(F.map_concat(
+        F.map_filter(members, lambda k, v: k != "id"), F.create_map(F.lit("id"), id_value)
+    ))
 
 
 def change_records(accepted: DataFrame, log: DataFrame, partitions: int = 3) -> DataFrame:
@@ -153,7 +153,7 @@ def change_records(accepted: DataFrame, log: DataFrame, partitions: int = 3) ->
     )
     w = Window.partitionBy("partition").orderBy("received_at", "request_id")
     value = F.when(F.col("method") == "DELETE", F.lit(None).cast("string")).otherwise(
-        _body_with_id(F.col("body"), F.col("rule_id"))
+        _body_with_id("body", "rule_id")
     )
     return (
         recs.join(F.broadcast(heads), "partition", "left")
