@@ -48,11 +48,11 @@ def window_stats(points: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-def hourly_quantiles(points: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def hourly_quantiles(points: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """``metric_name, hour, points, p50, p95, p99``.
 
     Each group keeps a quantile summary with rank error at most 1/accuracy of
-    its size (0.01% by default), merged across partitions; the estimates are
+    its size (0.1% by default), merged across partitions; the estimates are
     values of the group.
     """
     q = F.percentile_approx("value", [0.5, 0.95, 0.99], accuracy)

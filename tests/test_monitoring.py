@@ -239,3 +239,21 @@ def test_latest_values_and_retries(spark):
     assert list(stats.values()) == [(4, 1.0, 3.0)]
     q = mt.hourly_quantiles(metric_points(log)).collect()[0]
     assert q.points == 4 and q.p50 in (1.0, 2.0)
+
+
+def test_quantiles_rank_error(spark):
+    import math
+    import random
+
+    from tessera.operators import metrics as mt
+
+    rnd = random.Random(7)
+    values = [round(rnd.lognormvariate(3, 1), 2) for _ in range(5000)] + [50.0] * 300
+    pts = [("m", {"value": v}, 0, i, 1) for i, v in enumerate(values)]
+    row = mt.hourly_quantiles(metric_points(metric_log(spark, pts))).collect()[0]
+    ordered = sorted(values)
+    n = len(values)
+    for q, est in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == est]
+        target = math.ceil(q * n)
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
