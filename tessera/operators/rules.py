@@ -29,6 +29,16 @@ LOG_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 RULE_FIELD_NAMES = RULE_COLUMNS[1:]
 
 
+def changelog_latest(log: DataFrame, key: str, seq: str, deleted: str) -> DataFrame:
+    """Live rows of a changelog: the last record (greatest ``seq``) of every
+    ``key``, dropped when that record is a delete (``deleted`` true). The
+    latest record is chosen before deletes are dropped, so a delete hides
+    every earlier version, and a delete of an unknown key does nothing."""
+    cols = [c for c in log.columns if c != key]
+    last = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(seq)).alias("_r"))
+    return last.where(~F.col(f"_r.{deleted}")).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def counting_records(log: DataFrame) -> DataFrame:
     """Deletes and valid versions, with their typed fields."""
     return rule_log_records(log).where(F.col("kind") != "ignored")

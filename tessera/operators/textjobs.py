@@ -43,6 +43,12 @@ def sum_even_tokens(lines: DataFrame) -> DataFrame:
     return _token_sum(lines, even_only=True)
 
 
+def numbers_explode(lines: DataFrame) -> DataFrame:
+    """One row ``n`` per whitespace-separated integer; a bad token fails the
+    job. (The sums above fold tokens per line instead of exploding them.)"""
+    return lines.select(F.explode(tokens("value")).alias("_t")).select(checked_integer(F.col("_t"), "token").alias("n"))
+
+
 def split_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     """Names the first ``len(names)`` tokens of each line; extra tokens are
     ignored and a short line fails the job."""

@@ -18,3 +18,49 @@ def lines_in_folder(text_files: DataFrame, folder: str) -> DataFrame:
     """
     prefix = folder if folder.endswith("/") else folder + "/"
     return text_files.where(F.col("file_name").startswith(prefix)).select("value")
+
+
+def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parses the JSON-lines files under ``path`` against ``schema``.
+
+    Blank lines are dropped. ``_corrupt`` holds the text of lines that are
+    not JSON objects (the fields are then null); it is null for good lines.
+    """
+    from tessera.functions.text import is_blank
+
+    lines = spark.read.text(path).where(~is_blank("value"))
+    is_object = F.json_object_keys("value").isNotNull()
+    parsed = lines.select(
+        F.from_json("value", schema, {"allowSingleQuotes": "false"}).alias("_r"),
+        F.when(~is_object, F.col("value")).alias("_corrupt"),
+    )
+    return parsed.select("_r.*", "_corrupt")
+
+
+def scan_binary_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Every file under ``path`` (recursively) as ``file_name, size, content``.
+
+    Spark's binary file source reads each file into one row, so a file must
+    stay under 2 GB. File sources skip zero-length files (they have no
+    splits), so empty files are added from the file listing, which holds
+    names and sizes only.
+    """
+    import fnmatch
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    data = reader.load(path).select(F.col("path").alias("file_name"), F.col("length").alias("size"), "content")
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = []
+    listing = fs.listFiles(root, True)
+    while listing.hasNext():
+        st = listing.next()
+        name = st.getPath().getName()
+        if st.getLen() == 0 and not name.startswith((".", "_")) and (not pattern or fnmatch.fnmatch(name, pattern)):
+            empty.append((st.getPath().toString(), 0, bytearray()))
+    if not empty:
+        return data
+    return data.unionByName(spark.createDataFrame(empty, "file_name string, size bigint, content binary"))
