@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import shortest_decimal
 from tessera.operators.common import broadcast_if_small
 
-ORDER = ["ts", "partition", "offset"]
 ALARM_COLUMNS = ["rule_id", "partition", "offset", "metric_name", "metric_value", "threshold", "ts"]
 MICROS = 1_000_000
 # Width of the time buckets that split one rule's history across tasks.
@@ -95,11 +94,6 @@ def alarms_tagged(points: DataFrame, rules: DataFrame) -> DataFrame:
     return _alarm_rows(m.where(passes(F.col("value"), F.col("threshold"), F.col("operator"))), extra=["tags"])
 
 
-def _time_bucket(seconds: int | Column) -> Column:
-    width = seconds * MICROS if isinstance(seconds, int) else seconds * F.lit(MICROS)
-    return F.floor(F.unix_micros("ts") / width)
-
-
 def window_durations(rules: DataFrame) -> list[int]:
     """Distinct window lengths of window-average rules (one per distinct rule
     setting, so a handful)."""
@@ -197,37 +191,71 @@ def alarms_window_average(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _cooldown_pass(batches):
-    """Greedy cooldown over rows sorted by (rule, time): a row alarms when it
-    is the rule's first or at least the cooldown after the rule's last alarm.
-    State carries across batches of one partition."""
+    """Greedy cooldown over rows sorted by (rule, run, time): a row alarms when
+    it starts a run or comes at least the cooldown after the rule's last
+    alarm. State carries across the batches of one partition."""
     current, last = None, None
     for pdf in batches:
         keep = np.zeros(len(pdf), dtype=bool)
         rules = pdf["rule_id"].to_numpy()
+        runs = pdf["_run"].to_numpy()
         times = pdf["_us"].to_numpy()
         waits = pdf["_cd_us"].to_numpy()
         for i in range(len(pdf)):
-            if rules[i] != current:
-                current, last = rules[i], None
+            if (rules[i], runs[i]) != current:
+                current, last = (rules[i], runs[i]), None
             if last is None or times[i] - last >= waits[i]:
                 keep[i] = True
                 last = times[i]
         yield pdf[keep]
 
 
+def cooldown_runs(candidates: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds ``_run``: the time of the first candidate of the rule's current
+    run. A candidate at least the cooldown after the rule's previous candidate
+    always alarms (the last alarm is no later than that previous candidate),
+    so it starts a run whose alarms do not depend on anything before it.
+
+    Runs are found per (rule, time bucket); a bucket's first rows take the
+    previous candidate and run from a table with one row per (rule, bucket).
+    """
+    order = ["_us", "partition", "offset"]
+    rows = candidates.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * MICROS)))
+    inside = Window.partitionBy("rule_id", "_b").orderBy(*order)
+    rows = rows.withColumn("_prev_in", F.lag("_us").over(inside))
+    per_bucket = rows.groupBy("rule_id", "_b").agg(F.max("_us").alias("_last_us"))
+    earlier = Window.partitionBy("rule_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_prev_b", F.max("_last_us").over(earlier))
+    rows = rows.join(per_bucket.select("rule_id", "_b", "_prev_b"), ["rule_id", "_b"])
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
+    starts = prev.isNull() | (F.col("_us") - prev >= F.col("_cd_us"))
+    rows = rows.withColumn("_start", F.when(starts, F.col("_us")))
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_run_in", F.last("_start", ignorenulls=True).over(upto))
+    run_per_bucket = rows.groupBy("rule_id", "_b").agg(F.max("_start").alias("_bucket_run"))
+    run_per_bucket = run_per_bucket.withColumn("_prev_run", F.max("_bucket_run").over(earlier))
+    rows = rows.join(run_per_bucket.select("rule_id", "_b", "_prev_run"), ["rule_id", "_b"])
+    return rows.withColumn("_run", F.coalesce("_run_in", "_prev_run")).drop(
+        "_b", "_prev_in", "_prev_b", "_start", "_run_in", "_prev_run"
+    )
+
+
 def apply_cooldown(candidates: DataFrame) -> DataFrame:
     """Keeps the candidate alarms a rule sends under its cooldown.
 
-    ``candidates`` has alarm columns plus ``cooldown_seconds``. Rows are
-    hash-partitioned by rule and sorted by time inside each partition, then
-    scanned once with constant state; memory stays at one Arrow batch.
+    ``candidates`` has alarm columns plus ``cooldown_seconds``. Candidates
+    are split into independent runs (:func:`cooldown_runs`), hash-partitioned
+    by (rule, run) and sorted by time inside each partition, then scanned once
+    with constant state; memory stays at one Arrow batch, and a busy rule is
+    spread over as many tasks as it has runs.
     """
     narrow = candidates.select(
         *ALARM_COLUMNS,
         F.unix_micros("ts").alias("_us"),
         (F.greatest(F.col("cooldown_seconds"), F.lit(0)) * F.lit(MICROS)).alias("_cd_us"),
     )
-    ordered = narrow.repartition("rule_id").sortWithinPartitions("rule_id", "_us", "partition", "offset")
+    runs = cooldown_runs(narrow)
+    ordered = runs.repartition("rule_id", "_run").sortWithinPartitions("rule_id", "_run", "_us", "partition", "offset")
     return ordered.mapInPandas(_cooldown_pass, ordered.schema).select(*ALARM_COLUMNS)
 
 

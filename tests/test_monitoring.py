@@ -257,3 +257,24 @@ def test_quantiles_rank_error(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == est]
         target = math.ceil(q * n)
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_cooldown_runs_against_brute_force(spark):
+    import datetime
+    import random
+
+    rnd = random.Random(3)
+    rows, expected = [], []
+    for rule_id, cd, n in (("dense", 600, 400), ("sparse", 90, 120), ("zero", 0, 50)):
+        times = sorted(rnd.sample(range(0, 6 * 3600), n))
+        last = None
+        for i, t in enumerate(times):
+            rows.append((rule_id, 0, i, "m", 1.0, 0.0, T0 + datetime.timedelta(seconds=t), cd))
+            if last is None or t - last >= cd:
+                expected.append((rule_id, i))
+                last = t
+    schema = ("rule_id string, partition int, offset bigint, metric_name string, metric_value double, "
+              "threshold double, ts timestamp, cooldown_seconds bigint")
+    candidates = spark.createDataFrame(rows, schema).repartition(5)
+    got = sorted((r.rule_id, r.offset) for r in al.apply_cooldown(candidates).collect())
+    assert got == sorted(expected)
