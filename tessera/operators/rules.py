@@ -21,8 +21,8 @@ from tessera.sources.rule_log import (
     metric_name_ok,
     whole_threshold_ok,
     with_variant_body,
-    _get,
-    _vtype,
+    json_type_at,
+    json_value_at,
 )
 
 LOG_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
@@ -118,10 +118,10 @@ def validate_requests(requests: DataFrame, live_rules: DataFrame) -> DataFrame:
     live = broadcast_if_small(live_rules.select("rule_id", F.lit(True).alias("_live")))
     parsed = with_variant_body(first, F.col("body")).join(live, "rule_id", "left")
     has_body = F.col("method").isin(*BODY_METHODS)
-    webhook = _get("$.discord_webhook_url", "string")
-    op_type = _vtype("$.operator")
+    webhook = json_value_at("$.discord_webhook_url", "string")
+    op_type = json_type_at("$.operator")
     op_present = op_type.isNotNull() & (op_type != "VOID")
-    op_ok = (op_type == "STRING") & _get("$.operator", "string").isin(">", "<")
+    op_ok = (op_type == "STRING") & json_value_at("$.operator", "string").isin(">", "<")
     error = (
         F.when(has_body & ~F.col("_is_object"), F.lit("bad_json"))
         .when(has_body & ~metric_name_ok(), F.lit("missing_metric_name"))
@@ -134,7 +134,7 @@ def validate_requests(requests: DataFrame, live_rules: DataFrame) -> DataFrame:
         "request_id", "method", "rule_id", "received_at", "body",
         error.isNull().alias("ok"), error.alias("error"),
         F.when(has_body & error.isNull(), threshold_value()).alias("threshold"),
-        F.when(has_body & error.isNull(), _get("$.metric_name", "string")).alias("metric_name"),
+        F.when(has_body & error.isNull(), json_value_at("$.metric_name", "string")).alias("metric_name"),
     )
 
 
@@ -143,7 +143,7 @@ def _body_with_id(body: str, rule_id: str) -> F.Column:
     ``rule_id``, replacing any ``id`` the body carried. Values keep their JSON
     types."""
     members = F.from_json(F.col(body), "map<string,variant>")
-    id_value = F.expr(f"variant_get(parse_json(to_json(array({rule_id}))), '$[0]', 'variant')")
+    id_value = F.expr(f"variantjson_value_at(parse_json(to_json(array({rule_id}))), '$[0]', 'variant')")
     return F.to_json(F.map_concat(
         F.map_filter(members, lambda k, v: k != "id"), F.create_map(F.lit("id"), id_value)
     ))

@@ -11,13 +11,10 @@ from tessera.operators import metrics as mt
 from tessera.operators import rules as rl
 from tessera.operators.delivery import deliver_payloads, dry_run_sender
 from tessera.session import new_run_dir
-from tessera.sinks.files import write_table
+from tessera.sinks.files import path_exists, write_table
 from tessera.sources.metric_log import decode_metric_log, metric_points, quarantined_records
 from tessera.sources.tables import read_table
 
-ALARM_OUT = ["rule_id", "partition", "offset", "metric_name", "metric_value", "threshold", "ts"]
-
-
 def _metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metric_log")
 
@@ -67,8 +64,6 @@ def apply_rule_changes(spark: SparkSession, requests: DataFrame, log: DataFrame,
     ``rejected_root`` and records applied request ids under
     ``applied_root``. A request id already recorded there is skipped, so a
     rerun applies nothing twice. Returns the appended records."""
-    from tessera.sinks.files import path_exists
-
     appended = spark.read.parquet(log_root) if path_exists(spark, log_root) else None
     full_log = log if appended is None else log.unionByName(appended.select(*rl.LOG_COLUMNS))
     outcomes = rl.validate_requests(requests, rl.rules_current(full_log))

@@ -18,17 +18,17 @@ RULE_COLUMNS = [
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _vtype(path: str, v: str = "_v") -> Column:
+def json_type_at(path: str, v: str = "_v") -> Column:
     """JSON type name of the value at ``path`` inside Variant column ``v``."""
-    return F.expr(f"schema_of_variant(try_variant_get({v}, '{path}', 'variant'))")
+    return F.expr(f"schema_of_variant(try_variantjson_value_at({v}, '{path}', 'variant'))")
 
 
 def _is_number_type(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _get(path: str, type_name: str, v: str = "_v") -> Column:
-    return F.expr(f"try_variant_get({v}, '{path}', '{type_name}')")
+def json_value_at(path: str, type_name: str, v: str = "_v") -> Column:
+    return F.expr(f"try_variantjson_value_at({v}, '{path}', '{type_name}')")
 
 
 def with_variant_body(df: DataFrame, body: Column) -> DataFrame:
@@ -40,26 +40,26 @@ def with_variant_body(df: DataFrame, body: Column) -> DataFrame:
 
 
 def metric_name_ok() -> Column:
-    t = _vtype("$.metric_name")
-    name = _get("$.metric_name", "string")
+    t = json_type_at("$.metric_name")
+    name = json_value_at("$.metric_name", "string")
     return F.coalesce((t == "STRING") & (name != ""), F.lit(False))
 
 
 def threshold_value() -> Column:
     """The threshold as a double when it is a JSON number or a string holding a
     finite number; null otherwise."""
-    t = _vtype("$.threshold")
-    as_number = _get("$.threshold", "double")
-    as_text = _get("$.threshold", "string").try_cast("double")
+    t = json_type_at("$.threshold")
+    as_number = json_value_at("$.threshold", "double")
+    as_text = json_value_at("$.threshold", "string").try_cast("double")
     finite_text = F.when(~F.isnan(as_text) & (F.abs(as_text) != F.lit(float("inf"))), as_text)
     return F.when(_is_number_type(t), as_number).when(t == "STRING", finite_text)
 
 
 def whole_threshold_ok() -> Column:
     """True for a whole JSON number or a string of an optional sign and digits."""
-    t = _vtype("$.threshold")
-    num = _get("$.threshold", "double")
-    text = _get("$.threshold", "string")
+    t = json_type_at("$.threshold")
+    num = json_value_at("$.threshold", "double")
+    text = json_value_at("$.threshold", "string")
     return F.coalesce(
         F.when(_is_number_type(t), num == F.floor(num))
         .when(t == "STRING", text.rlike(r"^[+-]?[0-9]+$"))
@@ -70,24 +70,24 @@ def whole_threshold_ok() -> Column:
 
 def rule_fields() -> dict[str, Column]:
     """Typed rule columns, with defaults, from ``_v``, by output name."""
-    tags_type = _vtype("$.tags")
+    tags_type = json_type_at("$.tags")
     tags_all_strings = (
         tags_type.startswith("OBJECT<")
         & ~F.regexp_replace(tags_type, r": STRING(?=[,>])", "").contains(":")
     ) | (tags_type == "OBJECT<>")
     tags = F.when(
-        F.coalesce(tags_all_strings, F.lit(False)), _get("$.tags", "map<string,string>")
+        F.coalesce(tags_all_strings, F.lit(False)), json_value_at("$.tags", "map<string,string>")
     )
     return {
-        "metric_name": _get("$.metric_name", "string"),
+        "metric_name": json_value_at("$.metric_name", "string"),
         "threshold": threshold_value(),
-        "webhook_url": _get("$.discord_webhook_url", "string"),
-        "operator": F.when(_get("$.operator", "string") == "<", F.lit("<")).otherwise(F.lit(">")),
+        "webhook_url": json_value_at("$.discord_webhook_url", "string"),
+        "operator": F.when(json_value_at("$.operator", "string") == "<", F.lit("<")).otherwise(F.lit(">")),
         "tags": F.coalesce(tags, F.create_map().cast("map<string,string>")),
-        "cooldown_seconds": F.coalesce(_get("$.cooldown_seconds", "bigint"), F.lit(0).cast("bigint")),
-        "type": F.coalesce(_get("$.type", "string"), F.lit("instantaneous")),
-        "window_duration_seconds": _get("$.window_duration_seconds", "bigint"),
-        "crossing": F.coalesce(_get("$.crossing", "boolean"), F.lit(False)),
+        "cooldown_seconds": F.coalesce(json_value_at("$.cooldown_seconds", "bigint"), F.lit(0).cast("bigint")),
+        "type": F.coalesce(json_value_at("$.type", "string"), F.lit("instantaneous")),
+        "window_duration_seconds": json_value_at("$.window_duration_seconds", "bigint"),
+        "crossing": F.coalesce(json_value_at("$.crossing", "boolean"), F.lit(False)),
     }
 
 

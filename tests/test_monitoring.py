@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import alarms as al
 from tessera.operators import rules as rl
