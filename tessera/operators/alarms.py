@@ -277,6 +277,26 @@ def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
     return evaluate_rules(m, window_durations(usable), window=True, crossing=True, cooldown=True)
 
 
+def alarms_fixed_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Fixed windows ``[k*d, (k+1)*d)`` (seconds since the epoch, UTC) of each
+    window-average rule whose mean passes the rule's comparison:
+    ``rule_id, window_start, window_end, points, mean, threshold``. The window
+    of a point is arithmetic on its time, so any number of window lengths is
+    one grouped aggregate."""
+    wa = rules.where((F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull())
+    m = match_rules(points, wa, use_tags=True)
+    width = F.col("window_duration_seconds") * F.lit(MICROS)
+    us = F.unix_micros("ts")
+    start = us - F.pmod(us, width)
+    grouped = m.groupBy(
+        "rule_id", "threshold", "operator", F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + width).alias("window_end"),
+    ).agg(F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"))
+    return grouped.where(passes(F.col("mean"), F.col("threshold"), F.col("operator"))).select(
+        "rule_id", "window_start", "window_end", "points", "mean", "threshold"
+    )
+
+
 def alarm_payloads(alarms: DataFrame) -> DataFrame:
     """The chat webhook message of each alarm: ``rule_id, partition, offset,
     url, payload`` (JSON text). ``alarms`` needs ``webhook_url``."""

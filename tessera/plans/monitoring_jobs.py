@@ -153,6 +153,12 @@ def alarms_all_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.alarms_all_modes(_points(spark, base_dir), _rules(spark, base_dir))
 
 
+def alarms_window_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fixed-window averages per window-average rule over the whole metric
+    history: the batch form of the fixed-window alarm stream."""
+    return al.alarms_fixed_windows(_points(spark, base_dir), _rules(spark, base_dir))
+
+
 def alarm_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     alarms = al.alarms_threshold(_points(spark, base_dir), _rules(spark, base_dir), extra=["webhook_url"])
     return al.alarm_payloads(alarms)
@@ -252,6 +258,11 @@ _ALARM_SELECT = "rule_id, \"partition\", \"offset\", metric_name, value AS metri
 
 RULES_CURRENT_SQL = f"WITH {_RULE_RECORDS} SELECT * FROM rules"
 
+RULES_VIEW_SQL = f"""
+WITH {_RULE_RECORDS}
+SELECT rule_id, metric_name, threshold, webhook_url, operator, updated_at FROM rules
+"""
+
 RULES_BY_METRIC_SQL = f"""
 WITH {_RULE_RECORDS}
 SELECT metric_name, list_sort(list(rule_id)) AS rule_ids, COUNT(*) AS rules FROM rules GROUP BY 1
@@ -386,6 +397,23 @@ means AS (
   GROUP BY ALL
 )"""
 
+ALARMS_WINDOW_TUMBLING_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}, fixed AS (
+  SELECT rule_id, threshold, operator, window_duration_seconds * 1000000 AS width,
+         us - us % (window_duration_seconds * 1000000) AS start_us, value
+  FROM matched WHERE type = 'window_average' AND window_duration_seconds IS NOT NULL
+)
+SELECT rule_id, make_timestamp(start_us) AS window_start, make_timestamp(start_us + width) AS window_end,
+       COUNT(*) AS points, avg(value) AS mean, threshold
+FROM fixed GROUP BY rule_id, threshold, operator, start_us, width
+HAVING CASE WHEN operator = '<' THEN avg(value) < threshold ELSE avg(value) > threshold END
+"""
+
+ALARM_SERVICE_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}
+SELECT {_ALARM_SELECT} FROM matched WHERE {_passes("value")}
+"""
+
 ALARMS_WINDOW_AVERAGE_SQL = f"""
 WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}, {_MEANS}
 SELECT rule_id, "partition", "offset", metric_name, tested AS metric_value, threshold, ts
