@@ -116,6 +116,12 @@ def metric_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.window_stats(_points(spark, base_dir), 60)
 
 
+def metric_lateness_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per metric and log partition: records, late records and the largest
+    lateness, to size the allowed lateness of the streaming jobs."""
+    return mt.lateness_report(_metric_log(spark, base_dir))
+
+
 def metric_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.hourly_quantiles(_points(spark, base_dir))
 
@@ -343,6 +349,18 @@ SELECT key, value, "partition", "offset", "timestamp" FROM metric_log
 QUALIFY row_number() OVER (PARTITION BY key, value, "timestamp" ORDER BY "partition", "offset") = 1
 """
 
+METRIC_LATENESS_REPORT_SQL = """
+WITH clocked AS (
+  SELECT decode(key) AS metric_name, "partition", epoch_us("timestamp") AS us,
+         max(epoch_us("timestamp")) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM metric_log
+)
+SELECT metric_name, "partition", COUNT(*) AS records, COUNT(*) FILTER (WHERE clock > us) AS late_records,
+       COALESCE(max(CASE WHEN clock > us THEN clock - us END), 0) / 1000000.0 AS max_lateness_seconds
+FROM clocked GROUP BY 1, 2
+"""
+
 METRIC_WINDOW_STATS_SQL = f"""
 WITH {_POINTS}
 SELECT metric_name, to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start, COUNT(*) AS points,

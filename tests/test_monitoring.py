@@ -277,3 +277,21 @@ def test_cooldown_runs_against_brute_force(spark):
     candidates = spark.createDataFrame(rows, schema).repartition(5)
     got = sorted((r.rule_id, r.offset) for r in al.apply_cooldown(candidates).collect())
     assert got == sorted(expected)
+
+
+def test_lateness_report_across_buckets(spark):
+    from tessera.operators import metrics as mt
+
+    seconds = [0, 10, 5, 20, 30, 12, 40, 41, 39, 50, 49, 60]
+    pts = [("m" if i % 2 else "n", {"value": 1}, 0, i, s) for i, s in enumerate(seconds)]
+    got = {r.metric_name: (r.records, r.late_records, r.max_lateness_seconds)
+           for r in mt.lateness_report(metric_log(spark, pts), offsets_per_bucket=3).collect()}
+    expected = {}
+    clock = None
+    for i, s in enumerate(seconds):
+        name = "m" if i % 2 else "n"
+        rec, late, worst = expected.get(name, (0, 0, 0.0))
+        lag = clock - s if clock is not None and clock > s else None
+        expected[name] = (rec + 1, late + (lag is not None), max(worst, lag or 0.0))
+        clock = s if clock is None else max(clock, s)
+    assert got == {k: (a, b, float(c)) for k, (a, b, c) in expected.items()}
