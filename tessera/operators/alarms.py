@@ -16,7 +16,10 @@ chain; it runs as a streaming pass over breaching points sorted per rule.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ from tessera.functions.numbers import shortest_decimal
 from tessera.functions.timeutil import utc_date
 from tessera.operators.common import broadcast_if_small
 
+# Functions of this module run in Python workers; shipping them by value means
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALARM_COLUMNS = ["rule_id", "partition", "offset", "metric_name", "metric_value", "threshold", "ts"]
 MICROS = 1_000_000
 # Width of the time buckets that split one rule's history across tasks.
@@ -217,28 +224,33 @@ def cooldown_runs(candidates: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     always alarms (the last alarm is no later than that previous candidate),
     so it starts a run whose alarms do not depend on anything before it.
 
-    Runs are found per (rule, time bucket); a bucket's first rows take the
-    previous candidate and run from a table with one row per (rule, bucket).
+    Rows are windowed per (rule, time bucket). Starts after a bucket's first
+    row are decided inside the bucket; the first row and the run carried in
+    from earlier buckets come from one small table with a row per bucket.
     """
     order = ["_us", "partition", "offset"]
     rows = candidates.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * MICROS)))
     inside = Window.partitionBy("rule_id", "_b").orderBy(*order)
     rows = rows.withColumn("_prev_in", F.lag("_us").over(inside))
-    per_bucket = rows.groupBy("rule_id", "_b").agg(F.max("_us").alias("_last_us"))
+    rows = rows.withColumn(
+        "_inner", F.when(F.col("_us") - F.col("_prev_in") >= F.col("_cd_us"), F.col("_us"))
+    )
+    buckets = rows.groupBy("rule_id", "_b").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
+        F.max("_inner").alias("_last_inner"), F.max("_cd_us").alias("_cd"),
+    )
     earlier = Window.partitionBy("rule_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_prev_b", F.max("_last_us").over(earlier))
-    rows = rows.join(per_bucket.select("rule_id", "_b", "_prev_b"), ["rule_id", "_b"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
-    starts = prev.isNull() | (F.col("_us") - prev >= F.col("_cd_us"))
-    rows = rows.withColumn("_start", F.when(starts, F.col("_us")))
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_run_in", F.last("_start", ignorenulls=True).over(upto))
-    run_per_bucket = rows.groupBy("rule_id", "_b").agg(F.max("_start").alias("_bucket_run"))
-    run_per_bucket = run_per_bucket.withColumn("_prev_run", F.max("_bucket_run").over(earlier))
-    rows = rows.join(run_per_bucket.select("rule_id", "_b", "_prev_run"), ["rule_id", "_b"])
-    return rows.withColumn("_run", F.coalesce("_run_in", "_prev_run")).drop(
-        "_b", "_prev_in", "_prev_b", "_start", "_run_in", "_prev_run"
+    buckets = buckets.withColumn("_prev_last", F.max("_last_us").over(earlier))
+    first_starts = F.col("_prev_last").isNull() | (F.col("_first_us") - F.col("_prev_last") >= F.col("_cd"))
+    buckets = buckets.withColumn("_first_starts", first_starts).withColumn(
+        "_bucket_run", F.coalesce(F.col("_last_inner"), F.when(first_starts, F.col("_first_us")))
     )
+    buckets = buckets.withColumn("_prev_run", F.last("_bucket_run", ignorenulls=True).over(earlier))
+    rows = rows.join(buckets.select("rule_id", "_b", "_first_starts", "_prev_run"), ["rule_id", "_b"])
+    start = F.when(F.col("_prev_in").isNull(), F.when(F.col("_first_starts"), F.col("_us"))).otherwise(F.col("_inner"))
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_run", F.coalesce(F.last(start, ignorenulls=True).over(upto), F.col("_prev_run")))
+    return rows.drop("_b", "_prev_in", "_inner", "_first_starts", "_prev_run")
 
 
 def apply_cooldown(candidates: DataFrame) -> DataFrame:
