@@ -12,7 +12,7 @@ from tessera.operators import rules as rl
 from tessera.operators.delivery import deliver_payloads, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
-from tessera.sources.metric_log import decode_metric_log, metric_points, quarantined_records
+from tessera.sources.metric_log import decode_metric_log, metric_points
 from tessera.sources.tables import read_table
 
 def _metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,14 +93,19 @@ def rule_changes_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metric_log_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decodes every record, writes the typed points and a quarantine of
-    records without a usable value, and returns all decoded rows."""
+    """Decodes every record in one pass into ``<run>/decoded/valid=true``
+    (typed points) and ``<run>/decoded/valid=false`` (the quarantine, which
+    also keeps the raw key and body bytes), and returns all decoded rows."""
     out = new_run_dir(spark, "metric_log_decode")
     decoded = decode_metric_log(_metric_log(spark, base_dir))
-    write_table(decoded.drop("raw_key", "raw_value"), f"{out}/points")
-    write_table(quarantined_records(decoded), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/points").select(
-        "partition", "offset", "metric_name", "value", "ts", "tags", "valid"
+    raw_only_if_bad = decoded.select(
+        *[c for c in decoded.columns if c not in ("raw_key", "raw_value")],
+        F.when(~F.col("valid"), F.col("raw_key")).alias("raw_key"),
+        F.when(~F.col("valid"), F.col("raw_value")).alias("raw_value"),
+    )
+    write_table(raw_only_if_bad, f"{out}/decoded", ["valid"])
+    return spark.read.parquet(f"{out}/decoded").select(
+        "partition", "offset", "metric_name", "value", "ts", "tags", F.col("valid").cast("boolean").alias("valid")
     )
 
 

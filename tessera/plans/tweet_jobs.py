@@ -12,7 +12,7 @@ from tessera.operators.langid import identify_languages
 from tessera.session import new_run_dir
 from tessera.sinks.files import write_json_lines, write_table
 from tessera.sources.tables import read_table
-from tessera.sources.tweets import ENRICHED_COLUMNS, FLAT_COLUMNS, parse_tweets, split_tweet_lines
+from tessera.sources.tweets import ENRICHED_COLUMNS, FLAT_COLUMNS, classify_tweet_lines, parse_tweets
 
 LANGUAGE = "es"
 TOP_K = 10
@@ -27,13 +27,12 @@ def _tweets(spark: SparkSession, base_dir: str, fields: list[str] | None = None)
 
 
 def tweets_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parses the dump into a flat tweet table and a quarantine of lines that
-    are not JSON objects; returns the flat table as written."""
+    """Parses the dump in one pass into ``<run>/parsed/status=ok`` (flat
+    tweets) and ``<run>/parsed/status=quarantined`` (the text of lines that
+    are not JSON objects); returns the flat tweets as written."""
     out = new_run_dir(spark, "tweets_parse")
-    good, bad = split_tweet_lines(_lines(spark, base_dir), ENRICHED_COLUMNS)
-    write_table(good, f"{out}/tweets")
-    write_table(bad, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/tweets")
+    write_table(classify_tweet_lines(_lines(spark, base_dir), ENRICHED_COLUMNS), f"{out}/parsed", ["status"])
+    return spark.read.parquet(f"{out}/parsed/status=ok").select(*ENRICHED_COLUMNS)
 
 
 def tweet_language_counts(spark: SparkSession, base_dir: str) -> DataFrame:

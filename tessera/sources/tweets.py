@@ -94,6 +94,30 @@ def split_tweet_lines(lines: DataFrame, fields: list[str] | None = None,
     return good, bad
 
 
+def classify_tweet_lines(lines: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
+    """Every non-blank line once, parsed: the flat ``fields``, ``line`` (the
+    text of a line that is not a JSON object, else null) and ``status``
+    (``'ok'`` or ``'quarantined'``). One parse serves both outputs, which can
+    then be written as folders of one table partitioned by ``status``."""
+    fields = fields or ENRICHED_COLUMNS
+    v = F.col(value)
+    kept = lines.where(~is_blank(v)).withColumn("_is_object", F.json_object_keys(v).isNotNull())
+    parsed = kept.select(
+        "_is_object", v.alias("_line"), F.from_json(v, _schema_for(fields), _JSON_OPTIONS).alias("t")
+    )
+    cols = []
+    for f in fields:
+        expr = F.when(F.col("_is_object"), F.expr(_FLAT_FIELDS[f]))
+        if f == "timestamp_ms":
+            expr = F.when(F.col("_is_object"), _timestamp(F.expr(_FLAT_FIELDS[f])))
+        cols.append(expr.alias(f))
+    return parsed.select(
+        *cols,
+        F.when(~F.col("_is_object"), F.col("_line")).alias("line"),
+        F.when(F.col("_is_object"), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
+    )
+
+
 def language_of_line(lines: DataFrame, value: str = "value") -> DataFrame:
     """Per JSON-object line: ``language`` = its top-level ``lang``, or
     ``'unknown'`` when the key is absent. Blank, invalid and non-object lines
