@@ -269,7 +269,7 @@ _ALARM_SELECT = "rule_id, \"partition\", \"offset\", metric_name, value AS metri
 
 RULES_CURRENT_SQL = f"WITH {_RULE_RECORDS} SELECT * FROM rules"
 
-RULES_VIEW_SQL = f"""
+RULES_VIEW_STREAM_SQL = f"""
 WITH {_RULE_RECORDS}
 SELECT rule_id, metric_name, threshold, webhook_url, operator, updated_at FROM rules
 """
@@ -432,7 +432,7 @@ FROM fixed GROUP BY rule_id, threshold, operator, start_us, width
 HAVING CASE WHEN operator = '<' THEN avg(value) < threshold ELSE avg(value) > threshold END
 """
 
-ALARM_SERVICE_SQL = f"""
+ALARM_SERVICE_STREAM_SQL = f"""
 WITH {_RULE_RECORDS}, {_POINTS}, {_MATCHED}
 SELECT {_ALARM_SELECT} FROM matched WHERE {_passes("value")}
 """
