@@ -125,3 +125,24 @@ def test_window_stats_stream_emits_final_windows(spark, metric_pieces, run_dir):
     got_rows = rows(got)
     assert len(got_rows) > 0.9 * len(want)
     assert all(want[r[:2]] == r for r in got_rows)
+
+
+def test_lagging_log_partition_keeps_its_points(spark, run_dir):
+    from tests.monitoring_data import metric_log, rule, rule_log
+
+    # Metric "a" (log partition 0) runs an hour behind metric "b" (partition 1).
+    a = [("a", {"value": v}, 0, i, 60 * i) for i, v in enumerate([510, 490, 520, 480, 530, 470, 540, 460])]
+    b = [("b", {"value": 600}, 1, i, 3600 + 60 * i) for i in range(8)]
+    log = metric_log(spark, a + b).withColumn("_piece", (F.col("offset") >= 4).cast("int"))
+    rules = rl.rules_current(rule_log(spark, [("ra", rule("ra", metric="a", crossing=True), 0, -10),
+                                              ("rb", rule("rb", metric="b", crossing=True), 1, -10)]))
+    src = f"{run_dir}/src"
+    for phase in ([0], [1]):
+        write_pieces(log, "_piece", src, phase)
+        alarm_streams.start_rule_state_stream(spark, f"{src}/*/*.parquet", rules, "crossing", f"{run_dir}/alarms",
+                                              f"{run_dir}/cp", max_files_per_trigger=1)
+    streamed = spark.read.schema(alarm_streams.STATE_OUT_SCHEMA).parquet(f"{run_dir}/alarms")
+    got = alarm_streams._with_ts(streamed.unionByName(alarm_streams.drain(spark, f"{run_dir}/cp", "crossing")))
+    want = al.alarms_crossing(metric_points(log.drop("_piece")), rules)
+    assert rows(got) == rows(want)
+    assert sorted(r.offset for r in got.where("rule_id = 'ra'").collect()) == [0, 2, 4, 6]
