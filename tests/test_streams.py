@@ -146,3 +146,40 @@ def test_lagging_log_partition_keeps_its_points(spark, run_dir):
     want = al.alarms_crossing(metric_points(log.drop("_piece")), rules)
     assert rows(got) == rows(want)
     assert sorted(r.offset for r in got.where("rule_id = 'ra'").collect()) == [0, 2, 4, 6]
+
+
+def test_alarm_service_applies_rule_changes_between_batches(spark, run_dir):
+    from tests.monitoring_data import metric_log, rule, rule_log
+
+    points = metric_log(spark, [("temp", {"value": v}, 0, i, 10 * i) for i, v in enumerate([550, 650, 550, 650])])
+    points = points.withColumn("_piece", (F.col("offset") >= 2).cast("int"))
+    rules_src, metrics_src = f"{run_dir}/rules_src", f"{run_dir}/metrics_src"
+    view, out = f"{run_dir}/view", f"{run_dir}/out"
+    rule_log(spark, [("r", rule("r", threshold=500), 0, -100)]).write.parquet(f"{rules_src}/piece=000")
+    rule_streams.start_rules_view(spark, f"{rules_src}/*/*.parquet", view, f"{run_dir}/cp_rules")
+    write_pieces(points, "_piece", metrics_src, [0])
+    alarm_streams.start_alarm_service(spark, f"{metrics_src}/*/*.parquet", view, out, f"{run_dir}/cp_metrics")
+    # The rule is raised to 600 before the second metric batch arrives.
+    rule_log(spark, [("r", rule("r", threshold=600), 1, 15)]).write.parquet(f"{rules_src}/piece=001")
+    rule_streams.start_rules_view(spark, f"{rules_src}/*/*.parquet", view, f"{run_dir}/cp_rules")
+    write_pieces(points, "_piece", metrics_src, [1])
+    alarm_streams.start_alarm_service(spark, f"{metrics_src}/*/*.parquet", view, out, f"{run_dir}/cp_metrics")
+    alarms = alarm_streams.BatchStore(spark, f"{out}/alarms", alarm_streams.ALARM_SCHEMA)
+    got = sorted((r.offset, r.threshold) for r in alarms.read().collect())
+    assert got == [(0, 500.0), (1, 500.0), (3, 600.0)]
+    alarm_streams.start_alarm_service(spark, f"{metrics_src}/*/*.parquet", view, out, f"{run_dir}/cp_metrics")
+    assert alarms.read().count() == 3
+    deliveries = alarm_streams.BatchStore(spark, f"{out}/deliveries", "rule_id string").read()
+    assert deliveries.count() == 3
+
+
+def test_batch_store_writes_each_batch_once(spark, run_dir):
+    from tessera.streaming.batch_store import BatchStore
+
+    store = BatchStore(spark, f"{run_dir}/store", "k string, n bigint")
+    first = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    assert store.write(first, 0)
+    assert not store.write(spark.createDataFrame([("a", 99)], "k string, n bigint"), 0)
+    assert store.write(spark.createDataFrame([("b", 2)], "k string, n bigint"), 1)
+    assert sorted((r.k, r.n, r.batch_id) for r in store.read().collect()) == [("a", 1, 0), ("b", 2, 1)]
+    assert [(r.k, r.n) for r in store.read_last().collect()] == [("b", 2)]
