@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import shortest_decimal
 from tessera.functions.timeutil import utc_date
-from tessera.operators.common import broadcast_if_small
+from tessera.operators.common import broadcast_if_small, materialize
+from tessera.operators.cooldown import chain_alarms
+from tessera.session import new_run_dir
 
 # Functions of this module run in Python workers; shipping them by value means
 # executors need not have the package installed.
@@ -253,23 +255,47 @@ def cooldown_runs(candidates: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     return rows.drop("_b", "_prev_in", "_inner", "_first_starts", "_prev_run")
 
 
-def apply_cooldown(candidates: DataFrame) -> DataFrame:
+# Runs longer than this are evaluated by pointer doubling instead of one
+# sequential pass in one task.
+LONG_RUN = 1_000_000
+
+
+def apply_cooldown(candidates: DataFrame, work_dir: str | None = None, long_run: int = LONG_RUN) -> DataFrame:
     """Keeps the candidate alarms a rule sends under its cooldown.
 
     ``candidates`` has alarm columns plus ``cooldown_seconds``. Candidates
-    are split into independent runs (:func:`cooldown_runs`), hash-partitioned
-    by (rule, run) and sorted by time inside each partition, then scanned once
-    with constant state; memory stays at one Arrow batch, and a busy rule is
-    spread over as many tasks as it has runs.
+    are split into independent runs (:func:`cooldown_runs`). Runs up to
+    ``long_run`` candidates are hash-partitioned by (rule, run), sorted by
+    time and scanned once with constant state; memory stays at one Arrow
+    batch and a busy rule spreads over as many tasks as it has runs. Longer
+    runs (a rule in breach without a gap) are evaluated in parallel by
+    :func:`tessera.operators.cooldown.chain_alarms`, which writes its levels
+    under ``work_dir`` (a new folder under the session's shared folder when
+    not given).
     """
     narrow = candidates.select(
         *ALARM_COLUMNS,
         F.unix_micros("ts").alias("_us"),
         (F.greatest(F.col("cooldown_seconds"), F.lit(0)) * F.lit(MICROS)).alias("_cd_us"),
     )
-    runs = cooldown_runs(narrow)
-    ordered = runs.repartition("rule_id", "_run").sortWithinPartitions("rule_id", "_run", "_us", "partition", "offset")
-    return ordered.mapInPandas(_cooldown_pass, ordered.schema).select(*ALARM_COLUMNS)
+    work = work_dir or new_run_dir(candidates.sparkSession, "cooldown")
+    # Written once: both the run-length check and the evaluation read it.
+    runs = materialize(cooldown_runs(narrow), f"{work}/runs")
+    long_runs = runs.groupBy("rule_id", "_run").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > long_run)
+    if long_runs.limit(1).count() == 0:
+        short, long = runs, None
+    else:
+        marked = runs.join(F.broadcast(long_runs.select("rule_id", "_run", F.lit(True).alias("_long"))),
+                           ["rule_id", "_run"], "left")
+        short = marked.where(F.col("_long").isNull()).drop("_long")
+        long = marked.where(F.col("_long")).drop("_long")
+    ordered = short.repartition("rule_id", "_run").sortWithinPartitions("rule_id", "_run", "_us", "partition", "offset")
+    kept = ordered.mapInPandas(_cooldown_pass, ordered.schema).select(*ALARM_COLUMNS)
+    if long is None:
+        return kept
+    chained = chain_alarms(long.select("rule_id", "_run", "_us", "partition", "offset", "_cd_us"), f"{work}/chains")
+    picked = long.join(chained, ["rule_id", "_run", "_us", "partition", "offset"], "left_semi")
+    return kept.unionByName(picked.select(*ALARM_COLUMNS))
 
 
 def alarms_cooldown(points: DataFrame, rules: DataFrame) -> DataFrame:

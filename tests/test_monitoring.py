@@ -295,3 +295,33 @@ def test_lateness_report_across_buckets(spark):
         expected[name] = (rec + 1, late + (lag is not None), max(worst, lag or 0.0))
         clock = s if clock is None else max(clock, s)
     assert got == {k: (a, b, float(c)) for k, (a, b, c) in expected.items()}
+
+
+@pytest.mark.parametrize("long_run", [1, 5])
+def test_long_runs_by_pointer_doubling_equal_sequential(spark, long_run):
+    import datetime
+    import random
+    import tempfile
+
+    rnd = random.Random(11)
+    rows = []
+    for rule_id, cd, n, span in (("dense", 50, 300, 3 * 3600), ("tied", 7, 60, 200), ("gappy", 120, 80, 6 * 3600)):
+        times = sorted(rnd.choice(range(span)) for _ in range(n))
+        for i, t in enumerate(times):
+            rows.append((rule_id, i % 3, i, "m", 1.0, 0.0, T0 + datetime.timedelta(seconds=t), cd))
+    schema = ("rule_id string, partition int, offset bigint, metric_name string, metric_value double, "
+              "threshold double, ts timestamp, cooldown_seconds bigint")
+    candidates = spark.createDataFrame(rows, schema).repartition(4)
+    sequential = sorted(tuple(r) for r in al.apply_cooldown(candidates).collect())
+    doubled = al.apply_cooldown(candidates, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/chains", long_run=long_run)
+    assert sorted(tuple(r) for r in doubled.collect()) == sequential
+    expected = []
+    for rule_id in ("dense", "tied", "gappy"):
+        mine = sorted((r for r in rows if r[0] == rule_id), key=lambda r: (r[6], r[1], r[2]))
+        last = None
+        for r in mine:
+            us = r[6].timestamp()
+            if last is None or us - last >= r[7]:
+                expected.append((r[0], r[1], r[2]))
+                last = us
+    assert sorted((r[0], r[1], r[2]) for r in sequential) == sorted(expected)
