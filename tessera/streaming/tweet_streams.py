@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import tweets as ops
 from tessera.session import new_run_dir
-from tessera.sources.tweets import ENRICHED_COLUMNS, parse_tweets, split_tweet_lines
+from tessera.sources.tweets import ENRICHED_COLUMNS, classify_tweet_lines, parse_tweets
 from tessera.streaming.batch_store import BatchStore
 from tessera.streaming.runner import file_stream, run, table_source
 
@@ -28,19 +28,24 @@ FLAT_SCHEMA = (
 def start_tweets_parse(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
                        until_caught_up: bool = True):
-    """Appends parsed tweets to ``<out_root>/tweets`` and lines that are not
-    JSON objects to ``<out_root>/quarantine``."""
+    """Parses each arriving line once and appends it to ``<out_root>/parsed``,
+    partitioned by ``status``: ``ok`` rows are flat tweets, ``quarantined``
+    rows keep the text of lines that are not JSON objects."""
     lines = file_stream(spark, source, LINE_SCHEMA, fmt, max_files_per_trigger).select("value")
-    good, bad = split_tweet_lines(lines, ENRICHED_COLUMNS)
-    q1 = run(good.writeStream.format("parquet").option("path", f"{out_root}/tweets"),
-             f"{checkpoint_root}/tweets", until_caught_up)
-    q2 = run(bad.writeStream.format("parquet").option("path", f"{out_root}/quarantine"),
-             f"{checkpoint_root}/quarantine", until_caught_up)
-    return q1, q2
+    parsed = classify_tweet_lines(lines, ENRICHED_COLUMNS)
+    writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", f"{out_root}/parsed")
+    return run(writer, f"{checkpoint_root}/parsed", until_caught_up)
 
 
 def read_parsed(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(FLAT_SCHEMA).parquet(f"{out_root}/tweets")
+    """The flat tweets appended so far (through the sink's commit log)."""
+    table = spark.read.schema(FLAT_SCHEMA + ", line string, status string").parquet(f"{out_root}/parsed")
+    return table.where(F.col("status") == "ok").select(*ENRICHED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    table = spark.read.schema(FLAT_SCHEMA + ", line string, status string").parquet(f"{out_root}/parsed")
+    return table.where(F.col("status") == "quarantined").select("line")
 
 
 def start_language_counts(spark: SparkSession, source: str, out_root: str, checkpoint: str,

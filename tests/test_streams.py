@@ -58,7 +58,7 @@ def test_tweet_streams_restart(spark, sf001, run_dir):
         tweet_streams.start_retweet_counts(spark, source, f"{run_dir}/rt", f"{run_dir}/cp_rt", max_files_per_trigger=1)
     good, bad = split_tweet_lines(lines.select("value"), ENRICHED_COLUMNS)
     assert rows(tweet_streams.read_parsed(spark, f"{run_dir}/out")) == rows(good)
-    assert spark.read.parquet(f"{run_dir}/out/quarantine").count() == bad.count()
+    assert rows(tweet_streams.read_quarantine(spark, f"{run_dir}/out")) == rows(bad)
     assert rows(tweet_streams.read_language_counts(spark, f"{run_dir}/lang")) == rows(ops.language_counts(lines))
     batch_rt = ops.retweet_counts(parse_tweets(lines, ["language", "retweeted_id"]), "es")
     assert rows(tweet_streams.read_retweet_counts(spark, f"{run_dir}/rt")) == rows(batch_rt)
