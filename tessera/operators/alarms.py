@@ -11,7 +11,9 @@ To keep one busy rule from landing in a single task, crossing and window
 averages are computed per (rule, time bucket): buckets hand their boundary
 state to the next through a small per-bucket table, and window buckets carry
 copies of the points the previous window still needs. Cooldown is a greedy
-chain; it runs as a streaming pass over breaching points sorted per rule.
+chain; it is cut into independent runs at every gap of at least the cooldown,
+short runs stream through one sorted pass, and long runs are evaluated by
+pointer doubling (:mod:`tessera.operators.cooldown`).
 """
 
 from __future__ import annotations
@@ -131,8 +133,8 @@ def evaluate_rules(matched: DataFrame, durations: list[int], window: bool = Fals
        was not in breach. The previous row comes from a frame inside the
        bucket, or, for a bucket's first row, from a table with one row per
        (rule, bucket).
-    3. With ``cooldown``, candidate alarms stream once, sorted per rule,
-       through the greedy cooldown; rules without a cooldown pass unchanged.
+    3. With ``cooldown``, candidate alarms go through :func:`apply_cooldown`;
+       rules without a cooldown pass unchanged.
     """
     is_window = (F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull()
     if not window:
@@ -285,6 +287,7 @@ def apply_cooldown(candidates: DataFrame, work_dir: str | None = None, long_run:
     if long_runs.limit(1).count() == 0:
         short, long = runs, None
     else:
+        # At most (candidates / long_run) rows, so the table is safe to broadcast.
         marked = runs.join(F.broadcast(long_runs.select("rule_id", "_run", F.lit(True).alias("_long"))),
                            ["rule_id", "_run"], "left")
         short = marked.where(F.col("_long").isNull()).drop("_long")
