@@ -7,6 +7,7 @@ from tessera.functions.text import (
     is_blank,
     strip,
     tokens,
+    unicode_lower,
     word_bucket,
 )
 from tessera.functions.timeutil import floor_millis, floor_ts, utc_date
@@ -20,6 +21,7 @@ __all__ = [
     "is_blank",
     "strip",
     "tokens",
+    "unicode_lower",
     "utc_date",
     "word_bucket",
 ]

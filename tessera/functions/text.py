@@ -28,6 +28,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unicode_lower(text: Column | str) -> Column:
+    """Unicode default lower case (final sigma, dotted capital I), the same on
+    every machine.
+
+    Plain ``lower`` follows the JVM's default locale (a Turkish locale turns
+    ``I`` into dotless ``ı``); under the ICU root collation it does not. The
+    result is collated back to binary, so grouping and comparison stay
+    byte-exact.
+    """
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
+
+
 def tokens(text: Column | str) -> Column:
     """Words of ``text``: maximal runs of non-whitespace, never empty."""
     return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
@@ -59,7 +71,7 @@ def adjacent_pairs(words: Column | str) -> Column:
 
 def index_terms(text: Column | str) -> Column:
     """Search words: lower-cased, symbols deleted, split at whitespace."""
-    cleaned = F.regexp_replace(F.lower(_col(text)), SYMBOL_PATTERN, "")
+    cleaned = F.regexp_replace(unicode_lower(text), SYMBOL_PATTERN, "")
     return tokens(cleaned)
 
 

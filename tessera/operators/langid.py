@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import unicode_lower
 from tessera.operators.common import broadcast_if_small, materialize
 
 UNDETERMINED = ("", "und")
@@ -40,7 +41,7 @@ def char_ngrams(text: F.Column, n: int = 3) -> F.Column:
 
 
 def _doc_grams(docs: DataFrame, n: int) -> DataFrame:
-    grams = docs.select("tweet_id", F.explode(char_ngrams(F.lower("text"), n)).alias("gram"))
+    grams = docs.select("tweet_id", F.explode(char_ngrams(unicode_lower("text"), n)).alias("gram"))
     return grams.groupBy("tweet_id", "gram").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -52,7 +53,7 @@ def train(labelled: DataFrame, work_dir: str, n: int = 3, alpha: float = 0.5) ->
     base_per_gram`` (unseen-gram log-probability) and ``prior``. Both are
     written under ``work_dir`` (a new folder) and read back.
     """
-    grams = labelled.select("language", F.explode(char_ngrams(F.lower("text"), n)).alias("gram"))
+    grams = labelled.select("language", F.explode(char_ngrams(unicode_lower("text"), n)).alias("gram"))
     counts = materialize(grams.groupBy("language", "gram").agg(F.count(F.lit(1)).alias("c")), f"{work_dir}/counts")
     vocab = counts.select(F.count_distinct("gram")).scalar()
     docs = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("docs"))
@@ -80,7 +81,7 @@ def predict(model: DataFrame, labels: DataFrame, docs: DataFrame, n: int = 3) ->
         .agg(F.sum(F.col("cnt") * F.col("delta")).alias("evidence"))
     )
     # A text of L characters, padded to L + 2, has max(L + 3 - n, 1) n-grams.
-    sizes = docs.select("tweet_id", F.greatest(F.length(F.lower("text")) + 3 - n, F.lit(1)).alias("grams"))
+    sizes = docs.select("tweet_id", F.greatest(F.length(unicode_lower("text")) + 3 - n, F.lit(1)).alias("grams"))
     # The label table has one row per language; it reaches every document as
     # a scalar subquery instead of a join.
     label_array = labels.select(F.collect_list(F.struct("language", "base_per_gram", "prior"))).scalar()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import adjacent_pairs, tokens
+from tessera.functions.text import adjacent_pairs, tokens, unicode_lower
 from tessera.functions.timeutil import floor_millis
 from tessera.sources.tweets import FLAT_COLUMNS, language_of_line
 
@@ -45,7 +45,7 @@ def bigram_occurrences(tweets: DataFrame, keep: list[str] | None = None) -> Data
     """One row per adjacent pair of lower-cased words in each text: ``w1, w2``
     plus the ``keep`` columns. Pairs span newlines inside a text, never texts."""
     keep = keep or []
-    pairs = tweets.select(*keep, F.explode(adjacent_pairs(tokens(F.lower("text")))).alias("p"))
+    pairs = tweets.select(*keep, F.explode(adjacent_pairs(tokens(unicode_lower("text")))).alias("p"))
     return pairs.select(*keep, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
 
 
