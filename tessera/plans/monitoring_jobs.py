@@ -379,6 +379,28 @@ SELECT r.rule_id, p."partition", p."offset", p.metric_name, p.value AS metric_va
 FROM points p JOIN rules r USING (metric_name) WHERE r.operator = '>' AND p.value > r.threshold
 """
 
+def _number_text(v: str) -> str:
+    return f"(CASE WHEN {v} = floor({v}) THEN CAST(CAST({v} AS BIGINT) AS VARCHAR) ELSE CAST({v} AS VARCHAR) END)"
+
+
+ALARM_PAYLOADS_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}
+SELECT r.rule_id, p."partition", p."offset", r.webhook_url AS url,
+       CAST(json_object(
+         'content', '**Alarm triggered for rule ' || r.rule_id || '!**',
+         'embeds', json_array(json_object(
+           'title', 'Alarm Triggered',
+           'description', 'The metric **' || p.metric_name || '** exceeded the threshold!',
+           'color', 16711680,
+           'fields', json_array(
+             json_object('name', 'Rule ID', 'value', r.rule_id, 'inline', true),
+             json_object('name', 'Metric Name', 'value', p.metric_name, 'inline', true),
+             json_object('name', 'Metric Value', 'value', {_number_text("p.value")}, 'inline', true),
+             json_object('name', 'Threshold', 'value', {_number_text("r.threshold")}, 'inline', true)))))
+       AS VARCHAR) AS payload
+FROM points p JOIN rules r USING (metric_name) WHERE r.operator = '>' AND p.value > r.threshold
+"""
+
 ALARMS_ASOF_SQL = f"""
 WITH {_RULE_RECORDS}, {_POINTS}, versions AS (
   SELECT *, lead("timestamp") OVER (PARTITION BY rule_id ORDER BY "offset") AS valid_to FROM counting
