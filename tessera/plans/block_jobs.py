@@ -143,3 +143,17 @@ WITH {_EXPECTED}, good AS (
 SELECT file_name, size, complete, content, sha256(content) AS sha256, sha256(content) = catalog_sha256 AS hash_ok
 FROM joined
 """
+
+# Blocks cut from the hexadecimal form of the content (two digits per byte).
+UPLOADS_CHUNK_SQL = """
+WITH numbered AS (
+  SELECT file_name, hex(content) AS hx,
+         unnest(range(0, CAST(ceil(octet_length(content) / 100.0) AS BIGINT))) AS number
+  FROM uploads
+), pieces AS (
+  SELECT file_name, number, from_hex(substring(hx, number * 200 + 1, 200)) AS content FROM numbered
+)
+SELECT file_name, CAST(number AS INTEGER) AS number, CAST(octet_length(content) AS BIGINT) AS size, content,
+       sha256(content) AS sha256
+FROM pieces
+"""
