@@ -4,11 +4,12 @@ under the session's shared folder and return what they wrote, read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import tweets as ops
 from tessera.operators.langid import identify_languages
+from tessera.operators.search import global_rank
 from tessera.session import new_run_dir
 from tessera.sinks.files import write_json_lines, write_table
 from tessera.sources.tables import read_table
@@ -79,12 +80,12 @@ def read_ranked_json_lines(spark: SparkSession, path: str, schema: str) -> DataF
     """Rows of one JSON-lines file with ``rank`` = 1-based line position.
 
     A single file is read in byte order split by split, so the generated id
-    rises with the line position; only the ranking pass sees all rows.
+    rises with the line position; positions become ranks with a range sort
+    and per-partition offsets, without gathering the rows in one task.
     """
     text = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
     parsed = text.select("_pos", F.from_json("value", schema).alias("r"))
-    ranked = parsed.withColumn("rank", F.row_number().over(Window.orderBy("_pos")).cast("bigint"))
-    return ranked.select("rank", "r.*")
+    return global_rank(parsed, [F.asc("_pos")]).select("rank", "r.*")
 
 
 def retweet_counts(spark: SparkSession, base_dir: str, language: str = LANGUAGE) -> DataFrame:
