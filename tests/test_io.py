@@ -20,6 +20,7 @@ def new_dir():
 
 def test_scan_json_lines_marks_corrupt(spark):
     d = new_dir()
+    # Made-up lines for the test, including a truncated one.
     with open(f"{d}/a.json", "w", encoding="utf-8") as fh:
         fh.write('{"id": 9007199254740993, "name": "x"}\n\n[1]\n{"id": 2\n{"name": null}\n')
     rows = scan_json_lines(spark, d, "id bigint, name string").collect()

@@ -92,6 +92,7 @@ def test_asof_replays_rule_history(spark, points):
 
 
 def test_values_as_strings_nan_and_missing(spark):
+    # Made-up bodies for the test, including a truncated one.
     pts = [("temp", {"value": "501"}, 0, 0, 0), ("temp", {"value": "NaN"}, 0, 1, 1), ("temp", {}, 0, 2, 2),
            ("temp", None, 0, 3, 3), ("temp", '{"value": 9', 0, 4, 4), ("temp", {"value": "n/a"}, 0, 5, 5),
            ("temp", {"value": 1e400}, 0, 6, 6)]
@@ -113,6 +114,7 @@ def test_tags_must_be_contained(spark):
 
 
 def test_changelog_view(spark):
+    # Made-up log records for the test, including a truncated body.
     recs = [("a", rule("a", threshold=1), 0, 0), ("b", rule("b", threshold=2), 1, 1), ("a", rule("a", threshold=3), 2, 2),
             ("b", None, 3, 3), ("z", None, 4, 4), ("c", rule("c", threshold=4), 5, 5), ("c", None, 6, 6),
             ("c", rule("c", threshold=5), 7, 7), ("a", '{"metric_name": ', 8, 8), ("a", {"metric_name": ""}, 9, 9)]
@@ -149,6 +151,7 @@ def requests(spark, rows):
 
 
 def test_validate_requests(spark):
+    # Made-up requests for the test, one per kind of error.
     live = rules_of(spark, rule("live"))
     good = {"metric_name": "m", "threshold": 5, "discord_webhook_url": "u"}
     rows = [
