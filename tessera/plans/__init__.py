@@ -1,0 +1 @@
+"""Jobs: one function per job, taking a session and a folder of tables."""

@@ -1,0 +1 @@
+"""Readers that turn raw tables and files into typed DataFrames."""

@@ -1,0 +1 @@
+"""Streaming versions of the jobs, on Structured Streaming."""
