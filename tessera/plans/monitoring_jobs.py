@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import alarms as al
 from tessera.operators import metrics as mt
 from tessera.operators import rules as rl
-from tessera.operators.delivery import deliver_payloads, dry_run_sender
+from tessera.operators.delivery import deliver_payloads, delivery_summary, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
 from tessera.sources.metric_log import decode_metric_log, metric_points
@@ -179,6 +179,17 @@ def alarm_counts_by_rule_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.alarm_counts_by_day(alarms_all_modes(spark, base_dir))
 
 
+def alarm_delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery outcomes of the threshold alarms per rule and UTC day, from
+    a delivery run with the recording sender (see :func:`alarm_delivery`)."""
+    run = new_run_dir(spark, "alarm_delivery_summary")
+    alarms = al.alarms_threshold(_points(spark, base_dir), _rules(spark, base_dir), extra=["webhook_url"])
+    write_table(alarms, f"{run}/alarms")
+    stored = spark.read.parquet(f"{run}/alarms")
+    write_table(deliver_payloads(al.alarm_payloads(stored), dry_run_sender), f"{run}/deliveries")
+    return delivery_summary(spark.read.parquet(f"{run}/deliveries"), stored)
+
+
 def alarm_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Renders the threshold alarms' payloads and runs them through the
     delivery step with the recording sender, which posts nothing; a
@@ -401,6 +412,14 @@ SELECT r.rule_id, p."partition", p."offset", r.webhook_url AS url,
 FROM points p JOIN rules r USING (metric_name) WHERE r.operator = '>' AND p.value > r.threshold
 """
 
+ALARM_DELIVERY_SUMMARY_SQL = f"""
+WITH {_RULE_RECORDS}, {_POINTS}
+SELECT r.rule_id, CAST(p.ts AS DATE) AS day, COUNT(*) AS attempted, CAST(0 AS BIGINT) AS delivered,
+       COUNT(*) AS failed
+FROM points p JOIN rules r USING (metric_name) WHERE r.operator = '>' AND p.value > r.threshold
+GROUP BY 1, 2
+"""
+
 ALARMS_ASOF_SQL = f"""
 WITH {_RULE_RECORDS}, {_POINTS}, versions AS (
   SELECT *, lead("timestamp") OVER (PARTITION BY rule_id ORDER BY "offset") AS valid_to FROM counting
