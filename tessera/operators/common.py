@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is shipped whole to every task. Rules,
 # models and query-term tables below it are broadcast; above it the join is a
 # shuffle join and adaptive execution may still pick a broadcast at runtime.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
