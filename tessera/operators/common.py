@@ -14,8 +14,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when the
-    answer is no.
+    The count stops after ``max_rows + 1`` rows, so nothing larger is
+    gathered; the input itself is evaluated once more for the check.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
