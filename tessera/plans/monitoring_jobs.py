@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import alarms as al
 from tessera.operators import metrics as mt
 from tessera.operators import rules as rl
+from tessera.operators.common import broadcast_if_small
 from tessera.operators.delivery import deliver_payloads, delivery_summary, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
@@ -27,6 +28,16 @@ def _points(spark: SparkSession, base_dir: str) -> DataFrame:
     return metric_points(_metric_log(spark, base_dir))
 
 
+def _watched_points(spark: SparkSession, base_dir: str, rules: DataFrame) -> DataFrame:
+    """Points of the metrics some rule watches. Records of other metrics are
+    dropped by a broadcast semi-join on the raw key, before their JSON bodies
+    are parsed."""
+    names = rules.select(F.col("metric_name").alias("_name")).distinct()
+    log = _metric_log(spark, base_dir)
+    watched = log.join(broadcast_if_small(names), F.col("key").cast("string") == F.col("_name"), "left_semi")
+    return metric_points(watched)
+
+
 def _rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.rules_current(_rule_log(spark, base_dir))
 
@@ -132,46 +143,55 @@ def metric_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarms_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_threshold(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_threshold(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = rl.rule_versions_timeline(_rule_log(spark, base_dir))
-    return al.alarms_asof(_points(spark, base_dir), versions)
+    return al.alarms_asof(_watched_points(spark, base_dir, versions), versions)
 
 
 def alarms_operator(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_operator(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_operator(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_tagged(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_tagged(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_crossing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_crossing(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_crossing(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_window_average(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_window_average(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_cooldown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_cooldown(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_cooldown(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_all_modes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return al.alarms_all_modes(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_all_modes(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_window_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed-window averages per window-average rule over the whole metric
     history: the batch form of the fixed-window alarm stream."""
-    return al.alarms_fixed_windows(_points(spark, base_dir), _rules(spark, base_dir))
+    rules = _rules(spark, base_dir)
+    return al.alarms_fixed_windows(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarm_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    alarms = al.alarms_threshold(_points(spark, base_dir), _rules(spark, base_dir), extra=["webhook_url"])
+    rules = _rules(spark, base_dir)
+    alarms = al.alarms_threshold(_watched_points(spark, base_dir, rules), rules, extra=["webhook_url"])
     return al.alarm_payloads(alarms)
 
 
@@ -183,7 +203,8 @@ def alarm_delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery outcomes of the threshold alarms per rule and UTC day, from
     a delivery run with the recording sender (see :func:`alarm_delivery`)."""
     run = new_run_dir(spark, "alarm_delivery_summary")
-    alarms = al.alarms_threshold(_points(spark, base_dir), _rules(spark, base_dir), extra=["webhook_url"])
+    rules = _rules(spark, base_dir)
+    alarms = al.alarms_threshold(_watched_points(spark, base_dir, rules), rules, extra=["webhook_url"])
     write_table(alarms, f"{run}/alarms")
     stored = spark.read.parquet(f"{run}/alarms")
     write_table(deliver_payloads(al.alarm_payloads(stored), dry_run_sender), f"{run}/deliveries")
