@@ -78,5 +78,7 @@ def chain_alarms(rows: DataFrame, work_dir: str) -> DataFrame:
     for i in range(len(levels) - 1, -1, -1):
         step = levels[i].where(F.col("nxt").isNotNull())
         reached = chain.join(step, [*KEY, *ID]).select(*KEY, *[F.col(f"nxt.{c}").alias(c) for c in ID])
-        chain = materialize(chain.unionByName(reached).distinct(), f"{work_dir}/chain={i}")
+        # Steps of 2^i from chain positions that are multiples of 2^(i+1)
+        # land on new positions, so the union needs no de-duplication.
+        chain = materialize(chain.unionByName(reached), f"{work_dir}/chain={i}")
     return chain
