@@ -2,6 +2,8 @@
 
 import hashlib
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators import blocks as bl
@@ -106,3 +108,23 @@ def test_duplicate_uploads(spark):
     rows = bl.duplicate_uploads(f).collect()
     assert [(r.size, r.copies, r.file_names) for r in rows] == [(4, 2, ["a", "b"])]
     assert rows[0].sha256 == hashlib.sha256(b"same").hexdigest()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.text(alphabet="abcxyz", min_size=1, max_size=5), st.binary(max_size=450), max_size=5))
+def test_reassembly_undoes_chunking(spark, contents):
+    if not contents:
+        return
+    f = files(spark, contents)
+    blocks = bl.chunk_files(f).collect()
+    catalog_rows, stored = [], []
+    for name, content in contents.items():
+        own = sorted((b for b in blocks if b.file_name == name), key=lambda b: b.number)
+        assert [b.size for b in own] == [min(100, len(content) - 100 * i) for i in range(len(own))]
+        catalog_rows.append((name, len(content), hashlib.sha256(content).hexdigest(), None,
+                             [(b.number, b.size, b.sha256, ["n1"]) for b in own]))
+        stored += [("n1", name, b.number, bytearray(b.content), None) for b in own]
+    catalog = spark.createDataFrame(catalog_rows, CATALOG_SCHEMA)
+    got = {r.file_name: r for r in bl.reassemble_files(catalog, spark.createDataFrame(stored, STORED_SCHEMA)).collect()}
+    assert {n: bytes(r.content) for n, r in got.items()} == contents
+    assert all(r.complete and r.hash_ok for r in got.values())
