@@ -41,8 +41,8 @@ def char_ngrams(text: F.Column, n: int = 3) -> F.Column:
 
 
 def _doc_grams(docs: DataFrame, n: int) -> DataFrame:
-    grams = docs.select("tweet_id", F.explode(char_ngrams(unicode_lower("text"), n)).alias("gram"))
-    return grams.groupBy("tweet_id", "gram").agg(F.count(F.lit(1)).alias("cnt"))
+    """One row per trigram occurrence: ``tweet_id, gram``."""
+    return docs.select("tweet_id", F.explode(char_ngrams(unicode_lower("text"), n)).alias("gram"))
 
 
 def train(labelled: DataFrame, work_dir: str, n: int = 3, alpha: float = 0.5) -> tuple[DataFrame, DataFrame]:
@@ -74,11 +74,12 @@ def train(labelled: DataFrame, work_dir: str, n: int = 3, alpha: float = 0.5) ->
 
 def predict(model: DataFrame, labels: DataFrame, docs: DataFrame, n: int = 3) -> DataFrame:
     """Most likely language per document: ``tweet_id, language``."""
-    doc_grams = _doc_grams(docs, n)
+    # Each occurrence adds its trigram's weight, so repeated trigrams need no
+    # per-document count (and no shuffle) before the model join.
     matched = (
-        doc_grams.join(broadcast_if_small(model), "gram")
+        _doc_grams(docs, n).join(broadcast_if_small(model), "gram")
         .groupBy("tweet_id", "language")
-        .agg(F.sum(F.col("cnt") * F.col("delta")).alias("evidence"))
+        .agg(F.sum("delta").alias("evidence"))
     )
     # A text of L characters, padded to L + 2, has max(L + 3 - n, 1) n-grams.
     sizes = docs.select("tweet_id", F.greatest(F.length(unicode_lower("text")) + 3 - n, F.lit(1)).alias("grams"))
