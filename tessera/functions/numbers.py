@@ -14,7 +14,7 @@ def shortest_decimal(x: Column) -> Column:
     ('527.28'), without exponent for ordinary magnitudes."""
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(_LONG_LIMIT))
     plain_range = (F.abs(x) >= F.lit(1e-3)) & (F.abs(x) < F.lit(1e7))
-    as_decimal = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    as_decimal = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(whole, x.cast("long").cast("string"))
