@@ -86,3 +86,16 @@ def checked_integer(token: Column, what: str) -> Column:
     return F.when(token.rlike(INTEGER_PATTERN), token.cast("long")).otherwise(
         F.raise_error(F.concat(F.lit(f"not an integer in {what}: '"), token, F.lit("'")))
     )
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether ``text`` is one JSON object and nothing else.
+
+    The parser reads the first value of a text and leaves what follows, so the
+    text is also read as the first of two items of an array.
+    """
+    item = _col(text)
+    array = F.from_json(F.concat(F.lit("["), item, F.lit(",null]")), "array<struct<id:variant>>",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(item).isNotNull() & (F.size(array) == 2)
+                      & F.get(array, F.lit(0)).isNotNull(), F.lit(False))

@@ -41,7 +41,7 @@ def _next_candidate(rows: DataFrame) -> DataFrame:
         F.struct(*ID).alias("_probe"), "_w",
     )
     both = as_target.unionByName(as_probe).withColumn("_b", F.floor(F.col("_t") / F.col("_w")))
-    following = Window.partitionBy(*KEY, "_b").orderBy("_t", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    following = Window.partitionBy(*KEY, "_b").orderBy("_t", "_kind", "_cand").rowsBetween(0, Window.unboundedFollowing)
     both = both.withColumn("_found", F.first("_cand", ignorenulls=True).over(following))
     firsts = both.where(F.col("_kind") == 1).groupBy(*KEY, "_b").agg(F.min("_cand").alias("_first"))
     later = Window.partitionBy(*KEY).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)

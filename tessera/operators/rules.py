@@ -79,17 +79,6 @@ def rule_versions_timeline(log: DataFrame) -> DataFrame:
     )
 
 
-def rule_versions_full(log: DataFrame) -> DataFrame:
-    """Like :func:`rule_versions_timeline` with every rule field."""
-    recs = counting_records(log)
-    w = Window.partitionBy("rule_id").orderBy("offset")
-    return (
-        recs.withColumn("valid_to", F.lead("timestamp").over(w))
-        .where(F.col("kind") == "version")
-        .withColumnRenamed("timestamp", "valid_from")
-    )
-
-
 def rule_log_compact(log: DataFrame) -> DataFrame:
     """The last record of every key, all five columns unchanged."""
     last = log.groupBy("key").agg(F.max_by(F.struct(*LOG_COLUMNS), F.col("offset")).alias("r"))

@@ -10,7 +10,7 @@ from tessera.operators import alarms as al
 from tessera.operators import metrics as mt
 from tessera.operators import rules as rl
 from tessera.operators.common import broadcast_if_small
-from tessera.operators.delivery import deliver_payloads, delivery_summary, dry_run_sender
+from tessera.operators.delivery import deliver_once, delivery_summary, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
 from tessera.sources.metric_log import decode_metric_log, metric_points
@@ -207,16 +207,16 @@ def alarm_delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     alarms = al.alarms_threshold(_watched_points(spark, base_dir, rules), rules, extra=["webhook_url"])
     write_table(alarms, f"{run}/alarms")
     stored = spark.read.parquet(f"{run}/alarms")
-    write_table(deliver_payloads(al.alarm_payloads(stored), dry_run_sender), f"{run}/deliveries")
-    return delivery_summary(spark.read.parquet(f"{run}/deliveries"), stored)
+    deliveries = deliver_once(al.alarm_payloads(stored), dry_run_sender, f"{run}/deliveries")
+    return delivery_summary(deliveries, stored)
 
 
 def alarm_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Renders the threshold alarms' payloads and runs them through the
     delivery step with the recording sender, which posts nothing; a
     deployment passes :func:`tessera.operators.delivery.http_post_sender`."""
-    payloads = alarm_payloads(spark, base_dir)
-    return deliver_payloads(payloads, dry_run_sender)
+    return deliver_once(alarm_payloads(spark, base_dir), dry_run_sender,
+                        new_run_dir(spark, "alarm_delivery"))
 
 
 # DuckDB statements computing the same results from the tables, used by the

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import tweets as ops
 from tessera.operators.langid import identify_languages
-from tessera.operators.search import global_rank
+from tessera.operators.search import number_rows
 from tessera.session import new_run_dir
 from tessera.sinks.files import write_json_lines, write_table
 from tessera.sources.tables import read_table
@@ -79,13 +79,11 @@ def tweet_bigrams_ranked_export(spark: SparkSession, base_dir: str, language: st
 def read_ranked_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of one JSON-lines file with ``rank`` = 1-based line position.
 
-    A single file is read in byte order split by split, so the generated id
-    rises with the line position; positions become ranks with a range sort
-    and per-partition offsets, without gathering the rows in one task.
+    A single file is read in byte order split by split, so its rows are in
+    order already and only need numbering.
     """
-    text = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    parsed = text.select("_pos", F.from_json("value", schema).alias("r"))
-    return global_rank(parsed, [F.asc("_pos")]).select("rank", "r.*")
+    parsed = spark.read.text(path).select(F.from_json("value", schema).alias("r"))
+    return number_rows(parsed).select("rank", "r.*")
 
 
 def retweet_counts(spark: SparkSession, base_dir: str, language: str = LANGUAGE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the folder named by ``spark.checkpoint.dir`` (or the one set through
     ``SparkContext.setCheckpointDir``), which a cluster points at shared storage.
-    Without either, the warehouse folder is used, which is also shared.
+    A local session without either uses its warehouse folder; on a cluster that
+    folder could be one machine's own, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -8,19 +8,15 @@ runs map-side, before any shuffle, and works the same in batch and streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numbers import finite_decimal
+
 BODY_SCHEMA = "value string, tags map<string,string>"
 POINT_COLUMNS = ["partition", "offset", "metric_name", "value", "ts", "tags", "valid"]
 
 
-def finite_double(raw: Column) -> Column:
-    """``raw`` text as a double when it is a finite decimal number, else null."""
-    num = raw.try_cast("double")
-    return F.when(num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
-
-
 def decode_metric_log(log: DataFrame) -> DataFrame:
     """One typed row per record, valid or not.
 
@@ -44,7 +40,7 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "metric_name",
-        finite_double(F.col("_b.value")).alias("value"),
+        finite_decimal(F.col("_b.value")).alias("value"),
         "ts",
         F.coalesce(F.col("_b.tags"), F.create_map().cast("map<string,string>")).alias("tags"),
         "raw_key",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numbers import finite_decimal
+
 RULE_COLUMNS = [
     "rule_id", "metric_name", "threshold", "webhook_url", "operator", "tags",
     "cooldown_seconds", "type", "window_duration_seconds", "crossing",
@@ -33,7 +35,9 @@ def json_value_at(path: str, type_name: str, v: str = "_v") -> Column:
 
 def with_variant_body(df: DataFrame, body: Column) -> DataFrame:
     """Adds ``_v`` (the parsed body, null when not valid JSON) and
-    ``_is_object``."""
+    ``_is_object``. Of a repeated key the last value counts, for which the
+    session's Variant parser is told to accept such bodies."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn("_v", F.try_parse_json(body)).withColumn(
         "_is_object", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     )
@@ -50,8 +54,7 @@ def threshold_value() -> Column:
     finite number; null otherwise."""
     t = json_type_at("$.threshold")
     as_number = json_value_at("$.threshold", "double")
-    as_text = json_value_at("$.threshold", "string").try_cast("double")
-    finite_text = F.when(~F.isnan(as_text) & (F.abs(as_text) != F.lit(float("inf"))), as_text)
+    finite_text = finite_decimal(json_value_at("$.threshold", "string"))
     return F.when(_is_number_type(t), as_number).when(t == "STRING", finite_text)
 
 
@@ -70,11 +73,10 @@ def whole_threshold_ok() -> Column:
 
 def rule_fields() -> dict[str, Column]:
     """Typed rule columns, with defaults, from ``_v``, by output name."""
-    tags_type = json_type_at("$.tags")
-    tags_all_strings = (
-        tags_type.startswith("OBJECT<")
-        & ~F.regexp_replace(tags_type, r": STRING(?=[,>])", "").contains(":")
-    ) | (tags_type == "OBJECT<>")
+    tags_all_strings = F.forall(
+        F.map_values(json_value_at("$.tags", "map<string,variant>")),
+        lambda tag: F.schema_of_variant(tag) == "STRING",
+    )
     tags = F.when(
         F.coalesce(tags_all_strings, F.lit(False)), json_value_at("$.tags", "map<string,string>")
     )

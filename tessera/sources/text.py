@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_blank
+from tessera.functions.text import is_blank, is_json_object
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +29,7 @@ def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     not JSON objects (the fields are then null); it is null for good lines.
     """
     lines = spark.read.text(path).where(~is_blank("value"))
-    is_object = F.json_object_keys("value").isNotNull()
+    is_object = is_json_object("value")
     parsed = lines.select(
         F.from_json("value", schema, {"allowSingleQuotes": "false"}).alias("_r"),
         F.when(~is_object, F.col("value")).alias("_corrupt"),

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_blank
+from tessera.functions.text import is_blank, is_json_object
 
-USER = "struct<id:bigint,name:string>"
+# Texts are read as Variant, which keeps a value's JSON type: a number or object
+# where a text belongs is null, not its digits or source.
+USER = "struct<id:bigint,name:variant>"
 RAW_TWEET_SCHEMA = (
-    "id bigint, text string, lang string, timestamp_ms string, "
-    f"user {USER}, retweeted_status struct<id:bigint,text:string,user:{USER}>"
+    "id bigint, text variant, lang variant, timestamp_ms string, "
+    f"user {USER}, retweeted_status struct<id:bigint,text:variant,user:{USER}>"
 )
 
 # Flat field -> expression over the parsed struct ``t``.
@@ -56,8 +58,16 @@ def _schema_for(fields: list[str]) -> str:
     return ", ".join(parts)
 
 
-def _timestamp(raw: Column) -> Column:
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
+def _string(raw: Column) -> Column:
+    return F.when(F.schema_of_variant(raw) == "STRING", F.variant_get(raw, "$", "string"))
+
+
+def _flat(field: str) -> Column:
+    """A flat field from the parsed struct ``t``."""
+    raw = F.expr(_FLAT_FIELDS[field])
+    if field == "timestamp_ms":
+        return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
+    return raw if field.endswith("_id") else _string(raw)
 
 
 def parse_tweets(lines: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -69,11 +79,7 @@ def parse_tweets(lines: DataFrame, fields: list[str] | None = None, value: str =
     """
     fields = fields or FLAT_COLUMNS
     parsed = lines.select(F.from_json(F.col(value), _schema_for(fields), _JSON_OPTIONS).alias("t"))
-    cols = []
-    for f in fields:
-        expr = F.expr(_FLAT_FIELDS[f])
-        cols.append((_timestamp(expr) if f == "timestamp_ms" else expr).alias(f))
-    return parsed.select(*cols)
+    return parsed.select(*[_flat(f).alias(f) for f in fields])
 
 
 def split_tweet_lines(lines: DataFrame, fields: list[str] | None = None,
@@ -87,7 +93,7 @@ def split_tweet_lines(lines: DataFrame, fields: list[str] | None = None,
     fields = fields or ENRICHED_COLUMNS
     v = F.col(value)
     classified = lines.where(~is_blank(v)).withColumn(
-        "_is_object", F.json_object_keys(v).isNotNull()
+        "_is_object", is_json_object(v)
     )
     good = parse_tweets(classified.where(F.col("_is_object")), fields, value)
     bad = classified.where(~F.col("_is_object")).select(v.alias("line"))
@@ -101,18 +107,12 @@ def classify_tweet_lines(lines: DataFrame, fields: list[str] | None = None, valu
     then be written as folders of one table partitioned by ``status``."""
     fields = fields or ENRICHED_COLUMNS
     v = F.col(value)
-    kept = lines.where(~is_blank(v)).withColumn("_is_object", F.json_object_keys(v).isNotNull())
+    kept = lines.where(~is_blank(v)).withColumn("_is_object", is_json_object(v))
     parsed = kept.select(
         "_is_object", v.alias("_line"), F.from_json(v, _schema_for(fields), _JSON_OPTIONS).alias("t")
     )
-    cols = []
-    for f in fields:
-        expr = F.when(F.col("_is_object"), F.expr(_FLAT_FIELDS[f]))
-        if f == "timestamp_ms":
-            expr = F.when(F.col("_is_object"), _timestamp(F.expr(_FLAT_FIELDS[f])))
-        cols.append(expr.alias(f))
     return parsed.select(
-        *cols,
+        *[F.when(F.col("_is_object"), _flat(f)).alias(f) for f in fields],
         F.when(~F.col("_is_object"), F.col("_line")).alias("line"),
         F.when(F.col("_is_object"), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
     )
@@ -124,9 +124,9 @@ def language_of_line(lines: DataFrame, value: str = "value") -> DataFrame:
     give no row. Null or empty languages are kept for the caller to judge."""
     v = F.col(value)
     keys = F.json_object_keys(v)
-    lang = F.from_json(v, "lang string", _JSON_OPTIONS).getField("lang")
+    lang = _string(F.from_json(v, "lang variant", _JSON_OPTIONS).getField("lang"))
     return (
-        lines.where(~is_blank(v))
+        lines.where(~is_blank(v) & is_json_object(v))
         .select(keys.alias("keys"), lang.alias("lang"))
         .where(F.col("keys").isNotNull())
         .select(
