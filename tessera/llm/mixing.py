@@ -57,7 +57,9 @@ def mix_sources(docs: DataFrame, size: Column, path: str, weights: list[int], sh
     copies. The sized rows are kept in the new folder ``path``. A source without words expects nothing and is not taken.
     """
     rows = materialize(
-        docs.select(F.struct("*").alias("document"), "source", size.alias("size")), path)
+        docs.select(F.struct("*").alias("document"), "source", size.alias("size"))
+        .withColumn("tie", F.xxhash64("document"))
+        .withColumn("row", F.monotonically_increasing_id()), path)
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count("*").alias("n"))
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
@@ -66,11 +68,11 @@ def mix_sources(docs: DataFrame, size: Column, path: str, weights: list[int], sh
     targets = source_targets(weighted, share, most).select(
         F.col("source").alias("of_source"), "source_size", "target", "n")
 
+    # Only sizes and row ids are sorted; the documents join their copies at the end.
     # Rows are numbered within groups of like size, and the groups within their
     # source. Each size has as many groups as the root of the source's rows, so
     # neither a group nor the list of groups is long.
-    placed = (rows.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-              .withColumn("tie", F.xxhash64("document"))
+    placed = (rows.drop("document").join(targets, F.col("source").eqNullSafe(F.col("of_source")))
               .withColumn("grade", F.floor(F.log2(F.col("size") + 1.0) * 16))
               .withColumn("slot", F.pmod("tie", F.ceil(F.sqrt("n")))))
     group = ["of_source", "grade", "slot"]
@@ -84,7 +86,8 @@ def mix_sources(docs: DataFrame, size: Column, path: str, weights: list[int], sh
     expected = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     last = F.col("before") + F.col("number")
     copies = F.floor(expected * last + offset) - F.floor(expected * (last - 1) + offset)
-    return (numbered.join(counts, F.col("of_source").eqNullSafe(F.col("g_source"))
-                          & (F.col("grade") == F.col("g_grade")) & (F.col("slot") == F.col("g_slot")))
-            .select("document", "size", "source_size", "target",
-                    F.least(copies, F.ceil(expected)).alias("copies")))
+    taken = (numbered.join(counts, F.col("of_source").eqNullSafe(F.col("g_source"))
+                           & (F.col("grade") == F.col("g_grade")) & (F.col("slot") == F.col("g_slot")))
+             .select("row", "size", "source_size", "target",
+                     F.least(copies, F.ceil(expected)).alias("copies")))
+    return rows.select("row", "document").join(taken, "row").drop("row")
