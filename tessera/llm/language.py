@@ -14,7 +14,8 @@ from pyspark.sql.functions import arrow_udf
 GRAM_BITS = 16               # n-grams are hashed into 65,536 buckets
 TEXTS_PER_LANGUAGE = 5000    # about the most labelled texts that a language is learned from
 UNKNOWN = "und"
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 1_000_000
+_TEXTS_AT_ONCE = 2000
 
 
 @functools.cache
@@ -137,8 +138,13 @@ def identify_language(text: Column | str, model: LanguageModel, spark) -> Column
     @arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found, scores = shared.value.predict(batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores)],
+            found, scores = [], []
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                langs, part = shared.value.predict(batch.slice(at, _TEXTS_AT_ONCE).to_pylist())
+                found += langs
+                scores.extend(part)
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()),
+                                              pa.array(scores, pa.float64())],
                                              names=["lang", "score"])
 
     return identify(text)

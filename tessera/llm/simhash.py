@@ -55,7 +55,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     @arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.cast(pa.large_binary())
+            texts = batch.view(pa.binary()) if batch.type == pa.string() else batch.cast(pa.large_binary())
             yield pa.array([_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return fingerprints(text)

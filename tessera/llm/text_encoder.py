@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 _SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] ([\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|\z)"
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|(?<!\n)\n(?!\n)")
-_KEPT_UNITS = 400_000  # about 100 MB; beyond it the store starts afresh
+_KEPT_UNITS = 250_000  # about 60 MB; beyond it the store starts afresh
 _PROBE = "It's  two\n lines, Été 42  \t x<|endoftext|> ﬁn  z "
 
 
@@ -71,7 +71,8 @@ class TextEncoder:
         self.lower = self.tokenizer.normalizer is not None
         self.keeps_space = self._whole(" a") != self._whole("a")
         self.space = " " if self.keeps_space else ""
-        self.units: dict[str, list[int]] = {}
+        self.units: dict[str, tuple[int, ...]] = {}
+        self.numbers = list(range(self.size))  # one object per id, however often it is stored
         self.by_piece = True
         ids, _ = self.encode(pa.array([_PROBE]))
         self.by_piece = ids.tolist() == self._whole(_PROBE)
@@ -93,7 +94,7 @@ class TextEncoder:
         if len(units) > _KEPT_UNITS:
             units.clear()
         if not self.keeps_space:
-            units["\n"] = []
+            units["\n"] = ()
         split = _PLAIN.findall
         for i, piece in enumerate(pieces):
             parts = split(piece)
@@ -105,7 +106,7 @@ class TextEncoder:
             elif mark:
                 rest.append(i)
                 continue
-            ids: list[int] = []
+            ids: tuple[int, ...] = ()
             for unit in parts:
                 known = units.get(unit)
                 if known is None:
@@ -120,10 +121,10 @@ class TextEncoder:
                 found[i] = encoded.ids
         return found
 
-    def _unit(self, unit: str) -> list[int]:
+    def _unit(self, unit: str) -> tuple[int, ...]:
         word = unit.lower() if self.lower else unit
         shown = word.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.model.tokenize(shown)]
+        return tuple(self.numbers[t.id] for t in self.model.tokenize(shown))
 
     def _spaced_text(self, text: str) -> list[int]:
         """Ids of a text with runs of white space, cut only at single spaces."""

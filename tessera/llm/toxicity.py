@@ -21,7 +21,8 @@ TEXTS_PER_CLASS = 3000      # about the most labelled texts of a class that trai
 TOXIC = 0.5
 _LEAST_TEXTS = 3            # words in fewer training texts carry no weight
 _PASSES, _STEPS, _TEXTS_A_STEP, _RATE = 40, 3000, 32, 0.3  # at least so many passes and steps
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
+_TEXTS_AT_ONCE = 2000
 
 # What a byte of a lower-cased text is: 1 part of a word, 2 the end of a sentence.
 _KIND = np.zeros(256, np.uint8)
@@ -170,9 +171,14 @@ def toxicity(text: Column | str, model: ToxicityModel, spark) -> Column:
     @arrow_udf("score double, sentences array<string>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            scores, located = shared.value.score(batch.cast(pa.large_binary()).to_pylist())
+            scores, located = [], []
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = batch.slice(at, _TEXTS_AT_ONCE).cast(pa.large_binary()).to_pylist()
+                part, sentences = shared.value.score(texts)
+                scores.extend(part)
+                located += sentences
             yield pa.StructArray.from_arrays(
-                [pa.array(scores), pa.array(located, pa.list_(pa.string()))],
+                [pa.array(scores, pa.float64()), pa.array(located, pa.list_(pa.string()))],
                 names=["score", "sentences"])
 
     return judge(text)
