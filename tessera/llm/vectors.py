@@ -208,16 +208,15 @@ def near_duplicate_vectors(vectors: DataFrame, path: str, cosine: float = 0.98)
                 if keys[start][:3] != key:  # members come first in a block
                     key, members = keys[start][:3], []
                 if keys[start][3]:
+                    if not members:  # this block of the list got no members
+                        continue
                     members = members if isinstance(members, dict) else gathered(members)
                     yield _search(index.value, key[1], members, gathered([part]), cosine)
                 else:
                     members.append(part)
 
-    # Blocks whose members were all dealt elsewhere have nothing to be compared with.
-    filled = dealt.where("not is_query").select("space", "list", "block").distinct()
     found = materialize(
-        dealt.join(filled, ["space", "list", "block"], "left_semi")
-        .repartition("space", "list", "block")
+        dealt.repartition("space", "list", "block")
         .sortWithinPartitions("space", "list", "block", "is_query")
         .mapInArrow(search, "a long, b long, links long"), f"{path}/links")
     groups = connected_components(found.where("links = 0").select("a", "b"), f"{path}/components")
