@@ -164,23 +164,26 @@ def near_duplicate_vectors(vectors: DataFrame, path: str, cosine: float = 0.98)
                 part = batch.slice(at, 1000)
                 units = book.units(part.column(1).to_numpy(zero_copy_only=False))
                 home, codes, off = book.encode(units)
-                query, lists_near = book.probes(units, home)
-                row = np.concatenate([np.arange(len(units)), query])
-                is_query = np.arange(len(row)) >= len(units)
-                taken = pa.array(row)
+                query, near = book.probes(units, home)
+                begins = np.searchsorted(query, np.arange(len(units) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(taken), pa.array(np.concatenate([home, lists_near])),
-                     pa.array(is_query), part.column(2).take(taken), part.column(3).take(taken),
-                     pa.array([c.tobytes() for c in codes]).take(taken), pa.array(off[row]),
-                     pa.array([u.tobytes() for u in units]).take(taken)],
-                    names=["space", "list", "is_query", "id", "copies", "code", "off", "unit"])
+                    [part.column(0), pa.array(home), pa.ListArray.from_arrays(begins, near),
+                     part.column(2), part.column(3), pa.array([c.tobytes() for c in codes]),
+                     pa.array(off), pa.array([u.tobytes() for u in units])],
+                    names=["space", "home", "near", "id", "copies", "code", "off", "unit"])
 
     space = F.concat_ws(" ", F.col("label").cast("string"), F.size("embedding"))
-    entries = materialize(
+    placed = materialize(
         classes.select(space.alias("space"), "embedding", "id", "copies").mapInArrow(
-            place, "space string, list long, is_query boolean, id long, copies long, "
-                   "code binary, off double, unit binary"), f"{path}/entries")
-    blocks = (entries.where("not is_query").groupBy("space", "list")
+            place, "space string, home long, near array<long>, id long, copies long, "
+                   "code binary, off double, unit binary"), f"{path}/placed")
+    # Each vector is a member of its home list and a query to every list near it.
+    visits = F.concat(F.array(F.struct(F.col("home").alias("list"), F.lit(False).alias("is_query"))),
+                      F.transform("near", lambda place: F.struct(
+                          place.alias("list"), F.lit(True).alias("is_query"))))
+    entries = placed.withColumn("visit", F.explode(visits)).select(
+        "space", "visit.*", "id", "copies", "code", "off", "unit")
+    blocks = (placed.groupBy("space", F.col("home").alias("list"))
               .agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")))
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     dealt = (entries.join(blocks, ["space", "list"])
