@@ -73,31 +73,44 @@ class VectorIndex:
 
     def probes(self, units: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(query, list) for every list that may hold a vector within reach: those
-        whose border with the query's own list is no farther than that."""
+        whose border with the query's own list is no farther than that.
+
+        Of two lists only one's vectors look into the other, which finds every
+        pair between them. The parity of their numbers decides, so that each
+        list is looked into by about half its neighbours.
+        """
         far = (self.coarse ** 2).sum(axis=1) - 2 * units @ self.coarse.T
         beyond = far - far[np.arange(len(units)), home][:, None]
         gap = np.sqrt(((self.coarse[home][:, None] - self.coarse[None]) ** 2).sum(axis=2))
-        return np.nonzero(beyond <= 2 * gap * self.reach + 1e-9)
+        place, home = np.arange(len(self.coarse)), home[:, None]
+        looks = ((home + place) % 2 == (home < place)) | (home == place)
+        return np.nonzero(looks & (beyond <= 2 * gap * self.reach + 1e-9))
 
     def candidates(self, queries: np.ndarray, place: int, codes: np.ndarray,
                    off: np.ndarray) -> np.ndarray:
         """Which members of a list may be within reach of each query."""
         parts = np.split(queries - self.coarse[place], SUBSPACES, axis=1)
-        total = np.zeros((len(queries), len(codes)))
+        total = np.zeros((len(codes), len(queries)))
         for part, book, code in zip(parts, self.codes, codes.T):
-            table = ((part[:, None] - book[None]) ** 2).sum(axis=2)
-            total += table[:, code]
-        return np.sqrt(total) <= self.reach + off + 1e-9
+            # one row per code, so that a member's lookup copies a whole row
+            table = (book ** 2).sum(axis=1)[:, None] - 2 * book @ part.T + (part ** 2).sum(axis=1)
+            total += table[code]
+        return (total <= ((self.reach + off) ** 2 + 1e-12)[:, None]).T
 
 
 def _search(index: VectorIndex, place: int, members: dict, queries: dict,
             cosine: float) -> pa.RecordBatch:
-    """Counts each query's links to the members of a list's block, and keeps as
-    many links as it takes to connect what is linked."""
+    """Counts the links between queries and the members of a list's block, and
+    keeps as many links as it takes to connect what is linked.
+
+    Vectors of the list itself are queries too, so their links count once from
+    either end; links to queries from other lists count for both ends here.
+    """
     ids = np.concatenate([members["id"], queries["id"]])
     distinct, item = np.unique(ids, return_inverse=True)
     member_item, query_item = item[:len(members["id"])], item[len(members["id"]):]
-    root, linked = np.arange(len(distinct)), np.zeros(len(query_item), np.int64)
+    root, linked = np.arange(len(distinct)), np.zeros(len(distinct), np.int64)
+    guest_copies = np.where(queries["home"] == place, 0, queries["copies"])
     for at in range(0, len(query_item), _QUERIES_AT_ONCE):
         part = slice(at, at + _QUERIES_AT_ONCE)
         near = index.candidates(queries["unit"][part], place, members["code"], members["off"])
@@ -108,16 +121,17 @@ def _search(index: VectorIndex, place: int, members: dict, queries: dict,
         else:
             exact = (queries["unit"][part][query] * members["unit"][member]).sum(axis=1)
         query, member = query[exact >= cosine], member[exact >= cosine]
-        linked[part] += np.bincount(query, members["copies"][member],
-                                    len(near)).astype(np.int64)
         if len(query):
+            for item, copies in ((query_item[part][query], members["copies"][member]),
+                                 (member_item[member], guest_copies[part][query])):
+                linked += np.bincount(item, copies, len(linked)).astype(np.int64)
             root = local_roots(len(root),
                                np.concatenate([query_item[part][query], np.arange(len(root))]),
                                np.concatenate([member_item[member], root]))
     tied = np.flatnonzero(root != np.arange(len(root)))
     found = np.flatnonzero(linked)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([distinct[tied], queries["id"][found]])),
+        [pa.array(np.concatenate([distinct[tied], distinct[found]])),
          pa.array(np.concatenate([distinct[root[tied]], np.zeros(len(found), np.int64)])),
          pa.array(np.concatenate([np.zeros(len(tied), np.int64), linked[found]]))],
         names=["a", "b", "links"])
@@ -177,12 +191,12 @@ def near_duplicate_vectors(vectors: DataFrame, path: str, cosine: float = 0.98)
         classes.select(space.alias("space"), "embedding", "id", "copies").mapInArrow(
             place, "space string, home long, near array<long>, id long, copies long, "
                    "code binary, off double, unit binary"), f"{path}/placed")
-    # Each vector is a member of its home list and a query to every list near it.
+    # Each vector is a member of its home list and a query to that and lists near it.
     visits = F.concat(F.array(F.struct(F.col("home").alias("list"), F.lit(False).alias("is_query"))),
                       F.transform("near", lambda place: F.struct(
                           place.alias("list"), F.lit(True).alias("is_query"))))
     entries = placed.withColumn("visit", F.explode(visits)).select(
-        "space", "visit.*", "id", "copies", "code", "off", "unit")
+        "space", "visit.*", "home", "id", "copies", "code", "off", "unit")
     blocks = (placed.groupBy("space", F.col("home").alias("list"))
               .agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")))
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -195,8 +209,7 @@ def near_duplicate_vectors(vectors: DataFrame, path: str, cosine: float = 0.98)
 
         def gathered(parts: list[pa.RecordBatch]) -> dict:
             table = pa.Table.from_batches(parts)
-            return {"id": table["id"].to_numpy(), "copies": table["copies"].to_numpy(),
-                    "off": table["off"].to_numpy(),
+            return {**{name: table[name].to_numpy() for name in ("id", "home", "copies", "off")},
                     "code": np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8
                                           ).reshape(-1, SUBSPACES),
                     "unit": np.frombuffer(b"".join(table["unit"].to_pylist())
