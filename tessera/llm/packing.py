@@ -3,14 +3,17 @@
 Each source is a queue of documents. A sequence gives every queue its quantum,
 the sequence length times the queue's share of all tokens, and what a queue
 could not spend in whole tokens stays to its credit (its deficit) for the next
-sequence. The credit after any number of sequences follows from that number
-alone, so every task cuts its own documents without waiting for others, and
-the deficits carry over between partitions as well.
+sequence. A source whose quantum is below a slice would be cut into crumbs:
+such sources take turns, those of like size in one queue, and a queue whose
+quantum is still below a slice saves its credit until it is worth one. The
+credit after any number of sequences follows from that number alone, so every
+task cuts its own documents without waiting for others, and the deficits carry
+over between partitions as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,43 +24,54 @@ from pyspark.sql import functions as F
 from tessera.llm.text_encoder import ragged_take, text_encoder
 
 SEQUENCE_TOKENS = 4096
-# Sources below this share of the tokens wait in one common queue, so that no
-# sequence is cut into more than 65 queues' slices.
-QUEUE_SHARE = 1 / 64
+SLICES = 64  # of a sequence; none is cut finer than that on purpose
+_TURNS = 16  # queues for sources below a slice, each for sizes within a factor of 4
 
 _PACKED = ("doc_id long, source string, start long, length long, doc_tokens long, "
            "sequence_id long, offset long, ids binary")
 
 
+def slice_tokens(sequence_tokens: int) -> int:
+    return max(2, sequence_tokens // SLICES)
+
+
 class Quanta:
     """How many tokens each queue has spent after any number of sequences."""
 
     def __init__(self, totals: list[int], sequence_tokens: int):
         self.total, self.size = sum(totals), sequence_tokens
-        exact = np.int64 if self.total.bit_length() < 31 else object
-        self.totals = np.array(totals, exact)
+        self.slice = slice_tokens(sequence_tokens)
+        self.exact = np.int64 if self.total.bit_length() < 31 else object
+        self.totals = np.array(totals, self.exact)
         self.sequences = -(-self.total // sequence_tokens)
+        self.saves = self.totals * self.size < self.slice * self.total
+        steady = np.where(self.saves, 0, self.totals)
+        self.steady_before = np.concatenate([[0], np.cumsum(steady)]).astype(self.exact)
 
-    def spent(self, sequences: np.ndarray) -> np.ndarray:
-        """Tokens of each queue in the first ``n`` sequences, for each ``n``.
+    def before(self, sequences: np.ndarray, queues: np.ndarray) -> np.ndarray:
+        """Tokens that all queues before each given one spend in its first ``n`` sequences.
 
-        Whole tokens of the credit first; those still missing in the sequence
-        come from the queues with the largest remainders.
+        Saving queues spend whole slices, each as soon as its first token is
+        due. The others share what is left; as the tokens before a queue are
+        rounded, not its own, each stays within a token of its credit and the
+        sequences are full.
         """
-        filled = np.minimum(sequences * self.size, self.total)
-        credit = filled.astype(self.totals.dtype)[:, None] * self.totals
-        whole = (credit // self.total).astype(np.int64)
-        left = (credit % self.total).astype(np.float64)
-        missing = filled - whole.sum(axis=1)
-        rank = np.argsort(np.argsort(-left, axis=1, kind="stable"), axis=1)
-        return whole + (rank < missing[:, None])
-
-    def around(self, queue: int, first: int, last: int) -> np.ndarray:
-        """The sequences in which the queue's tokens first..last lie, with room."""
-        share = max(1, int(self.totals[queue])) * self.size
-        low = max(0, first * self.total // share - 2)
-        high = min(self.sequences, last * self.total // share + 3)
-        return np.arange(low, high + 1)
+        steady = np.minimum(sequences.astype(self.exact) * self.size, self.total)
+        filled, saved = steady, 0
+        for queue in np.flatnonzero(self.saves & (self.totals > 0)):
+            total = int(self.totals[queue])
+            slices = -(-filled * total // (self.total * self.slice))
+            spent = np.minimum(slices * self.slice, total)
+            steady = steady - spent
+            saved = saved + np.where(queues > queue, spent, 0)
+        return (steady * self.steady_before[queues] // self.steady_before[-1] + saved
+                ).astype(np.int64)
+
+    def spent(self, sequences: np.ndarray) -> np.ndarray:
+        """Tokens of each queue in the first ``n`` sequences, for each ``n``."""
+        queues = np.arange(len(self.totals) + 1)
+        n, queue = np.repeat(sequences, len(queues)), np.tile(queues, len(sequences))
+        return np.diff(self.before(n, queue).reshape(len(sequences), -1), axis=1)
 
 
 def encode_documents(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -106,76 +120,144 @@ def pack_documents(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     is a source of its own, rows with equal doc_ids stay separate documents.
     The encoded documents are kept in the new folder ``path``.
 
+    Returns one row per piece of a document: doc_id, source, start (its tokens
+    before the piece), length, doc_tokens, sequence_id, offset (its place in
     Returns one row per piece of a document: doc_id, source, start (its tokens
     before the piece), length, doc_tokens, sequence_id, offset (its place in
     the sequence) and ids (little-endian unsigned 32-bit integers). Every
-    sequence is full except the last, and the sources' tokens in each are in
-    proportion to their totals, up to one token.
+    sequence is full except the last. The sources' tokens are in proportion to
+    their totals: up to a few tokens in each sequence for sources worth a slice
+    (a 64th) of it, up to a few slices over any run of sequences for the others.
     """
     stored = encode_documents(docs, path, tokenizer_path, end_id)
     parts = stored.groupBy("part", "source").agg(F.sum("n").alias("n"))
-    total = parts.agg(F.sum("n")).first()[0] or 0
-    least = max(QUEUE_SHARE, 2 / sequence_tokens) * total  # at least two tokens a sequence
-    # at most 1 / QUEUE_SHARE rows
-    large = [(row.source, row.n) for row in
-             parts.groupBy("source").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).orderBy(F.desc("n"), "source").collect()]
-    totals = [n for _, n in large]
-    rest = total - sum(totals)
-    if rest and (not totals or rest >= least):
-        totals.append(rest)
-    elif rest:  # too few to fill a quantum: they share the smallest queue
-        totals[-1] += rest
-    queue = F.lit(max(0, len(totals) - 1))
+    sources = parts.groupBy("source").agg(F.sum("n").alias("source_n"))
+    total = sources.agg(F.sum("source_n")).first()[0] or 0
+    least = slice_tokens(sequence_tokens)
+    # at most SLICES rows
+    large = [(row.source, row.source_n) for row in
+             sources.where(F.col("source_n") * sequence_tokens >= least * total)
+             .orderBy(F.desc("source_n"), "source").collect()]
+    # Short sequences have room for fewer saving queues.
+    turns = max(1, min(_TURNS, sequence_tokens // (4 * least)))
+    below = F.lit(least * total / sequence_tokens) / F.greatest("source_n", F.lit(least))
+    queue = F.least(F.greatest(F.floor(F.log2(below) / 2), F.lit(0)), F.lit(turns - 1)) + len(large)
     for number, (source, _) in enumerate(large):
         queue = F.when(F.col("source").eqNullSafe(F.lit(source)), number).otherwise(queue)
+    sources = sources.withColumn("queue", queue.cast("int")).withColumn(
+        "slot", F.pmod(F.xxhash64("source"), F.lit(1024)))
 
-    # Where each part's run of a source begins in its queue: first over the
-    # parts of a queue, then over the sources of one part.
-    parts = parts.withColumn("queue", queue)
-    by_part = parts.groupBy("queue", "part").agg(F.sum("n").alias("part_n"))
-    by_part = by_part.withColumn("before", F.sum("part_n").over(
-        Window.partitionBy("queue").orderBy("part")) - F.col("part_n"))
-    inside = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("n")
-    begins = (parts.withColumn("inside", inside).join(by_part, ["queue", "part"])
-              .select(F.col("part").alias("in_part"), F.col("source").alias("of_source"), "queue",
-                      (F.col("before") + F.col("inside")).alias("begin")))
+    # Where a source's turn begins in its queue's round: first over slots of
+    # sources, then over the sources of one slot.
+    slots = sources.groupBy("queue", "slot").agg(F.sum("source_n").alias("slot_n"),
+                                                 F.min("source_n").alias("least_n"))
+    rows = slots.groupBy("queue").agg(F.sum("slot_n").alias("n"), F.min("least_n").alias("least_n"))
+    totals, rounds = [0] * (len(large) + turns), [1] * (len(large) + turns)
+    for row in rows.collect():  # a round gives the smallest source a slice
+        totals[row.queue] = row.n
+        rounds[row.queue] = row.n if row.n == row.least_n else min(
+            row.n, -(-least * row.n // row.least_n))
+    slots = slots.withColumn("slots_before", F.sum("slot_n").over(
+        Window.partitionBy("queue").orderBy("slot")) - F.col("slot_n")).drop("slot_n", "least_n")
+    inside = F.sum("source_n").over(
+        Window.partitionBy("queue", "slot").orderBy("source")) - F.col("source_n")
+    turn = (sources.withColumn("inside", inside).join(slots, ["queue", "slot"])
+            .select(F.col("source").alias("of_source"), "queue", "source_n",
+                    (F.col("slots_before") + F.col("inside")).alias("turn")))
+    begin = F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")
+    begins = (parts.withColumn("begin", begin)
+              .join(turn, F.col("source").eqNullSafe(F.col("of_source")))
+              .select(F.col("part").alias("in_part"), "of_source", "queue", "turn", "source_n",
+                      "begin"))
     placed = (stored.join(begins, (F.col("part") == F.col("in_part"))
                           & F.col("source").eqNullSafe(F.col("of_source")))
               .select("queue", (F.col("begin") + F.col("at")).alias("at"),
-                      "doc_id", "source", "n", "ids"))
+                      "doc_id", "source", "n", "ids", "turn", "source_n"))
     quanta = Quanta(totals, sequence_tokens)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 2500):
-                yield _cut(batch.slice(begin, 2500), quanta)
+                yield _cut(batch.slice(begin, 2500), quanta, np.array(rounds, quanta.exact))
 
     return placed.mapInArrow(cut, _PACKED)
 
 
-def _cut(rows: pa.RecordBatch, quanta: Quanta) -> pa.RecordBatch:
-    """Cuts documents where their queue's share of a sequence ends."""
-    queues, at, n = (rows.column(i).to_numpy() for i in (0, 1, 4))
-    found = []
-    for queue in np.unique(queues):
-        docs = np.flatnonzero(queues == queue)
-        docs = docs[np.argsort(at[docs], kind="stable")]
-        # documents next to each other in the queue are cut together
-        gaps = np.flatnonzero(at[docs][1:] != (at[docs] + n[docs])[:-1]) + 1
-        for run in np.split(docs, gaps):
-            first, last = int(at[run[0]]), int(at[run[-1]] + n[run[-1]])
-            sequences = quanta.around(int(queue), first, last)
-            spent = quanta.spent(sequences)
-            edges = spent[:, queue]
-            starts = np.union1d(at[run], edges[(edges > first) & (edges < last)])
-            lengths = np.diff(starts, append=last)
-            window = np.searchsorted(edges, starts, side="right") - 1
-            slices = np.diff(spent, axis=0)[:, :queue].sum(axis=1)
-            doc = run[np.searchsorted(at[run], starts, side="right") - 1]
-            found.append((doc, starts - at[doc], lengths, sequences[window],
-                          slices[window] + starts - edges[window]))
-    doc, start, length, sequence, offset = (np.concatenate(x) for x in zip(*found))
+def _split(at: np.ndarray, length: np.ndarray, first: np.ndarray, last: np.ndarray,
+           edge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Cuts stretches of tokens at the edges of numbered portions.
+
+    ``edge(i, k)`` is where portion k begins for stretch i; the portions
+    ``first`` to ``last`` of a stretch cover it. Returns stretch, portion,
+    begin and length of each part.
+    """
+    first = np.maximum(first, 0).astype(np.int64)
+    counts = np.maximum(last.astype(np.int64) - first + 1, 1)
+    stretch = np.repeat(np.arange(len(at)), counts)
+    portion = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts - first, counts)
+    begin = np.maximum(at[stretch], edge(stretch, portion))
+    end = np.minimum((at + length)[stretch], edge(stretch, portion + 1))
+    some = end > begin
+    return stretch[some], portion[some], begin[some], (end - begin)[some]
+
+
+def _places(queues: np.ndarray, at: np.ndarray, n: np.ndarray, turn: np.ndarray,
+            source_n: np.ndarray, quanta: Quanta, rounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Document, start, length, sequence and offset of each piece of the documents."""
+    exact = quanta.exact
+    totals, size = quanta.totals[queues], rounds[queues]
+
+    # from the source to its queue, by rounds
+    def before(doc: np.ndarray, k: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        reached = np.minimum(k.astype(exact) * size[doc], totals[doc])
+        return (reached * tokens[doc].astype(exact) // totals[doc]).astype(np.int64)
+
+    def own(doc: np.ndarray, k: np.ndarray) -> np.ndarray:
+        return before(doc, k, turn + source_n) - before(doc, k, turn)
+
+    per_round = source_n * size
+    doc, k, begin, length = _split(at, n, at * totals // per_round - 2,
+                                   (at + n) * totals // per_round + 2, own)
+    start = begin - at[doc]
+    place = (np.minimum(k.astype(exact) * size[doc], totals[doc]).astype(np.int64)
+             + before(doc, k + 1, turn) - before(doc, k, turn) + begin - own(doc, k))
+
+    # saving queues by slices, as each slice lies in one sequence
+    unit = np.where(quanta.saves[queues[doc]], quanta.slice, quanta.total)
+    piece, k, begin, length = _split(place, length, place // unit, (place + length - 1) // unit,
+                                     lambda i, k: k * unit[i])
+    doc, start = doc[piece], start[piece] + begin - place[piece]
+
+    # from the queue to the sequences
+    queue, place = queues[doc], begin
+    due = np.where(quanta.saves[queue], k * quanta.slice, place).astype(exact)
+    until = np.where(quanta.saves[queue], due, place + length).astype(exact)
+    per_sequence = quanta.totals[queue] * quanta.size
+
+    def spent(i: np.ndarray, k: np.ndarray) -> np.ndarray:
+        return quanta.before(k, queue[i] + 1) - quanta.before(k, queue[i])
+
+    piece, sequence, begin, length = _split(
+        place, length, due * quanta.total // per_sequence - 2,
+        until * quanta.total // per_sequence + 2, spent)
+    doc, start = doc[piece], start[piece] + begin - place[piece]
+    # the slices of the queues before come first in the sequence
+    offset = (quanta.before(sequence + 1, queue[piece]) - quanta.before(sequence, queue[piece])
+              + begin - spent(piece, sequence))
+
+    # what was cut but still lies together is one piece
+    new = np.ones(len(doc), bool)
+    new[1:] = ((doc[1:] != doc[:-1]) | (sequence[1:] != sequence[:-1])
+               | (offset[1:] != (offset + length)[:-1]))
+    heads = np.flatnonzero(new)
+    return (doc[heads], start[heads], np.add.reduceat(length, heads), sequence[heads],
+            offset[heads])
+
+
+def _cut(rows: pa.RecordBatch, quanta: Quanta, rounds: np.ndarray) -> pa.RecordBatch:
+    """Cuts documents where their source's share of a sequence ends."""
+    queues, at, n, turn, source_n = (rows.column(i).to_numpy() for i in (0, 1, 4, 6, 7))
+    doc, start, length, sequence, offset = _places(queues, at, n, turn, source_n, quanta, rounds)
     binary = rows.column(5)
     places = np.frombuffer(binary.buffers()[1], np.int32, len(binary) + 1, 4 * binary.offset)
     data = np.frombuffer(binary.buffers()[2], np.uint8)[places[0]:places[-1]]

@@ -118,6 +118,22 @@ def test_packing(spark, folder, tokenizer_dir, size):
     assert all(abs(mix[number, "large"] - share * size) <= 2 for number in range(full))
 
 
+def test_small_sources_keep_their_share_of_the_sequences(spark, folder, tokenizer_dir):
+    sources = [f"s{i % 100}" for i in range(300)] + ["rare"]  # 1% each, and one far below
+    rows = [(i, "one two three. " * 20, source, "x") for i, source in enumerate(sources)]
+    size = 1024
+    pieces, ids = packed_rows(spark, folder, tokenizer_dir, rows, size)
+    total = sum(map(len, ids.values()))
+    assert sum(p.length for p in pieces) == total
+    for source in set(sources):
+        share = sum(len(ids[i]) for i, _, of, _ in rows if of == source) / total
+        spent = np.zeros(-(-total // size))
+        for p in pieces:
+            spent[p.sequence_id] += p.length * (p.source == source)
+        due = share * np.minimum(np.arange(1, len(spent) + 1) * size, total)
+        assert abs(np.cumsum(spent) - due).max() <= 4 * size / 64
+
+
 def test_packing_an_empty_table(spark, folder, tokenizer_dir):
     assert packed_rows(spark, folder, tokenizer_dir, [], 64)[0] == []
 
