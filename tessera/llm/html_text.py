@@ -13,8 +13,9 @@ from pyspark.sql.functions import arrow_udf
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""",
-                     re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,6 +38,18 @@ _CLOSES["thead"] = _CLOSES["tfoot"] = _CLOSES["tbody"]
 _WIDEST_CELL = 60  # wider cells run over instead of widening their column
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _HIDING_STYLE.search(
+                html.unescape("".join(values))):
+            return True
+    return False
+
+
 class _Flow:
     """Text with collapsed white space, line breaks and blank lines."""
 
@@ -110,8 +123,7 @@ class _Page:
         if tag == "br":
             parent.flow.breaks = min(parent.flow.breaks + 1, 2)
             return
-        unseen = parent.unseen or tag in _UNSEEN or (
-            bool(attributes) and _HIDDEN.search(attributes) is not None)
+        unseen = parent.unseen or tag in _UNSEEN or _hides(attributes)
         if tag in _BLOCK:
             parent.flow.end_line(2 if tag in _APART and not self.inside_list() else 1)
         if tag in _VOID:

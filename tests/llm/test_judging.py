@@ -164,6 +164,8 @@ PAGES = {
     "<table><tr><th>Name<th>Age<tr><td>Bo<td>3</table>": "Name  Age\nBo    3",
     "a<div hidden>no</div><p style='display:none'>no</p><script>'</p>'</script>&lt;b": "a\n\n<b",
     "<pre>  x\n   y</pre>": "  x\n   y",
+    "<div title='a hidden gem'>a</div><nav class=\"menu hidden lg:flex\">b</nav>": "a\nb",
+    "<p title='display:none'>a<p data-x=1 HIDDEN>b<p style=\"top:0; Display: none\">c": "a",
     "a < b <p": "a < b <p",
 }
 
