@@ -22,6 +22,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _RAW = set("script style textarea title".split())
 _UNSEEN = set("head script style template title noscript datalist object iframe audio video "
               "canvas svg select".split())
+_IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template "
+               "title".split())
 _APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 _BLOCK = _APART | set("address article aside body center dd details dialog div dt fieldset "
                       "figcaption footer form header hr html legend li main menu nav section "
@@ -108,6 +110,8 @@ class _Page:
         self.open = [_Element("", _Flow(), False)]
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self.close_last()
         ends, scope = _CLOSES.get(tag, ((), ()))
         if tag in _BLOCK and self.open[-1].tag == "p":
             self.close_last()
@@ -182,6 +186,8 @@ class _Page:
             parent.flow.end_line(2 if tag in _APART and not self.inside_list() else 1)
 
     def text(self, content: str) -> None:
+        if self.open[-1].tag == "head" and not _SPACE.fullmatch(content):
+            self.close_last()
         top = self.open[-1]
         if top.unseen:
             return

@@ -166,6 +166,8 @@ PAGES = {
     "<pre>  x\n   y</pre>": "  x\n   y",
     "<div title='a hidden gem'>a</div><nav class=\"menu hidden lg:flex\">b</nav>": "a\nb",
     "<p title='display:none'>a<p data-x=1 HIDDEN>b<p style=\"top:0; Display: none\">c": "a",
+    "<html><head><title>T</title>\n<meta name=a><p>Text": "Text",
+    "<head><style>p{}</style> bare <b>text</b></head>": "bare text",
     "a < b <p": "a < b <p",
 }
 
