@@ -28,6 +28,7 @@ _APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 _BLOCK = _APART | set("address article aside body center dd details dialog div dt fieldset "
                       "figcaption footer form header hr html legend li main menu nav section "
                       "summary tr td th caption tbody thead tfoot".split())
+_TABLE_PARTS = set("table thead tbody tfoot tr".split())
 # An opening tag ends these open elements, up to the nearest of the second set.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -67,8 +68,11 @@ class _Flow:
             self.space |= lead
             if not text:
                 return
-        if self.parts:
-            self.parts.append("\n" * self.breaks or " " * self.space)
+        if self.parts and self.breaks:
+            # preformatted text may have ended its last line itself
+            self.parts.append("\n" * (self.breaks - self.parts[-1].endswith("\n")))
+        elif self.parts:
+            self.parts.append(" " * self.space)
         self.parts.append(text)
         self.breaks, self.space = 0, False
 
@@ -80,10 +84,11 @@ class _Flow:
 
 
 class _Element:
-    __slots__ = ("tag", "flow", "unseen", "rows", "count")
+    __slots__ = ("tag", "flow", "unseen", "as_is", "rows", "count")
 
-    def __init__(self, tag: str, flow: _Flow, unseen: bool):
+    def __init__(self, tag: str, flow: _Flow, unseen: bool, as_is: bool = False):
         self.tag, self.flow, self.unseen = tag, flow, unseen
+        self.as_is = as_is               # in preformatted text
         self.rows: list[list[str]] = []  # of a table
         self.count = 0                   # of a list's items
 
@@ -124,6 +129,9 @@ class _Page:
                     if tag not in ("tr", "tbody", "thead", "tfoot"):
                         break
         parent = self.open[-1]
+        if tag == "br" and parent.as_is:
+            self.text("\n")
+            return
         if tag == "br":
             parent.flow.breaks = min(parent.flow.breaks + 1, 2)
             return
@@ -133,7 +141,8 @@ class _Page:
         if tag in _VOID:
             return
         own = tag in ("li", "td", "th", "table", "caption")
-        self.open.append(_Element(tag, _Flow() if own or unseen else parent.flow, unseen))
+        self.open.append(_Element(tag, _Flow() if own or unseen else parent.flow, unseen,
+                                  parent.as_is or tag == "pre"))
 
     def inside_list(self) -> bool:
         return any(e.tag == "li" for e in self.open[-3:])
@@ -193,8 +202,8 @@ class _Page:
             return
         if "&" in content:
             content = html.unescape(content)
-        if any(e.tag == "pre" for e in self.open[-4:]):
-            top.flow.add(content.strip("\n"), True)
+        if top.as_is and top.tag not in _TABLE_PARTS:
+            top.flow.add(content, True)
         else:
             top.flow.add(content)
             top.flow.space = content[-1:] in (" ", "\n", "\t", "\r", "\f")
@@ -221,6 +230,8 @@ def visible_text(page: str | None) -> str:
             built.end(tag)
             continue
         built.start(tag, attributes)
+        if tag == "pre":  # a line break right after the tag does not count
+            at += 2 if source.startswith("\r\n", at) else source.startswith(("\n", "\r"), at)
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(source, at)
             stop = end.start() if end else len(source)

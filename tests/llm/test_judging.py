@@ -168,6 +168,8 @@ PAGES = {
     "<p title='display:none'>a<p data-x=1 HIDDEN>b<p style=\"top:0; Display: none\">c": "a",
     "<html><head><title>T</title>\n<meta name=a><p>Text": "Text",
     "<head><style>p{}</style> bare <b>text</b></head>": "bare text",
+    "<pre>\n<span>a</span>\n<span>b</span> <i>c</i>\n</pre>d": "a\nb c\n\nd",
+    "<pre><a><b><i><u><s>x\n  y</s></u></i></b></a><br><br><br>z</pre>": "x\n  y\n\n\nz",
     "a < b <p": "a < b <p",
 }
 
