@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,7 +39,8 @@ _CLOSES = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 _CLOSES["thead"] = _CLOSES["tfoot"] = _CLOSES["tbody"]
-_WIDEST_CELL = 60  # wider cells run over instead of widening their column
+_WIDEST_CELL = 60  # wider cells go on in further lines, at white space
+_LONGEST_WORD = 200  # words up to this length stay whole and widen their column
 
 
 def _hides(attributes: str) -> bool:
@@ -93,13 +95,28 @@ class _Element:
         self.count = 0                   # of a list's items
 
 
+def _cell_lines(cell: str, last: bool) -> list[str]:
+    """A cell's lines, wrapped where other cells follow in the row."""
+    lines = []
+    for line in cell.split("\n"):
+        if last or len(line) <= _WIDEST_CELL:
+            lines.append(line)
+            continue
+        for part in textwrap.wrap(line, _WIDEST_CELL, expand_tabs=False, replace_whitespace=False,
+                                  break_long_words=False, break_on_hyphens=False):
+            lines += [part[i:i + _LONGEST_WORD] for i in range(0, len(part), _LONGEST_WORD)]
+    return lines or [""]
+
+
 def _table(rows: list[list[str]]) -> str:
     """Rows of cells, with each column's cells beginning below each other."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
+    cells = [[_cell_lines(cell, i == len(row) - 1) for i, cell in enumerate(row)] for row in rows]
     widths = [0] * max(map(len, cells), default=0)
     for row in cells:
         for i, lines in enumerate(row):
-            widths[i] = max([widths[i], *(len(x) for x in lines if len(x) <= _WIDEST_CELL)])
+            # the last cell of a row may run over, as nothing stands beside it
+            widths[i] = max([widths[i], *(len(x) for x in lines
+                                          if i < len(row) - 1 or len(x) <= _WIDEST_CELL)])
     out = []
     for row in cells:
         for k in range(max(map(len, row), default=0)):

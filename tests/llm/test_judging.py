@@ -170,6 +170,8 @@ PAGES = {
     "<head><style>p{}</style> bare <b>text</b></head>": "bare text",
     "<pre>\n<span>a</span>\n<span>b</span> <i>c</i>\n</pre>d": "a\nb c\n\nd",
     "<pre><a><b><i><u><s>x\n  y</s></u></i></b></a><br><br><br>z</pre>": "x\n  y\n\n\nz",
+    f"<table><tr><td>{'word ' * 14}<td>x<tr><td>a<td>y</table>":
+        "word " * 11 + "word  x\nword word\n" + "a".ljust(59) + "  y",
     "a < b <p": "a < b <p",
 }
 
