@@ -42,14 +42,15 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, size: Column, path: str, weights: list[int], share: float = 1.5,
-                most: float = 2.0, offset: float = 0.5) -> DataFrame:
+                most: float = 2.0, seed: int = 0) -> DataFrame:
     """Decides how many copies of each document a weighted mix takes.
 
     ``docs`` has a ``source``; ``size`` is a document's size. Sources in code
     point order, null last, weigh ``weights`` in turn. Each document expects
     its source's target over its source's size copies. These expectations are
     summed up along the source, and a document is taken once for each whole
-    number that the sum, plus ``offset`` (drawn once, 0 to 1), passes in it.
+    number that the sum, plus the source's random offset (0 to 1), passes in it.
+    The offset is a hash of the source and ``seed``, so reruns agree.
     Documents run from large to small, so neighbours of equal size make up for
     each other and the words taken stay near the target.
 
@@ -85,6 +86,8 @@ def mix_sources(docs: DataFrame, size: Column, path: str, weights: list[int], sh
         Window.partitionBy(*group).orderBy(F.desc("size"), "tie")))
     expected = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     last = F.col("before") + F.col("number")
+    steps = 1 << 20  # coarse enough to add to large sums without rounding
+    offset = F.pmod(F.xxhash64("of_source", F.lit(seed)), F.lit(steps)) / F.lit(steps)
     copies = F.floor(expected * last + offset) - F.floor(expected * (last - 1) + offset)
     taken = (numbered.join(counts, F.col("of_source").eqNullSafe(F.col("g_source"))
                            & (F.col("grade") == F.col("g_grade")) & (F.col("slot") == F.col("g_slot")))

@@ -29,6 +29,14 @@ def plain_targets(sizes, weights, share=1.5, most=2.0):
     return target
 
 
+def test_sources_that_expect_less_than_half_a_copy_have_their_chance(spark, folder):
+    docs = spark.range(400).select(F.col("id").cast("string").alias("source"))
+    taken = [{row.document.source for row in mix_sources(
+        docs, F.lit(10), f"{folder}-{seed}", [1], share=0.3, seed=seed).where("copies = 1").collect()}
+        for seed in (1, 2)]
+    assert all(80 < len(sources) < 160 for sources in taken) and taken[0] != taken[1]
+
+
 def test_mixing(spark, folder):
     rng = random.Random(2)
     sources = [None, "a", "b", "é", "Z", "none"]
