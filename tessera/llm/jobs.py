@@ -19,6 +19,7 @@ from tessera.llm.host_quality import judge_by_host
 from tessera.llm.html_text import html_text
 from tessera.llm.mixing import mix_sources, word_count
 from tessera.llm.packing import pack_documents
+from tessera.llm.sharding import text_bytes, write_shards
 from tessera.llm.simhash import near_duplicates, simhash
 from tessera.llm.token_files import token_file_index, write_token_files
 from tessera.llm.vectors import near_duplicate_vectors
@@ -120,3 +121,13 @@ def documents_packed(spark: SparkSession, table_dir: str) -> DataFrame:
                             PACKING_END_ID)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset", "source")
+
+
+def documents_sharded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Writes the corpus as 24 shards of nearly equal size and lists what they hold."""
+    sharded = write_shards(read_table(spark, table_dir, "documents"), text_bytes("text") + 8,
+                           new_run_dir(spark, "shards"), shards=24)
+    text = F.coalesce("document.text", F.lit("")).cast("binary")
+    return sharded.select("document.doc_id", "size", F.crc32(text).alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
