@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import language, toxicity
+from tessera.llm.alignment import align_tokenizers
 from tessera.llm.conversations import render_conversations
 from tessera.llm.host_quality import judge_by_host
 from tessera.llm.html_text import html_text
@@ -131,3 +132,14 @@ def documents_sharded(spark: SparkSession, table_dir: str) -> DataFrame:
     return sharded.select("document.doc_id", "size", F.crc32(text).alias("text_crc32"),
                           F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_token_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer line up on every document."""
+    aligned = align_tokenizers(read_table(spark, table_dir, "documents"),
+                               new_run_dir(spark, "token_alignment"),
+                               tokenizer_file("byte_bpe_50k.json"),
+                               tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))

@@ -23,7 +23,7 @@ _KEPT_UNITS = 250_000  # about 60 MB; beyond it the store starts afresh
 _PROBE = "It's  two\n lines, Été 42  \t x<|endoftext|> ﬁn  z "
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that byte-level vocabularies use for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -67,7 +67,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.lower = self.tokenizer.normalizer is not None
         self.keeps_space = self._whole(" a") != self._whole("a")
         self.space = " " if self.keeps_space else ""
