@@ -17,6 +17,7 @@ cut there, and each distinct piece is aligned once, however often it occurs.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -32,8 +33,10 @@ from tessera.llm.text_encoder import byte_letters, ragged_take
 from tessera.operators.common import materialize
 
 COMMON_PAIRS = 1 << 20   # id pairs whose counts every task holds: 16 MB
+NO_PIECE = -1
 _KEPT_PIECES = 200_000   # aligned pieces that a worker remembers: about 100 MB
-_CHARACTERS_AT_ONCE = 4_000_000
+_PIECES_A_TEXT = 200     # new pieces that are encoded together
+_CHARACTERS_AT_ONCE = 2_000_000
 
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -65,12 +68,23 @@ def gallop(wanted: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarra
     return low
 
 
-class _Pieces(dict):
-    """Numbers pieces in the order in which they are first asked for."""
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for.
+
+    Unless told otherwise, what is empty or has white space at an edge is no
+    piece: its text has spaces that do not end a word.
+    """
+
+    def __init__(self, pieces: list[str], edges: bool):
+        self.pieces, self.edges = pieces, edges
 
     def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        return number
+        if not self.edges and (not piece or piece[0].isspace() or piece[-1].isspace()):
+            self[piece] = NO_PIECE
+        else:
+            self[piece] = len(self.pieces)
+            self.pieces.append(piece)
+        return self[piece]
 
 
 @functools.lru_cache(maxsize=1)
@@ -100,105 +114,130 @@ class Aligner:
             one_byte = _BYTE_PIECE.fullmatch(piece)
             self.b_bytes.append(bytes.fromhex(one_byte[1]) if one_byte
                                 else piece.replace("▁", " ").encode())
-        self.a_sizes = np.array(list(map(len, self.a_bytes)))
-        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.sizes = [np.array(list(map(len, found))) for found in (self.a_bytes, self.b_bytes)]
         self.pairs = len(self.a_bytes) * len(self.b_bytes)
+        # Every id with each mark that may follow it, as the groups are written out.
+        self.shown = [f"{i}{mark}" for i in range(max(map(len, self.sizes))) for mark in ",|;"]
+        self.shown_sizes = np.array(list(map(len, self.shown)))
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Pieces()
-        self.texts: list[str] = []            # the groups of each piece, written out
-        self.facts = np.empty((5, 0), int)    # valid, then n_a, n_b, n_groups, n_links
-        self.linked = np.empty(0, int)        # the id pairs of all links, piece after piece
+        self.pieces: list[str] = []
+        self.numbers = _Numbers(self.pieces, edges=False)
+        self.with_edges = _Numbers(self.pieces, edges=True)
+        self.groups: list[str] = []                 # the groups of each piece, written out
+        self.facts = np.empty((5, 0), np.int64)     # valid, then n_a, n_b, n_groups, n_links
+        self.linked = np.empty(0, np.int64)         # the id pairs of all links, piece by piece
+
+    def _tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """The ids of each text, or None where they do not make up its bytes."""
+        spaced = [" " + text for text in texts]
+        a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
+        b = self.b.encode(texts, num_threads=1)
+        found: list[tuple[list[int], list[int]] | None] = []
+        for text, encoded, b_ids in zip(spaced, a, b):
+            a_ids, data = encoded.ids, text.encode()
+            same = (b"".join(map(self.a_bytes.__getitem__, a_ids)) == data
+                    and b"".join(map(self.b_bytes.__getitem__, b_ids)) == data)
+            found.append((a_ids, b_ids) if same else None)
+        return found
+
+    def _encode(self, pieces: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids of all pieces on end, for both tokenizers, and which pieces count.
+
+        Many pieces are encoded as one text; only if that fails, one by one.
+        """
+        texts: list[list[str]] = []
+        edge = True
+        for piece in pieces:
+            before, edge = edge, piece[0].isspace() or piece[-1].isspace()
+            if before or edge or len(texts[-1]) == _PIECES_A_TEXT:
+                texts.append([])
+            texts[-1].append(piece)
+        ids, valid = ([], []), []
+        for text, found in zip(texts, self._tokens([" ".join(text) for text in texts])):
+            alone = [found] if found else self._tokens(text) if len(text) > 1 else [None]
+            for one in alone:
+                for all_ids, own in zip(ids, one or ((), ())):
+                    all_ids.extend(own)
+            valid += [True] * len(text) if found else [one is not None for one in alone]
+        return [np.array(i, np.int64) for i in ids], np.array(valid, bool)
 
     def _learn(self) -> None:
         """Aligns the pieces that were numbered since the last call."""
-        pieces = list(self.numbers)[len(self.texts):]
+        pieces = self.pieces[len(self.groups):]
         if not pieces:
             return
-        spaced = [" " + piece for piece in pieces]
-        a = [encoded.ids for encoded in
-             self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode(pieces, num_threads=1)
-        valid = np.ones(len(pieces), bool)
-        for i, text in enumerate(spaced):
-            data = text.encode()
-            if (b"".join([self.a_bytes[t] for t in a[i]]) != data
-                    or b"".join([self.b_bytes[t] for t in b[i]]) != data):
-                valid[i], a[i], b[i] = False, [], []
-        counts = [np.fromiter(map(len, ids), int, len(ids)) for ids in (a, b)]
-        ids = [np.fromiter((t for one in ids for t in one), int) for ids in (a, b)]
-        ends = [np.cumsum(sizes[i]) for sizes, i in zip((self.a_sizes, self.b_sizes), ids)]
+        ids, valid = self._encode(pieces)
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)]
+        piece_ends = np.cumsum(valid * np.array([len(piece.encode()) + 1 for piece in pieces]))
+        stops = [np.searchsorted(found, piece_ends, side="right") for found in ends]
+        counts = [np.diff(stop, prepend=0) for stop in stops]
 
         few, many = (0, 1) if len(ids[0]) <= len(ids[1]) else (1, 0)
-        begins = [np.cumsum(n) - n for n in counts]
-        rank = gallop(ends[few], ends[many], np.repeat(begins[many], counts[few]))
-        shared = ends[many][rank] == ends[few] if len(rank) else np.empty(0, bool)
-        first = np.concatenate([[0], (rank + shared)[:-1]])[:len(rank)]
+        rank = gallop(ends[few], ends[many], np.repeat(stops[many] - counts[many], counts[few]))
+        shared = [np.zeros(len(i), bool) for i in ids]
+        shared[few] = ends[many][rank] == ends[few]
+        shared[many][rank[shared[few]]] = True
+        first = np.concatenate([[0], rank + shared[few]])[:-1]
         overlaps = rank - first + 1
-        pairs = [None, None]
+        pairs = [ids[0], ids[1]]
         pairs[few] = np.repeat(ids[few], overlaps)
         pairs[many] = ragged_take(ids[many], first, overlaps)
         self.linked = np.concatenate([self.linked, pairs[0] * len(self.b_bytes) + pairs[1]])
 
-        stops = [None, None]
-        stops[few] = np.flatnonzero(shared) + 1
-        stops[many] = rank[shared] + 1
-        names = [list(map(str, i.tolist())) for i in ids]
-        groups, a_at, b_at = [], 0, 0
-        for a_stop, b_stop in zip(stops[0].tolist(), stops[1].tolist()):
-            groups.append(",".join(names[0][a_at:a_stop]) + "|" + ",".join(names[1][b_at:b_stop]))
-            a_at, b_at = a_stop, b_stop
-
-        def per_piece(values: np.ndarray) -> np.ndarray:
-            """Sums of values that belong to the tokens of the shorter list."""
-            sums = np.concatenate([[0], np.cumsum(values)])
-            return sums[begins[few] + counts[few]] - sums[begins[few]]
-
-        n_groups = per_piece(shared)
+        # A group is written as its a ids, then its b ids, each with a mark behind it.
+        group_ends = [np.concatenate([[0], np.flatnonzero(last) + 1]) for last in shared]
+        group = [np.cumsum(last) - last for last in shared]
+        written = np.empty(sum(map(len, ids)), np.int64)
+        written[np.arange(len(ids[0])) + group_ends[1][group[0]]] = ids[0] * 3 + shared[0]
+        written[np.arange(len(ids[1])) + group_ends[0][group[1] + 1]] = ids[1] * 3 + 2 * shared[1]
+        text = "".join(map(self.shown.__getitem__, written.tolist()))
+        text_ends = np.concatenate([[0], np.cumsum(self.shown_sizes[written])])
         at = 0
-        for n in n_groups.tolist():
-            self.texts.append(";".join(groups[at:at + n]))
-            at += n
-        self.facts = np.hstack([self.facts, [valid, *counts, n_groups, per_piece(overlaps)]])
+        for end in text_ends[stops[0] + stops[1]].tolist():
+            self.groups.append(text[at:max(at, end - 1)])
+            at = end
+
+        sums = [np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], stops[few]])]
+                for x in (shared[few], overlaps)]
+        self.facts = np.hstack([self.facts, [valid, *counts, *map(np.diff, sums)]])
 
     def align(self, texts: list[str | None]) -> dict[str, object]:
         """Columns of :func:`align_tokenizers` for some texts, with each text's
         distinct id ``pairs`` and how many ``links`` each of them has."""
-        if len(self.texts) > _KEPT_PIECES:
+        if len(self.pieces) > _KEPT_PIECES:
             self._forget()
-        numbers, found = self.numbers, []
-        odd = {"": True}
+        found = []
         for text in texts:
-            parts = text.split(" ") if text else []
-            # Spaces next to other white space do not end a piece.
-            if any([odd[part] if part in odd else odd.setdefault(
-                    part, part[0].isspace() or part[-1].isspace()) for part in parts]):
-                parts = _WORD_GAP.split(text)
-            found.append([numbers[part] for part in parts])
+            numbers = list(map(self.numbers.__getitem__, text.split(" "))) if text else []
+            if NO_PIECE in numbers:
+                numbers = list(map(self.with_edges.__getitem__, _WORD_GAP.split(text)))
+            found.append(numbers)
         self._learn()
-        lengths = np.fromiter(map(len, found), int, len(found))
-        pieces = np.fromiter((number for one in found for number in one), int, int(lengths.sum()))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        pieces = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(lengths.sum()))
         bounds = np.concatenate([[0], np.cumsum(lengths)])
-        sums = np.zeros((5, len(pieces) + 1), int)
-        np.cumsum(self.facts[:, pieces], axis=1, out=sums[:, 1:])
-        totals = np.diff(sums[:, bounds], axis=1)
+        totals = np.stack([np.diff(np.concatenate([[0], np.cumsum(fact[pieces])])[bounds])
+                           for fact in self.facts])
         whole = totals[0] == lengths
         totals *= whole
-        groups = [";".join([self.texts[number] for number in one]) if ok else ""
-                  for one, ok in zip(found, whole.tolist())]
+        groups = [";".join(map(self.groups.__getitem__, numbers)) if ok else ""
+                  for numbers, ok in zip(found, whole.tolist())]
+        del found
 
         pieces = pieces[np.repeat(whole, lengths)]
         counts = self.facts[4]
         linked = ragged_take(self.linked, (np.cumsum(counts) - counts)[pieces], counts[pieces])
-        linked += np.repeat(np.arange(len(texts)), totals[4]) * self.pairs
-        pairs, links = np.unique(linked, return_counts=True)
-        offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * self.pairs)
+        linked += np.repeat(np.arange(len(texts)) * self.pairs, totals[4])
+        linked.sort()
+        starts = np.flatnonzero(np.diff(linked, prepend=-1))
+        pairs, links = linked[starts], np.diff(starts, append=len(linked))
+        offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) * self.pairs).astype(np.int32)
         return {"n_a": totals[1], "n_b": totals[2], "n_groups": totals[3], "n_links": totals[4],
                 "token_groups": groups,
-                "pairs": pa.ListArray.from_arrays(offsets.astype(np.int32), pairs % self.pairs),
-                "links": pa.ListArray.from_arrays(offsets.astype(np.int32),
-                                                  links.astype(np.int32))}
+                "pairs": pa.ListArray.from_arrays(offsets, pairs % self.pairs),
+                "links": pa.ListArray.from_arrays(offsets, links.astype(np.int32))}
 
 
 def portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
