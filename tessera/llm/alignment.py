@@ -24,12 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.text_encoder import byte_letters, ragged_take
+from tessera.llm.text_encoder import byte_letters, portions, ragged_take
 from tessera.operators.common import materialize
 
 COMMON_PAIRS = 1 << 20   # id pairs whose counts every task holds: 16 MB
@@ -240,17 +239,6 @@ class Aligner:
                 "links": pa.ListArray.from_arrays(offsets, links.astype(np.int32))}
 
 
-def portions(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch so that the texts of a part have a bounded length in total,
-    unless one alone is longer."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // _CHARACTERS_AT_ONCE
-    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for begin, end in zip(edges, edges[1:]):
-        if end > begin:
-            yield batch.slice(begin, end - begin)
-
-
 def _documents_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
@@ -314,7 +302,7 @@ def align_tokenizers(docs: DataFrame, path: str, a_path: str, b_path: str) -> Da
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(a_path, b_path)
         for batch in batches:
-            for part in portions(batch, 1):
+            for part in portions(batch, 1, _CHARACTERS_AT_ONCE):
                 columns = {"doc_id": part.column(0), **both.align(part.column(1).to_pylist())}
                 yield pa.RecordBatch.from_pydict(columns)
 

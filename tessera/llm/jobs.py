@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import language, toxicity
 from tessera.llm.alignment import align_tokenizers
+from tessera.llm.collocations import collocations
 from tessera.llm.conversations import render_conversations
 from tessera.llm.host_quality import judge_by_host
 from tessera.llm.html_text import html_text
@@ -143,3 +144,8 @@ def documents_token_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
     digest = F.when(F.col("token_groups") == "", "").otherwise(F.sha2("token_groups", 256))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                           digest.alias("groups_sha256"))
+
+
+def documents_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return collocations(read_table(spark, table_dir, "documents"), new_run_dir(spark, "collocations"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,17 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return out
 
 
+def portions(batch: pa.RecordBatch, text: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch so that the texts in column ``text`` of a part have about
+    ``most`` bytes in total, unless one alone has more."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes) // most
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(edges, edges[1:]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
+
+
 @functools.lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a worker process, kept between its tasks."""
