@@ -98,8 +98,8 @@ def documents_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Scores every document for toxicity; a fifth of the labels is held out."""
     docs = read_table(spark, table_dir, "documents").select(
         "doc_id", "text", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"))
-    labels = read_table(spark, table_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(docs.where("not held_out"),
+                                        read_table(spark, table_dir, "labels"))
     return docs.select("doc_id", "held_out", toxicity.toxicity("text", model, spark).alias("found")
                        ).select("doc_id", "held_out", "found.score",
                                 (F.col("found.score") >= toxicity.TOXIC).cast("int")

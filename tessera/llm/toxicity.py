@@ -18,7 +18,9 @@ from pyspark.sql.functions import arrow_udf
 
 WORD_BITS = 18              # words are hashed into 262,144 buckets
 TEXTS_PER_CLASS = 3000      # about the most labelled texts of a class that training uses
+SAMPLE_BYTES = 1 << 26      # most bytes of all texts that training uses
 TOXIC = 0.5
+_DRAWS = 1 << 20
 _LEAST_TEXTS = 3            # words in fewer training texts carry no weight
 _PASSES, _STEPS, _TEXTS_A_STEP, _RATE = 40, 3000, 32, 0.3  # at least so many passes and steps
 _BYTES_AT_ONCE = 1 << 20
@@ -99,26 +101,51 @@ class ToxicityModel:
         return scores, located
 
 
-def fit_toxicity_model(labelled: DataFrame,
-                       texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Learns from ``labelled`` (doc_id, text, toxic: 0 or 1).
+def _draw_sample(docs: DataFrame, labels: DataFrame, texts_per_class: int, most_bytes: int
+                 ) -> tuple[pa.Table, dict[int, float]]:
+    """Labelled texts for training, and the chance that a text of each label had.
 
-    Rows without a text or label are left out. About ``texts_per_class`` texts
-    of each class are used, chosen by a hash of the row, and weighted so that
-    the classes keep their shares.
+    Only ids, sizes and a hash of each row are joined with the labels. The ids
+    drawn are few enough to be broadcast, which fetches their texts.
     """
-    rows = labelled.select(F.col("text").cast("binary").alias("text"), "toxic",
-                           F.xxhash64("doc_id", "text").alias("draw")).where(
-        "text is not null and toxic in (0, 1)")
+    hashed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)).alias("draw")
+    rows = (docs.where("text is not null").select("doc_id", hashed, F.octet_length("text").alias("size"))
+            .join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")),
+                  "doc_id"))
     counts = {row.toxic: row.n for row in
               rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    weights = np.zeros(1 << WORD_BITS)
-    if len(counts) < 2:  # nothing to tell apart
-        return ToxicityModel(weights, 30.0 if counts.get(1) else -30.0)
     chance = {label: min(1.0, texts_per_class / n) for label, n in counts.items()}
-    drawn = F.pmod("draw", F.lit(1 << 20)) < F.when(
-        F.col("toxic") == 1, chance[1]).otherwise(chance[0]) * (1 << 20)
-    sample = rows.where(drawn).orderBy("draw").select("text", "toxic").toArrow()
+    if len(chance) < 2:
+        return pa.table({"text": pa.array([], pa.binary()), "toxic": pa.array([], pa.int32())}), chance
+    # Each row's draw as a share of its label's chance: below 1 it is in the sample.
+    place = F.col("draw") / (F.when(F.col("toxic") == 1, chance[1]).otherwise(chance[0]) * _DRAWS)
+    drawn = (rows.select("*", place.alias("place")).where("place < 1").distinct()
+             .orderBy("place", "doc_id").limit(4 * texts_per_class).toPandas())
+    fits = drawn["size"].cumsum() <= most_bytes
+    if not fits.all():
+        share = float(drawn["place"][~fits].iloc[0])
+        drawn, chance = drawn[fits], {label: c * share for label, c in chance.items()}
+    chosen = docs.sparkSession.createDataFrame(
+        drawn[["doc_id", "draw", "toxic"]], "doc_id long, draw long, toxic int")
+    sample = (docs.select("doc_id", "text", hashed).join(F.broadcast(chosen), ["doc_id", "draw"])
+              .dropDuplicates(["doc_id", "draw", "toxic"])
+              .select("draw", "doc_id", F.col("text").cast("binary").alias("text"), "toxic"))
+    return sample.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")]), chance
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS,
+                       most_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
+
+    Rows without a text or label are left out; repeated rows count once. About
+    ``texts_per_class`` texts of each label are used, chosen by a hash of the
+    row, fewer where they have more than ``most_bytes`` in total, and weighted
+    so that the labels keep their shares.
+    """
+    sample, chance = _draw_sample(docs, labels, texts_per_class, most_bytes)
+    weights = np.zeros(1 << WORD_BITS)
+    if not sample.num_rows:  # nothing to tell apart
+        return ToxicityModel(weights, 30.0 if chance.get(1) else -30.0)
     texts, labels = sample["text"].to_pylist(), sample["toxic"].to_numpy().astype(bool)
     importance = np.where(labels, 1 / chance[1], 1 / chance[0])
     importance /= importance.mean()

@@ -99,7 +99,7 @@ def test_language_of_held_out_texts(spark, corpus):
 
 
 def test_toxic_sentences_of_held_out_texts(spark, corpus):
-    model = toxicity.fit_toxicity_model(corpus.where("doc_id % 3 > 0"))
+    model = toxicity.fit_toxicity_model(corpus.where("doc_id % 3 > 0"), corpus)
     found = corpus.where("doc_id % 3 = 0").select(
         "toxic", toxicity.toxicity("text", model, spark).alias("found")).collect()
     right = sum(row.toxic == (row.found.score >= 0.5) for row in found)
@@ -109,7 +109,7 @@ def test_toxic_sentences_of_held_out_texts(spark, corpus):
     odd = spark.createDataFrame([(text,) for text in ODD], "text string")
     scores = [row[0].score for row in odd.select(toxicity.toxicity("text", model, spark)).collect()]
     assert all(0 <= score < 0.5 for score in scores)
-    one_class = toxicity.fit_toxicity_model(corpus.where("toxic = 0"))
+    one_class = toxicity.fit_toxicity_model(corpus, corpus.where("toxic = 0"))
     assert one_class.score([b"Blockhead", None])[0].max() < 0.5
 
 
