@@ -120,8 +120,6 @@ def pack_documents(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     is a source of its own, rows with equal doc_ids stay separate documents.
     The encoded documents are kept in the new folder ``path``.
 
-    Returns one row per piece of a document: doc_id, source, start (its tokens
-    before the piece), length, doc_tokens, sequence_id, offset (its place in
     Returns one row per piece of a document: doc_id, source, start (its tokens
     before the piece), length, doc_tokens, sequence_id, offset (its place in
     the sequence) and ids (little-endian unsigned 32-bit integers). Every

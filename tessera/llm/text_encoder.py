@@ -8,6 +8,8 @@ of the texts are put together from the pieces with array operations.
 from __future__ import annotations
 
 import functools
+import itertools
+import operator
 import os
 import re
 from collections.abc import Iterator
@@ -19,9 +21,11 @@ import pyarrow.compute as pc
 # A space inside a longer run of white space may not start a piece of its own.
 _SPACE_RUN = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] ([\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|\z)"
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|(?<!\n)\n(?!\n)")
-_KEPT_UNITS = 250_000  # about 60 MB; beyond it the store starts afresh
-_PROBE = "It's  two\n lines, Été 42  \t x<|endoftext|> ﬁn  z "
+_MARKS = '.,;:!?"#$%&()*+-/=@[]\\^_`{}~'  # without those of contractions and special tokens
+_PLAIN = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+|[{re.escape(_MARKS)}]+|(?<!\n)\n(?!\n)")
+_ID = operator.attrgetter("id")
+_KEPT = 250_000  # pieces, and as many units, of a store: about 30 MB; beyond it, it starts afresh
+_PROBE = "It's (a) x-y_z, #1 [b]*** --> \"c\"$ u@v.w/~  two\n lines, Été 42  \t x<|endoftext|> ﬁn  z "
 
 
 def byte_letters() -> dict[int, str]:
@@ -67,8 +71,8 @@ def text_encoder(path: str) -> TextEncoder:
 class TextEncoder:
     """Encodes Arrow string arrays with the tokenizer file at ``path``.
 
-    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``
-    with special-token strings taken as ordinary text. Null texts are empty.
+    The ids equal those of ``Tokenizer.encode(text, add_special_tokens=False)``;
+    so the strings of special tokens become their ids. Null texts are empty.
     """
 
     def __init__(self, path: str):
@@ -76,13 +80,13 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.lower = self.tokenizer.normalizer is not None
         self.keeps_space = self._whole(" a") != self._whole("a")
         self.space = " " if self.keeps_space else ""
+        self.pieces: dict[str, dict[str, tuple[int, ...]]] = {"": {}, " ": {}}
         self.units: dict[str, tuple[int, ...]] = {}
         self.numbers = list(range(self.size))  # one object per id, however often it is stored
         self.by_piece = True
@@ -92,51 +96,71 @@ class TextEncoder:
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _pieces(self, pieces: list[str], space: str) -> list[list[int]]:
+    def _pieces(self, pieces: list[str], space: str,
+                often: np.ndarray | None = None) -> list[tuple[int, ...]]:
         """Ids of each piece, read with ``space`` in front of it.
 
+        The ids of the pieces marked in ``often`` are kept for later batches.
+        """
+        known = self.pieces[space]
+        if len(known) > _KEPT:
+            known.clear()
+        found = list(map(known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._new_pieces([pieces[i] for i in new], space)):
+            found[i] = ids
+        if often is not None:
+            for i in np.array(new, np.int64)[often[new]].tolist():
+                known[pieces[i]] = found[i]
+        return found
+
+    def _new_pieces(self, pieces: list[str], space: str) -> list[tuple[int, ...]]:
+        """Ids of pieces that are not in the store.
+
         Runs of Latin letters and runs of sentence marks are units of their
-        own for every splitting rule; their ids are kept for later pieces and
-        batches. A piece with anything else takes the tokenizer's full path.
+        own for every splitting rule, so most words with a mark behind them need
+        no encoding either. A piece with anything else takes the tokenizer's
+        full path.
         """
         found: list = [None] * len(pieces)
         rest = []
-        mark = self.letters[32] if space else ""
-        units = self.units
-        if len(units) > _KEPT_UNITS:
+        units, encode, split = self.units, self._unit, _PLAIN.findall
+        if len(units) > _KEPT:
             units.clear()
         if not self.keeps_space:
             units["\n"] = ()
-        split = _PLAIN.findall
         for i, piece in enumerate(pieces):
-            parts = split(piece)
-            if not parts or sum(map(len, parts)) != len(piece):
-                rest.append(i)
+            if piece.isalpha() and piece.isascii():
+                unit = space + piece
+                found[i] = units.get(unit) or encode(unit)
                 continue
-            if mark and parts[0] != "\n":
-                parts[0] = " " + parts[0]
-            elif mark:
+            word = piece.rstrip(_MARKS)
+            parts = ([word, piece[len(word):]] if word.isalpha() and word.isascii()
+                     else split(piece))
+            if sum(map(len, parts)) != len(piece) or not piece or space and piece[0] == "\n":
                 rest.append(i)
                 continue
+            parts[0] = space + parts[0]
             ids: tuple[int, ...] = ()
             for unit in parts:
                 known = units.get(unit)
-                if known is None:
-                    known = units[unit] = self._unit(unit)
-                ids = ids + known if ids else known
+                ids += encode(unit) if known is None else known
             found[i] = ids
         for at in range(0, len(rest), 20_000):
             part = rest[at:at + 20_000]
             batch = self.tokenizer.encode_batch_fast(
                 [space + pieces[i] for i in part], add_special_tokens=False)
             for i, encoded in zip(part, batch):
-                found[i] = encoded.ids
+                found[i] = tuple(encoded.ids)
         return found
 
     def _unit(self, unit: str) -> tuple[int, ...]:
-        word = unit.lower() if self.lower else unit
-        shown = word.encode().decode("latin-1").translate(self.letters)
-        return tuple(self.numbers[t.id] for t in self.model.tokenize(shown))
+        shown = unit.lower() if self.lower else unit
+        if not shown.isalpha() or not shown.isascii():
+            shown = shown.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(shown)
+        ids = self.units[unit] = tuple(map(self.numbers.__getitem__, map(_ID, tokens)))
+        return ids
 
     def _spaced_text(self, text: str) -> list[int]:
         """Ids of a text with runs of white space, cut only at single spaces."""
@@ -163,8 +187,9 @@ class TextEncoder:
         bounds = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        words = coded.dictionary.to_pylist()
-        vocabulary = self._pieces(words, self.space)
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        often = np.bincount(codes, minlength=len(words)) > 1
+        vocabulary = self._pieces(words, self.space, often)
         if self.keeps_space:  # a text's first piece has no space in front
             firsts, seen = codes[bounds[:-1]], {}
             for code in firsts.tolist():
@@ -175,7 +200,8 @@ class TextEncoder:
         vocabulary += whole_ids
 
         lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
-        values = np.fromiter((i for ids in vocabulary for i in ids), np.uint32, int(lengths.sum()))
+        values = np.fromiter(itertools.chain.from_iterable(vocabulary), np.uint32,
+                             int(lengths.sum()))
         starts = np.cumsum(lengths) - lengths
         counts = lengths[codes]
         ends = np.concatenate([[0], np.cumsum(counts)])

@@ -22,7 +22,6 @@ TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 def library_ids(path, text):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
