@@ -33,9 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drops documents that the toxicity model, learned from ``labels``, rejects."""
-    labels = read_table(spark, table_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").where(id_remainder(5) != 0).join(labels, "doc_id")
-    model = toxicity.fit_toxicity_model(labelled)
+    model = toxicity.fit_toxicity_model(docs.where(id_remainder(5) != 0),
+                                        read_table(spark, table_dir, "labels"))
     return (docs.select(F.struct("*").alias("document"),
                         toxicity.toxicity("text", model, spark).alias("found"))
             .where(F.col("found.score") < toxicity.TOXIC).select("document.*"))
