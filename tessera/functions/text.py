@@ -5,7 +5,7 @@ All of them run inside the JVM, so they stay in whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters Python's str.split() treats as whitespace: the Unicode
@@ -88,14 +88,15 @@ def checked_integer(token: Column, what: str) -> Column:
     )
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether ``text`` is one JSON object and nothing else.
+def with_json_object(df: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
+    """``df`` with column ``name``: the JSON object that ``text`` is, read by the
+    struct fields ``schema``, or null if it is not one object and nothing else.
 
     The parser reads the first value of a text and leaves what follows, so the
-    text is also read as the first of two items of an array.
+    text is read as the first of two items of an array. The one-item explode keeps
+    later filters and projections from parsing a row again.
     """
-    item = _col(text)
-    array = F.from_json(F.concat(F.lit("["), item, F.lit(",null]")), "array<struct<id:variant>>",
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{schema}>>",
                         {"allowSingleQuotes": "false"})
-    return F.coalesce(F.json_object_keys(item).isNotNull() & (F.size(array) == 2)
-                      & F.get(array, F.lit(0)).isNotNull(), F.lit(False))
+    whole = F.when(F.size("_items") == 2, F.get("_items", F.lit(0)))
+    return df.withColumn("_items", items).withColumn(name, F.explode(F.array(whole))).drop("_items")

@@ -63,8 +63,8 @@ def train(labelled: DataFrame, work_dir: str, n: int = 3, alpha: float = 0.5) ->
         totals.join(docs, "language")
         .select(
             "language",
-            F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha) * vocab)).alias("base_per_gram"),
-            F.log(F.col("docs") / all_docs).alias("prior"),
+            F.log(F.try_divide(F.lit(alpha), F.col("total") + F.lit(alpha) * vocab)).alias("base_per_gram"),
+            F.log(F.try_divide("docs", all_docs)).alias("prior"),
         )
     )
     labels = materialize(labels, f"{work_dir}/labels")
@@ -122,6 +122,6 @@ def identify_languages(tweets: DataFrame, model_dir: str, holdout_percent: int =
             F.count(F.lit(1)).alias("held_out"),
             F.count_if(F.col("label") == F.col("language")).alias("correct"),
         )
-        .withColumn("accuracy", F.col("correct") / F.col("held_out"))
+        .withColumn("accuracy", F.try_divide("correct", "held_out"))
     )
     return predict(model, labels, targets, n), accuracy

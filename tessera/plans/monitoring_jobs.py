@@ -13,7 +13,7 @@ from tessera.operators.common import broadcast_if_small
 from tessera.operators.delivery import deliver_once, delivery_summary, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
-from tessera.sources.metric_log import decode_metric_log, metric_points
+from tessera.sources.metric_log import POINT_COLUMNS, decode_metric_log, metric_points
 from tessera.sources.tables import read_table
 
 def _metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,9 +115,7 @@ def metric_log_decode(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(~F.col("valid"), F.col("raw_value")).alias("raw_value"),
     )
     write_table(raw_only_if_bad, f"{out}/decoded", ["valid"])
-    return spark.read.parquet(f"{out}/decoded").select(
-        "partition", "offset", "metric_name", "value", "ts", "tags", F.col("valid").cast("boolean").alias("valid")
-    )
+    return spark.read.schema(raw_only_if_bad.schema).parquet(f"{out}/decoded").select(*POINT_COLUMNS)
 
 
 def metric_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:

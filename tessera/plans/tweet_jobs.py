@@ -32,8 +32,10 @@ def tweets_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     tweets) and ``<run>/parsed/status=quarantined`` (the text of lines that
     are not JSON objects); returns the flat tweets as written."""
     out = new_run_dir(spark, "tweets_parse")
-    write_table(classify_tweet_lines(_lines(spark, base_dir), ENRICHED_COLUMNS), f"{out}/parsed", ["status"])
-    return spark.read.parquet(f"{out}/parsed/status=ok").select(*ENRICHED_COLUMNS)
+    lines = classify_tweet_lines(_lines(spark, base_dir), ENRICHED_COLUMNS)
+    write_table(lines, f"{out}/parsed", ["status"])
+    return spark.read.schema(lines.schema).parquet(f"{out}/parsed").where("status = 'ok'").select(
+        *ENRICHED_COLUMNS)
 
 
 def tweet_language_counts(spark: SparkSession, base_dir: str) -> DataFrame:

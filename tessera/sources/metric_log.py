@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import finite_decimal
+from tessera.functions.text import with_json_object
 
-BODY_SCHEMA = "value string, tags map<string,string>"
+BODY_SCHEMA = "value:string,tags:map<string,string>"
 POINT_COLUMNS = ["partition", "offset", "metric_name", "value", "ts", "tags", "valid"]
 
 
@@ -26,17 +27,16 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
     tells whether the record carries a usable value. Raw ``key`` and ``body``
     bytes are kept as ``raw_key`` and ``raw_value`` for quarantine.
     """
-    body = F.from_json(F.col("value").cast("string"), BODY_SCHEMA, {"allowSingleQuotes": "false"})
-    decoded = log.select(
-        F.col("partition"),
-        F.col("offset"),
+    records = log.select(
+        "partition",
+        "offset",
         F.col("key").cast("string").alias("metric_name"),
-        body.alias("_b"),
         F.col("timestamp").alias("ts"),
         F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"),
     )
-    return decoded.select(
+    parsed = with_json_object(records, F.col("raw_value").cast("string"), BODY_SCHEMA, "_b")
+    return parsed.select(
         "partition",
         "offset",
         "metric_name",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_blank, is_json_object
+from tessera.functions.text import is_blank, with_json_object
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,12 +29,8 @@ def scan_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     not JSON objects (the fields are then null); it is null for good lines.
     """
     lines = spark.read.text(path).where(~is_blank("value"))
-    is_object = is_json_object("value")
-    parsed = lines.select(
-        F.from_json("value", schema, {"allowSingleQuotes": "false"}).alias("_r"),
-        F.when(~is_object, F.col("value")).alias("_corrupt"),
-    )
-    return parsed.select("_r.*", "_corrupt")
+    return with_json_object(lines, F.col("value"), schema, "_r").select(
+        "_r.*", F.when(F.col("_r").isNull(), F.col("value")).alias("_corrupt"))
 
 
 def scan_binary_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_blank, is_json_object
+from tessera.functions.text import is_blank, with_json_object
 
 # Texts are read as Variant, which keeps a value's JSON type: a number or object
 # where a text belongs is null, not its digits or source.
@@ -42,8 +42,6 @@ FLAT_COLUMNS = [
 ]
 ENRICHED_COLUMNS = FLAT_COLUMNS + ["retweeted_user_name", "retweeted_text"]
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
-
 
 def _schema_for(fields: list[str]) -> str:
     """The narrowest raw schema that yields ``fields``; fewer fields parse faster."""
@@ -71,33 +69,15 @@ def _flat(field: str) -> Column:
 
 
 def parse_tweets(lines: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
-    """Flat tweets from dump lines, one row per non-blank line.
+    """Flat tweets from dump lines, one row per line that is a JSON object.
 
-    Lines that are not JSON objects give rows whose fields are all null; use
-    :func:`split_tweet_lines` where such lines must be set aside. ``fields``
+    Blank lines and lines that are not one whole JSON object give no row; use
+    :func:`classify_tweet_lines` where such lines must be set aside. ``fields``
     narrows the parse to the flat columns a job needs.
     """
     fields = fields or FLAT_COLUMNS
-    parsed = lines.select(F.from_json(F.col(value), _schema_for(fields), _JSON_OPTIONS).alias("t"))
-    return parsed.select(*[_flat(f).alias(f) for f in fields])
-
-
-def split_tweet_lines(lines: DataFrame, fields: list[str] | None = None,
-                      value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """(flat tweets, quarantined lines) from raw dump lines.
-
-    Blank lines are dropped. A line that is not valid JSON, or whose JSON is not
-    an object, is quarantined with its text. Every other line, delete notices
-    and repeats included, gives one flat row.
-    """
-    fields = fields or ENRICHED_COLUMNS
-    v = F.col(value)
-    classified = lines.where(~is_blank(v)).withColumn(
-        "_is_object", is_json_object(v)
-    )
-    good = parse_tweets(classified.where(F.col("_is_object")), fields, value)
-    bad = classified.where(~F.col("_is_object")).select(v.alias("line"))
-    return good, bad
+    parsed = with_json_object(lines.select(value), F.col(value), _schema_for(fields), "t")
+    return parsed.where("t is not null").select(*[_flat(f).alias(f) for f in fields])
 
 
 def classify_tweet_lines(lines: DataFrame, fields: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -106,33 +86,31 @@ def classify_tweet_lines(lines: DataFrame, fields: list[str] | None = None, valu
     (``'ok'`` or ``'quarantined'``). One parse serves both outputs, which can
     then be written as folders of one table partitioned by ``status``."""
     fields = fields or ENRICHED_COLUMNS
-    v = F.col(value)
-    kept = lines.where(~is_blank(v)).withColumn("_is_object", is_json_object(v))
-    parsed = kept.select(
-        "_is_object", v.alias("_line"), F.from_json(v, _schema_for(fields), _JSON_OPTIONS).alias("t")
-    )
+    parsed = with_json_object(lines.where(~is_blank(value)).select(value), F.col(value),
+                              _schema_for(fields), "t")
+    good = F.col("t").isNotNull()
     return parsed.select(
-        *[F.when(F.col("_is_object"), _flat(f)).alias(f) for f in fields],
-        F.when(~F.col("_is_object"), F.col("_line")).alias("line"),
-        F.when(F.col("_is_object"), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
+        *[_flat(f).alias(f) for f in fields],
+        F.when(~good, F.col(value)).alias("line"),
+        F.when(good, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
     )
 
 
+def split_tweet_lines(lines: DataFrame, fields: list[str] | None = None,
+                      value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(flat tweets, quarantined lines) from :func:`classify_tweet_lines`."""
+    fields = fields or ENRICHED_COLUMNS
+    lines = classify_tweet_lines(lines, fields, value)
+    return lines.where("status = 'ok'").select(*fields), lines.where("status != 'ok'").select("line")
+
+
 def language_of_line(lines: DataFrame, value: str = "value") -> DataFrame:
     """Per JSON-object line: ``language`` = its top-level ``lang``, or
     ``'unknown'`` when the key is absent. Blank, invalid and non-object lines
     give no row. Null or empty languages are kept for the caller to judge."""
-    v = F.col(value)
-    keys = F.json_object_keys(v)
-    lang = _string(F.from_json(v, "lang variant", _JSON_OPTIONS).getField("lang"))
-    return (
-        lines.where(~is_blank(v) & is_json_object(v))
-        .select(keys.alias("keys"), lang.alias("lang"))
-        .where(F.col("keys").isNotNull())
-        .select(
-            F.when(F.array_contains("keys", "lang"), F.col("lang"))
-            .otherwise(F.lit("unknown"))
-            .alias("language"),
-            F.array_contains("keys", "lang").alias("has_key"),
-        )
+    parsed = with_json_object(lines.select(value), F.col(value), "lang variant", "t")
+    has_key = F.col("t.lang").isNotNull()  # a null in the line is a Variant null
+    return parsed.where("t is not null").select(
+        F.when(has_key, _string(F.col("t.lang"))).otherwise(F.lit("unknown")).alias("language"),
+        has_key.alias("has_key"),
     )

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import finite_decimal, shortest_decimal
 from tessera.operators import delivery
 from tessera.operators.rules import rules_current, validate_requests
+from tessera.plans import monitoring_jobs, tweet_jobs
 from tessera.plans.tweet_jobs import read_ranked_json_lines
-from tessera.sources.tweets import classify_tweet_lines, language_of_line
+from tessera.sources.metric_log import decode_metric_log
+from tessera.sources.tweets import (classify_tweet_lines, language_of_line, parse_tweets,
+                                    split_tweet_lines)
+from tessera.streaming.keyed_log import LOG_SCHEMA
 from tessera.streaming.rule_streams import VIEW_SCHEMA, _apply_batch
 
 
@@ -147,3 +151,33 @@ def test_reading_deliveries_twice_posts_once(spark, tmp_path):
     sent = delivery.deliver_once(payloads, send, str(tmp_path / "deliveries"))
     assert sent.count() == 3 and sent.where("delivered").count() == 3
     assert len(open(log).readlines()) == 3
+
+
+@pytest.mark.parametrize("job", [tweet_jobs.tweets_parse, tweet_jobs.tweet_language_identify,
+                                 tweet_jobs.tweet_language_counts, monitoring_jobs.metric_log_decode])
+def test_jobs_on_empty_tables(spark, tmp_path, job):
+    spark.createDataFrame([], "value string").write.parquet(f"{tmp_path}/tweet_lines.parquet")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{tmp_path}/metric_log.parquet")
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_a_line_with_text_after_its_object_counts_nowhere(spark):
+    # Made up for the test: broken lines of a dump.
+    lines = ['{"id": 1, "lang": "es"}', '{"id": 2, "lang": "es"} junk', '{"id": 3},{"id": 4}',
+             '{"id": 5}]', ' {"id": 6, "lang": null} ', "[]", "null", "42"]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    assert sorted(r.tweet_id for r in parse_tweets(df).collect()) == [1, 6]
+    good, bad = split_tweet_lines(df)
+    assert good.count() == 2 and {r.line for r in bad.collect()} == set(lines[1:4] + lines[5:])
+    assert sorted(r.language or "" for r in language_of_line(df).collect()) == ["", "es"]
+    log = spark.createDataFrame(
+        [(b"m", body, 0, i, None) for i, body in enumerate([b'{"value":5} junk', b'{"value":5}'])],
+        LOG_SCHEMA)
+    assert [r.value for r in decode_metric_log(log).orderBy("offset").collect()] == [None, 5.0]
+
+
+def test_a_record_is_parsed_once(spark, sf001):
+    for job in (monitoring_jobs.metric_window_stats, tweet_jobs.tweet_language_counts,
+                tweet_jobs.top_retweeted_users):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") + plan.count("jsontostructs") == 1, plan
