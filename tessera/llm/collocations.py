@@ -25,8 +25,9 @@ from tessera.operators.common import materialize
 NUMBERED = 1 << 20       # most frequent words or phrases that get a number: 16 MB in each task
 _TILE, _TILES = 1024, 2  # ids along the side of a tile, and tiles along the side of the corner
 _SIEVE_BITS = 27         # 16 MB, used only where more are frequent than get a number
-_BYTES_AT_ONCE = 8_000_000
-_PAIRS_AT_ONCE = 4_000_000
+_BYTES_AT_ONCE = 2_000_000
+_PAIRS_AT_ONCE = 500_000
+_ROW_IDS = 128           # about 1 KB a row, so that Arrow batches, limited by rows, stay small
 _HIGH = np.int64(1) << 62  # marks the ids of frequent phrases without a number
 
 # Letters A to Z become small; marks and line ends that close a piece become
@@ -135,9 +136,10 @@ class Numbering:
 
 
 def _sequence(ids: np.ndarray, pieces: np.ndarray | None = None) -> pa.RecordBatch | None:
-    """Ids in text order as one row, with a single -1 wherever they break off.
+    """Ids in text order, with a single -1 wherever they break off.
 
-    An id without a neighbour is in no longer phrase and is left out.
+    An id without a neighbour is in no longer phrase and is left out. Rows end
+    at a -1, so rows that follow each other can be read as one.
     """
     if pieces is not None:  # the -1 between pieces
         ids = np.insert(ids, np.flatnonzero(np.diff(pieces)) + 1, -1)
@@ -147,13 +149,23 @@ def _sequence(ids: np.ndarray, pieces: np.ndarray | None = None) -> pa.RecordBat
     kept = ids[keep]
     if not len(kept):
         return None
-    return pa.RecordBatch.from_arrays([pa.array([kept.tobytes()], pa.binary())], names=["ids"])
+    if kept[-1] >= 0:
+        kept = np.append(kept, -1)
+    breaks = np.flatnonzero(kept < 0) + 1
+    ends = breaks[np.unique(np.searchsorted(breaks, np.arange(_ROW_IDS, len(kept), _ROW_IDS)))]
+    offsets = np.unique(np.concatenate([[0], ends, [len(kept)]])).astype(np.int32) * 8
+    return pa.RecordBatch.from_arrays([pa.BinaryArray.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(kept)])],
+        names=["ids"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for row in batch.column(0):
-            ids = np.frombuffer(row.as_buffer(), np.int64)
+        rows = batch.column(0)
+        if len(rows):
+            _, offsets, data = rows.buffers()
+            bounds = np.frombuffer(offsets, np.int32, len(rows) + 1, 4 * rows.offset)
+            ids = np.frombuffer(data, np.int64, (bounds[-1] - bounds[0]) // 8, int(bounds[0]))
             yield ids[:-1], ids[1:]
 
 
@@ -162,33 +174,38 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, left, right, n))),
                                           names=["key", "left", "right", "n"])
 
-    def sparse() -> pa.RecordBatch:
+    def count() -> pa.RecordBatch:
+        """Adds the corner's pairs to the tiles and returns the counts of the others."""
         left, right = map(np.concatenate, zip(*held))
-        keys, first, n = np.unique(_pair_keys(left, right), return_index=True, return_counts=True)
         held.clear()
+        dense = (left < side) & (right < side)
+        a, b = left[dense], right[dense]
+        tile = a // _TILE * _TILES + b // _TILE
+        address = tile * _TILE ** 2 + a % _TILE * _TILE + b % _TILE
+        for number in np.unique(tile).tolist():
+            first = number * _TILE ** 2
+            tiles[number] += np.bincount(address[tile == number] - first, minlength=_TILE ** 2)
+        left, right = left[~dense], right[~dense]
+        keys, first, n = np.unique(_pair_keys(left, right), return_index=True, return_counts=True)
         return rows(left[first], right[first], keys, n)
 
     side = _TILE * _TILES
-    tiles = np.zeros(side * side, np.int64)
+    tiles = np.zeros((_TILES ** 2, _TILE ** 2), np.int64)
     held: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
     for left, right in _neighbours(batches):
         both = (left >= 0) & (right >= 0)
-        left, right = left[both], right[both]
-        dense = (left < side) & (right < side)
-        a, b = left[dense], right[dense]
-        tile = a // _TILE * _TILES + b // _TILE
-        tiles += np.bincount(tile * _TILE ** 2 + a % _TILE * _TILE + b % _TILE,
-                             minlength=len(tiles))
-        held.append((left[~dense], right[~dense]))
-        if sum(len(part) for part, _ in held) >= _PAIRS_AT_ONCE:
-            yield sparse()
+        held.append((left[both], right[both]))
+        waiting += len(held[-1][0])
+        if waiting >= _PAIRS_AT_ONCE:
+            yield count()
+            waiting = 0
     if held:
-        yield sparse()
-    address = np.flatnonzero(tiles)
-    tile, inside = np.divmod(address, _TILE ** 2)
+        yield count()
+    tile, inside = np.nonzero(tiles)
     left = tile // _TILES * _TILE + inside // _TILE
     right = tile % _TILES * _TILE + inside % _TILE
-    yield rows(left, right, _pair_keys(left, right), tiles[address])
+    yield rows(left, right, _pair_keys(left, right), tiles[tile, inside])
 
 
 def _frequent_words(docs: DataFrame, path: str, least: int) -> tuple[DataFrame, DataFrame]:
