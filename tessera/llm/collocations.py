@@ -171,8 +171,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(left: np.ndarray, right: np.ndarray, keys: np.ndarray, n: np.ndarray):
-        return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, left, right, n))),
-                                          names=["key", "left", "right", "n"])
+        told = keys < _HIGH  # an address tells both ids, so they need not be shuffled
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array(left, mask=told), pa.array(right, mask=told), pa.array(n)],
+            names=["key", "left", "right", "n"])
 
     def count() -> pa.RecordBatch:
         """Adds the corner's pairs to the tiles and returns the counts of the others."""
@@ -247,7 +249,9 @@ def frequent_phrases(docs: DataFrame, path: str, least: int, longest: int
         pairs = materialize(
             sequence.mapInArrow(_count_pairs, "key long, left long, right long, n long")
             .groupBy("key").agg(F.max("left").alias("left"), F.max("right").alias("right"),
-                                F.sum("n").alias("n")).where(F.col("n") >= least),
+                                F.sum("n").alias("n")).where(F.col("n") >= least)
+            .select("key", F.coalesce("left", F.shiftright("key", 31)).alias("left"),
+                    F.coalesce("right", F.col("key").bitwiseAND((1 << 31) - 1)).alias("right"), "n"),
             f"{path}/pairs-{length}")
         numbering = Numbering(pairs)
         first = found[-1].select(F.col("id").alias("left"), "lang", "words", "firsts")
