@@ -117,6 +117,33 @@ def under_replicated(catalog: DataFrame, stored: DataFrame) -> DataFrame:
     return per_block.where(F.size("sources") < F.col("wanted"))
 
 
+def repaired_store(catalog: DataFrame, stored: DataFrame) -> DataFrame:
+    """The block copies as the catalog wants them: ``datanode_id, file_name,
+    number, content, copied``.
+
+    Every assigned datanode holds one good copy of each block that has any; those
+    it did not hold before are marked ``copied``. Damaged copies, copies on other
+    datanodes and unknown blocks are left out, so repairing the result again copies
+    nothing. Only one good copy of a block is moved for each task that read some.
+    """
+    expected = expected_blocks(catalog).groupBy("file_name", "number", "sha256").agg(
+        F.array_distinct(F.flatten(F.collect_list("replicas"))).alias("replicas"))
+    good = stored.select("datanode_id", "file_name", "number", "content",
+                         F.sha2("content", 256).alias("sha256")).groupBy(
+        "file_name", "number", "sha256").agg(
+        F.collect_set("datanode_id").alias("holders"), F.first("content").alias("content"))
+    return expected.join(good, ["file_name", "number", "sha256"]).select(
+        F.explode("replicas").alias("datanode_id"), "file_name", "number", "content", "holders").select(
+        "datanode_id", "file_name", "number", "content",
+        (~F.array_contains("holders", F.col("datanode_id"))).alias("copied"))
+
+
+def lost_blocks(catalog: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``file_name, number`` of catalogued blocks that ``repaired`` has no copy of."""
+    return expected_blocks(catalog).select("file_name", "number").distinct().join(
+        repaired, ["file_name", "number"], "left_anti")
+
+
 def datanode_usage(stored: DataFrame) -> DataFrame:
     """``datanode_id, blocks, bytes, files`` per datanode; a block reported
     twice counts once, with its longest content."""

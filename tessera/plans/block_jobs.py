@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import blocks as bl
+from tessera.operators.common import materialize
 from tessera.session import new_run_dir
 from tessera.sinks.files import write_table
 from tessera.sources.tables import read_table
@@ -49,6 +50,14 @@ def under_replicated_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     return bl.under_replicated(_catalog(spark, base_dir), _stored(spark, base_dir))
 
 
+def blocks_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the repaired store and the list of lost blocks; returns the store."""
+    out, catalog = new_run_dir(spark, "blocks_repair"), _catalog(spark, base_dir)
+    repaired = materialize(bl.repaired_store(catalog, _stored(spark, base_dir)), f"{out}/blocks")
+    bl.lost_blocks(catalog, repaired).write.parquet(f"{out}/lost")
+    return repaired
+
+
 def datanode_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return bl.datanode_usage(_stored(spark, base_dir))
 
@@ -82,6 +91,16 @@ states AS (
 
 BLOCK_SCRUB_SQL = f"WITH {_REPLICAS} SELECT * FROM states"
 
+BLOCKS_REPAIR_SQL = f"""
+WITH {_REPLICAS}, good AS (
+  SELECT r.file_name, r.number, any_value(r.content) AS content
+  FROM reports r JOIN expected e ON r.file_name = e.file_name AND r.number = e.number AND r.h = e.sha256
+  GROUP BY 1, 2
+)
+SELECT datanode_id, file_name, number, content, status <> 'ok' AS copied
+FROM states JOIN good USING (file_name, number) WHERE status <> 'orphan'
+"""
+
 UNDER_REPLICATED_BLOCKS_SQL = f"""
 WITH {_REPLICAS}
 SELECT file_name, number, COUNT(*) AS wanted,

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import alarms as al
+from tessera.operators import health
 from tessera.operators import metrics as mt
 from tessera.operators import rules as rl
-from tessera.operators.common import broadcast_if_small
+from tessera.operators.common import broadcast_if_small, materialize
 from tessera.operators.delivery import deliver_once, delivery_summary, dry_run_sender
 from tessera.session import new_run_dir
 from tessera.sinks.files import path_exists, write_table
 from tessera.sources.metric_log import POINT_COLUMNS, decode_metric_log, metric_points
 from tessera.sources.tables import read_table
 
+
 def _metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metric_log")
 
@@ -140,6 +142,22 @@ def metric_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.hourly_quantiles(_points(spark, base_dir))
 
 
+def metric_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points that are unusual for their metric. A report of how many planted
+    errors the same ranges find is written next to them."""
+    out = new_run_dir(spark, "metric_anomalies")
+    points = materialize(_points(spark, base_dir).select(
+        "partition", "offset", "metric_name", "value", "ts"), f"{out}/points")
+    health.detection_report(points).write.json(f"{out}/report")
+    return health.anomalies(points).select(
+        "partition", "offset", "metric_name", F.col("value").alias("metric_value"), "ts")
+
+
+def machine_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of more than an hour in which a machine sent nothing."""
+    return health.machine_silences(_metric_log(spark, base_dir))
+
+
 def alarms_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = _rules(spark, base_dir)
     return al.alarms_threshold(_watched_points(spark, base_dir, rules), rules)
@@ -561,3 +579,17 @@ SELECT rule_id, CAST(ts AS DATE) AS day, COUNT(*) AS alarms, min(ts) AS first_ts
        max(metric_value) AS max_value
 FROM all_alarms GROUP BY 1, 2
 """
+
+MACHINE_SILENCES_SQL = f"""
+WITH {_POINTS}, signs AS (
+  SELECT ts, CASE WHEN cardinality(p.tags) = 0 AND obj IS NOT NULL
+                   AND regexp_full_match(p.metric_name, '(?s).+-[0-9]+')
+                  THEN regexp_extract(p.metric_name, '[0-9]+$') ELSE p.tags['machine_id'] END AS machine_id
+  FROM all_points p JOIN (SELECT "partition", "offset", obj FROM bodies) USING ("partition", "offset")
+), steps AS (
+  SELECT machine_id, ts AS silent_from, lead(ts) OVER (PARTITION BY machine_id ORDER BY ts) AS silent_to
+  FROM signs WHERE machine_id IS NOT NULL
+)
+SELECT * FROM steps
+WHERE COALESCE(silent_to, (SELECT max("timestamp") FROM metric_log)) - silent_from > INTERVAL 1 HOUR
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import tweets as ops
+from tessera.operators.influence import influence, retweet_links
 from tessera.operators.langid import identify_languages
 from tessera.operators.search import number_rows
 from tessera.session import new_run_dir
@@ -108,6 +109,12 @@ def top_retweeted_users(spark: SparkSession, base_dir: str, language: str = LANG
     return ops.top_retweeted_users(_tweets(spark, base_dir, fields), language, k)
 
 
+def retweet_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores every user by who retweets them, counting influential users for more."""
+    links = retweet_links(_tweets(spark, base_dir, ["user_id", "retweeted_user_id"]))
+    return influence(links, new_run_dir(spark, "retweet_influence"))
+
+
 def bigrams_all_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.bigrams_all_languages(_tweets(spark, base_dir, ["language", "text"]))
 

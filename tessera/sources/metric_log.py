@@ -18,14 +18,15 @@ BODY_SCHEMA = "value:string,tags:map<string,string>"
 POINT_COLUMNS = ["partition", "offset", "metric_name", "value", "ts", "tags", "valid"]
 
 
-def decode_metric_log(log: DataFrame) -> DataFrame:
+def decode_metric_log(log: DataFrame, *others: str) -> DataFrame:
     """One typed row per record, valid or not.
 
     ``value`` is the body's value when it is a finite JSON number or a string
     holding one; 'NaN', 'n/a', null, absent values and unreadable or null bodies
     give null. ``tags`` is the body's tags object, or an empty map. ``valid``
     tells whether the record carries a usable value. Raw ``key`` and ``body``
-    bytes are kept as ``raw_key`` and ``raw_value`` for quarantine.
+    bytes are kept as ``raw_key`` and ``raw_value`` for quarantine, as are the
+    columns named in ``others``.
     """
     records = log.select(
         "partition",
@@ -34,6 +35,7 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"),
         F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"),
+        *others,
     )
     parsed = with_json_object(records, F.col("raw_value").cast("string"), BODY_SCHEMA, "_b")
     return parsed.select(
@@ -45,9 +47,36 @@ def decode_metric_log(log: DataFrame) -> DataFrame:
         F.coalesce(F.col("_b.tags"), F.create_map().cast("map<string,string>")).alias("tags"),
         "raw_key",
         "raw_value",
+        *others,
     ).withColumn("valid", F.col("value").isNotNull())
 
 
+def retag_records(log: DataFrame) -> DataFrame:
+    """``log`` with machines named in tags instead of in metric names.
+
+    A record whose key is a name, a hyphen and digits, and whose body is a JSON
+    object without tags, gets the name alone as key and the digits as its
+    body's ``machine_id`` tag. ``retagged`` tells which records were changed; all
+    others, unreadable ones included, stay as they are.
+    """
+    key, body = F.col("key").cast("string"), F.col("value").cast("string")
+    suffix = r"^(?s)(.+)-([0-9]+)$"
+    parsed = with_json_object(log, body, "tags:map<string,string>", "_b")
+    bare = F.col("_b").isNotNull() & (F.coalesce(F.size("_b.tags"), F.lit(0)) <= 0)
+    tags = F.concat(F.lit('"tags": {"machine_id": "'), F.regexp_extract(key, suffix, 2), F.lit('"}}'))
+    # Empty or unusable tags are taken out first, with the other fields kept as they are.
+    fields = F.from_json(body, "map<string,variant>")
+    others = F.to_json(F.map_filter(fields, lambda name, _: name != "tags"))
+    source = F.when(F.array_contains(F.json_object_keys(body), "tags"), others).otherwise(body)
+    opened = F.regexp_replace(source, r"\s*\}\s*$", "")
+    joint = F.when(opened.rlike(r"^\s*\{$"), "").otherwise(", ")
+    changed = F.col("retagged")
+    return parsed.withColumn("retagged", F.coalesce(bare & key.rlike(suffix), F.lit(False))).select(
+        F.when(changed, F.regexp_extract(key, suffix, 1).cast("binary")).otherwise(F.col("key")).alias("key"),
+        F.when(changed, F.concat(opened, joint, tags).cast("binary")).otherwise(F.col("value")).alias("value"),
+        *[c for c in log.columns if c not in ("key", "value")], "retagged")
+
+
 def metric_points(log: DataFrame) -> DataFrame:
     """Valid points only: ``partition, offset, metric_name, value, ts, tags``."""
     return decode_metric_log(log).where("valid").select(
