@@ -70,27 +70,31 @@ def rule_requests_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_rule_changes(spark: SparkSession, requests: DataFrame, log: DataFrame,
-                       log_root: str, applied_root: str, rejected_root: str) -> DataFrame:
+                       log_root: str, rejected_root: str) -> DataFrame:
     """Validates ``requests`` against the rules live in ``log`` plus the
     records already appended under ``log_root``, appends one keyed record per
-    accepted request to ``log_root``, writes rejected requests to
-    ``rejected_root`` and records applied request ids under
-    ``applied_root``. A request id already recorded there is skipped, so a
-    rerun applies nothing twice. Returns the appended records."""
-    appended = spark.read.parquet(log_root) if path_exists(spark, log_root) else None
-    full_log = log if appended is None else log.unionByName(appended.select(*rl.LOG_COLUMNS))
+    accepted request to ``log_root`` and rejected requests to ``rejected_root``.
+
+    A record carries the id of its request, so both are written at once: however
+    a run was stopped, the next one sees which requests have their record and
+    applies none twice. Returns the records this run appended."""
+    full_log, done, told = log.select(*rl.LOG_COLUMNS), None, None
+    if path_exists(spark, log_root):
+        appended = spark.read.parquet(log_root)
+        full_log, done = full_log.unionByName(appended.select(*rl.LOG_COLUMNS)), appended.select("request_id")
+    if path_exists(spark, rejected_root):
+        told = spark.read.parquet(rejected_root).select("request_id")
     outcomes = rl.validate_requests(requests, rl.rules_current(full_log))
-    if path_exists(spark, applied_root):
-        done = spark.read.parquet(applied_root).select("request_id")
-        outcomes = outcomes.join(done, "request_id", "left_anti")
-    records = rl.change_records(outcomes.where("ok"), full_log)
-    staged = new_run_dir(spark, "rule_changes") + "/records"
-    write_table(records, staged)
-    written = spark.read.parquet(staged)
-    written.select(*rl.LOG_COLUMNS).write.mode("append").parquet(log_root)
-    written.select("request_id").write.mode("append").parquet(applied_root)
-    outcomes.where(~F.col("ok")).select("request_id", "method", "rule_id", "received_at", "body", "error") \
-        .write.mode("append").parquet(rejected_root)
+    for known in (done, told):
+        if known is not None:
+            outcomes = outcomes.join(known, "request_id", "left_anti")
+    rejected = outcomes.where(~F.col("ok")).select(
+        "request_id", "method", "rule_id", "received_at", "body", "error")
+    run = new_run_dir(spark, "rule_changes")
+    written = materialize(rl.change_records(outcomes.where("ok"), full_log), f"{run}/records")
+    rejected = materialize(rejected, f"{run}/rejected")
+    rejected.write.mode("append").parquet(rejected_root)
+    written.select(*rl.LOG_COLUMNS, "request_id").write.mode("append").parquet(log_root)
     return written.select(
         "request_id", "rule_id", "received_at", (F.col("method") == "DELETE").alias("deleted"),
         "metric_name", "threshold",
@@ -101,7 +105,7 @@ def rule_changes_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rule_changes_apply")
     return apply_rule_changes(
         spark, read_table(spark, base_dir, "rule_requests"), _rule_log(spark, base_dir),
-        f"{run}/rule_log_appended", f"{run}/applied_requests", f"{run}/rejected_requests",
+        f"{run}/rule_log_appended", f"{run}/rejected_requests",
     )
 
 

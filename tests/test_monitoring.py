@@ -186,18 +186,38 @@ def test_apply_rule_changes_is_idempotent(spark):
     log = rule_log(spark, [("live", rule("live"), 0, 0)])
     good = {"metric_name": "m", "threshold": 5, "discord_webhook_url": "u", "id": "ignored"}
     reqs = requests(spark, [("p1", "POST", None, good), ("d1", "DELETE", "live", None), ("bad", "POST", None, {})])
-    first = apply_rule_changes(spark, reqs, log, f"{run}/log", f"{run}/applied", f"{run}/rejected").collect()
+    first = apply_rule_changes(spark, reqs, log, f"{run}/log", f"{run}/rejected").collect()
     assert sorted((r.request_id, r.deleted) for r in first) == [("d1", True), ("p1", False)]
-    again = apply_rule_changes(spark, reqs, log, f"{run}/log", f"{run}/applied", f"{run}/rejected").collect()
+    again = apply_rule_changes(spark, reqs, log, f"{run}/log", f"{run}/rejected").collect()
     assert again == []
+    assert spark.read.parquet(f"{run}/rejected").count() == 1
     appended = spark.read.parquet(f"{run}/log").collect()
     assert len(appended) == 2
     created = [json.loads(r.value) for r in appended if r.value is not None][0]
     assert created["id"] == "p1" and created["metric_name"] == "m"
-    view = {r.rule_id for r in rl.rules_current(log.unionByName(spark.read.parquet(f"{run}/log"))).collect()}
+    view = {r.rule_id for r in rl.rules_current(
+        log.unionByName(spark.read.parquet(f"{run}/log").select(*log.columns))).collect()}
     assert view == {"p1"}
 
 
+def test_a_stopped_run_applies_no_request_twice(spark):
+    import tempfile
+
+    from tessera.plans.monitoring_jobs import apply_rule_changes
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = rule_log(spark, [("live", rule("live"), 0, 0)])
+    body = {"metric_name": "m", "threshold": 5, "discord_webhook_url": "u"}
+    reqs = [(f"p{i}", "POST", None, body) for i in range(5)]
+    # A run that was stopped after some of its records were appended.
+    apply_rule_changes(spark, requests(spark, reqs[:2]), log, f"{run}/log", f"{run}/rejected").collect()
+    rest = apply_rule_changes(spark, requests(spark, reqs), log, f"{run}/log", f"{run}/rejected").collect()
+    assert sorted(r.request_id for r in rest) == ["p2", "p3", "p4"]
+    stored = spark.read.parquet(f"{run}/log").collect()
+    assert sorted(r.request_id for r in stored) == [f"p{i}" for i in range(5)]
+    assert len({(r.partition, r.offset) for r in stored}) == 5
+
+
 def test_payload_rendering(spark):
     pts = [("temp", {"value": 527.28}, 0, 0, 0), ("temp", {"value": 600}, 0, 1, 1)]
     points = metric_points(metric_log(spark, pts))
