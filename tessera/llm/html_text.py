@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import textwrap
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,20 +16,22 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_MAY_HIDE = re.compile("hidden|none", re.I)
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+_MATTERS = re.compile("hidden|none|visib|span|start", re.I)
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title".split())
 _UNSEEN = set("head script style template title noscript datalist object iframe audio video "
-              "canvas svg select".split())
+              "canvas".split())
 _IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template "
                "title".split())
 _APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 _BLOCK = _APART | set("address article aside body center dd details dialog div dt fieldset "
                       "figcaption footer form header hr html legend li main menu nav section "
-                      "summary tr td th caption tbody thead tfoot".split())
+                      "summary tr td th caption tbody thead tfoot select option optgroup".split())
 _TABLE_PARTS = set("table thead tbody tfoot tr".split())
 # An opening tag ends these open elements, up to the nearest of the second set.
 _CLOSES = {
@@ -40,19 +43,23 @@ _CLOSES = {
 }
 _CLOSES["thead"] = _CLOSES["tfoot"] = _CLOSES["tbody"]
 _WIDEST_CELL = 60  # wider cells go on in further lines, at white space
+_MOST_SPANNED = 50  # columns or rows that a cell may reach over
 _LONGEST_WORD = 200  # words up to this length stay whole and widen their column
 
 
-def _hides(attributes: str) -> bool:
-    """Whether a tag has the attribute ``hidden`` or a style that hides it."""
-    if not _MAY_HIDE.search(attributes):
-        return False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and _HIDING_STYLE.search(
-                html.unescape("".join(values))):
-            return True
-    return False
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a tag, by name; none if no name here matters to the layout."""
+    if not _MATTERS.search(text):
+        return {}
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _number(text: str | None, default: int) -> int:
+    found = _NUMBER.match(text or "")
+    return int(found[1]) if found else default
 
 
 class _Flow:
@@ -86,12 +93,15 @@ class _Flow:
 
 
 class _Element:
-    __slots__ = ("tag", "flow", "unseen", "as_is", "rows", "count")
+    __slots__ = ("tag", "flow", "unseen", "as_is", "hidden", "span", "rows", "count")
 
-    def __init__(self, tag: str, flow: _Flow, unseen: bool, as_is: bool = False):
+    def __init__(self, tag: str, flow: _Flow, unseen: bool, as_is: bool = False,
+                 hidden: bool = False, span: tuple[int, int] = (1, 1)):
         self.tag, self.flow, self.unseen = tag, flow, unseen
-        self.as_is = as_is               # in preformatted text
-        self.rows: list[list[str]] = []  # of a table
+        self.as_is = as_is    # in preformatted text
+        self.hidden = hidden  # keeps its place, but shows no text of its own
+        self.span = span      # columns and rows of a cell
+        self.rows: list[list[tuple[str, int, int]]] = []  # of a table
         self.count = 0                   # of a list's items
 
 
@@ -108,6 +118,29 @@ def _cell_lines(cell: str, last: bool) -> list[str]:
     return lines or [""]
 
 
+def _grid(rows: list[list[tuple[str, int, int]]]) -> list[list[str]]:
+    """Cells in their columns: empty ones stand where another reaches over."""
+    below: dict[int, int] = {}  # how many more rows a cell from above takes of a column
+    out = []
+    for row in rows:
+        line: list[str] = []
+
+        def skip() -> None:
+            while below.get(len(line), 0):
+                below[len(line)] -= 1
+                line.append("")
+
+        for text, columns, deep in row:
+            skip()
+            for i in range(columns):
+                if deep > 1:
+                    below[len(line)] = deep - 1
+                line.append("" if i else text)
+        skip()
+        out.append(line)
+    return out
+
+
 def _table(rows: list[list[str]]) -> str:
     """Rows of cells, with each column's cells beginning below each other."""
     cells = [[_cell_lines(cell, i == len(row) - 1) for i, cell in enumerate(row)] for row in rows]
@@ -130,6 +163,7 @@ class _Page:
 
     def __init__(self):
         self.open = [_Element("", _Flow(), False)]
+        self.counts: Counter[str] = Counter()  # open elements by tag
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in _IN_HEAD:
@@ -137,7 +171,7 @@ class _Page:
         ends, scope = _CLOSES.get(tag, ((), ()))
         if tag in _BLOCK and self.open[-1].tag == "p":
             self.close_last()
-        if ends:
+        if any(self.counts[tag] for tag in ends):
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i].tag in scope:
                     break
@@ -152,19 +186,31 @@ class _Page:
         if tag == "br":
             parent.flow.breaks = min(parent.flow.breaks + 1, 2)
             return
-        unseen = parent.unseen or tag in _UNSEEN or _hides(attributes)
+        told = _attributes(attributes)
+        style = told.get("style", "")
+        unseen = (parent.unseen or tag in _UNSEEN or "hidden" in told
+                  or bool(_NOT_SHOWN.search(style)))
+        visibility = _VISIBILITY.search(style)
+        hidden = visibility[1].lower() != "visible" if visibility else parent.hidden
         if tag in _BLOCK:
             parent.flow.end_line(2 if tag in _APART and not self.inside_list() else 1)
         if tag in _VOID:
             return
         own = tag in ("li", "td", "th", "table", "caption")
         self.open.append(_Element(tag, _Flow() if own or unseen else parent.flow, unseen,
-                                  parent.as_is or tag == "pre"))
+                                  parent.as_is or tag == "pre", hidden,
+                                  (min(max(_number(told.get("colspan"), 1), 1), _MOST_SPANNED),
+                                   min(max(_number(told.get("rowspan"), 1), 1), _MOST_SPANNED))))
+        self.counts[tag] += 1
+        if tag == "ol":
+            self.open[-1].count = _number(told.get("start"), 1) - 1
 
     def inside_list(self) -> bool:
         return any(e.tag == "li" for e in self.open[-3:])
 
     def end(self, tag: str) -> None:
+        if not self.counts[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 self.close_to(i)
@@ -179,6 +225,7 @@ class _Page:
 
     def close_last(self) -> None:
         element = self.open.pop()
+        self.counts[element.tag] -= 1
         parent, tag = self.open[-1], element.tag
         if element.unseen:
             return
@@ -195,7 +242,7 @@ class _Page:
                 if not table.rows or self.open[-1].tag != "tr" and not table.count:
                     table.rows.append([])
                 table.count = 1
-                table.rows[-1].append(element.flow.text())
+                table.rows[-1].append((element.flow.text(), *element.span))
         elif tag == "tr":
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
             if table is not None:
@@ -204,7 +251,7 @@ class _Page:
             parent.flow.add(element.flow.text(), True)
         elif tag == "table":
             # text that stands in a table outside its cells comes before it
-            for text in (element.flow.text(), _table([row for row in element.rows if row])):
+            for text in (element.flow.text(), _table(_grid([row for row in element.rows if row]))):
                 if text:
                     parent.flow.add(text, True)
                     parent.flow.end_line()
@@ -215,7 +262,7 @@ class _Page:
         if self.open[-1].tag == "head" and not _SPACE.fullmatch(content):
             self.close_last()
         top = self.open[-1]
-        if top.unseen:
+        if top.unseen or top.hidden:
             return
         if "&" in content:
             content = html.unescape(content)
@@ -235,7 +282,8 @@ def visible_text(page: str | None) -> str:
     head and hidden elements are left out. Null and empty pages have no text.
     """
     source, built, at = page or "", _Page(), 0
-    while found := _TOKEN.match(source, at):
+    last = source.rfind(">")  # what follows holds no whole tag
+    while at <= last and (found := _TOKEN.match(source, at)):
         at = found.end()
         slash, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
         if tag is None:
@@ -254,6 +302,9 @@ def visible_text(page: str | None) -> str:
             stop = end.start() if end else len(source)
             built.text(source[at:stop])
             at = stop
+    rest = source[at:].partition("<!--")[0]
+    if rest:
+        built.text(rest)
     built.close_to(1)
     return built.open[0].flow.text()
 

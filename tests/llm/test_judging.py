@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -181,6 +182,12 @@ PAGES = {
     f"<table><tr><td>{'word ' * 14}<td>x<tr><td>a<td>y</table>":
         "word " * 11 + "word  x\nword word\n" + "a".ljust(59) + "  y",
     "a < b <p": "a < b <p",
+    "a <b>b</b> c <!-- no end": "a b c",
+    "<svg><title>t</title><text>drawn</text></svg><select><option>a<option>b</select>": "drawn\na\nb",
+    "<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b></div>": "yes",
+    "<ol start=5><li>five<li>six</ol>": "5. five\n6. six",
+    "<table><tr><td colspan=2>wide<td>c<tr><td rowspan=2>tall<td>b<td>c<tr><td>d<td>e</table>":
+        "wide     c\ntall  b  c\n      d  e",
 }
 
 
@@ -191,3 +198,10 @@ def test_visible_text(spark):
     rows = spark.createDataFrame([(page,) for page in odd], "html string").coalesce(1)
     found = [row[0] for row in rows.select(html_text("html")).collect()]
     assert found[:4] == ["", "", "deep", ""] and len(found[5]) == 99_999
+
+
+@pytest.mark.parametrize("part", ["</i>", "x <b ", "<div><li>", "<p>x", "<b '"])
+def test_odd_pages_take_time_in_proportion(part):
+    begin = time.process_time()
+    visible_text(part * 20_000)
+    assert time.process_time() - begin < 3
