@@ -1,16 +1,15 @@
 """Threshold alarms: metric points matched against rules.
 
 Rules are a small dimension (one row per live rule), so matching is a
-broadcast hash join on the metric name followed by the rule's predicates; the
-metric points are never shuffled for it, and a hot metric costs no more than
-a cold one.
-
-Rule modes that depend on order (crossing, cooldown) or on neighbours (window
-average) evaluate each rule's points in ``(ts, partition, offset)`` order.
-To keep one busy rule from landing in a single task, crossing and window
-averages are computed per (rule, time bucket): buckets hand their boundary
-state to the next through a small per-bucket table, and window buckets carry
-copies of the points the previous window still needs. Cooldown is a greedy
+broadcast hash join on the metric name, and one tag where a rule has tags,
+followed by the rule's predicates; the metric points are never shuffled for it.
+
+Rule modes that depend on order (crossing) or on neighbours (window average)
+need sorted points. Many rules look at the same points with other thresholds,
+so points are shuffled once per series (metric, tags and window length), never
+once per rule: what a threshold needs to know of earlier points is worked out
+without it, and rules are joined last. Series are cut into time buckets, so a busy
+metric does not land in a single task. Cooldown is a greedy
 chain; it is cut into independent runs at every gap of at least the cooldown,
 short runs stream through one sorted pass, and long runs are evaluated by
 pointer doubling (:mod:`tessera.operators.cooldown`).
@@ -21,6 +20,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,12 +57,22 @@ def passes(value: Column, threshold: Column, operator: Column) -> Column:
 
 def match_rules(points: DataFrame, rules: DataFrame, use_tags: bool = True) -> DataFrame:
     """Every (point, rule) pair with equal metric name (and, with
-    ``use_tags``, the rule's tags contained in the point's)."""
+    ``use_tags``, the rule's tags contained in the point's).
+
+    A rule with tags is looked up by one of them, so a point meets only the
+    rules that share a tag with it, not all rules of its metric."""
     r = rules.withColumnRenamed("tags", "rule_tags")
-    joined = points.join(broadcast_if_small(r), "metric_name")
-    if use_tags:
-        joined = joined.where(tags_contained(F.col("rule_tags"), F.col("tags")))
-    return joined
+    if not use_tags:
+        return points.join(broadcast_if_small(r), "metric_name")
+
+    def text(tag: Column) -> Column:
+        return F.concat_ws("=", tag["key"], tag["value"])
+
+    no_tag = F.lit("")
+    r = r.withColumn("_tag", F.coalesce(F.get(F.transform(F.map_entries("rule_tags"), text), F.lit(0)), no_tag))
+    own = F.array_distinct(F.concat(F.array(no_tag), F.transform(F.map_entries("tags"), text)))
+    joined = points.withColumn("_tag", F.explode(own)).join(broadcast_if_small(r), ["metric_name", "_tag"])
+    return joined.where(tags_contained(F.col("rule_tags"), F.col("tags"))).drop("_tag")
 
 
 def _alarm_rows(df: DataFrame, value_col: str = "value", extra: list[str] | None = None) -> DataFrame:
@@ -116,90 +126,118 @@ def window_durations(rules: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
-def evaluate_rules(matched: DataFrame, durations: list[int], window: bool = False,
-                   crossing: bool = False, cooldown: bool = False) -> DataFrame:
-    """Alarms of matched (point, rule) rows under the chosen rule modes.
-
-    One pipeline, no branches, so the points are decoded and matched once:
-
-    1. Rows are spread over per-rule time buckets at least four windows (and
-       one hour) wide. With ``window``, rows of window-average rules that the
-       next bucket's windows still cover are copied into it as context, and
-       the tested value is the mean over ``(ts - d, ts]`` (a range frame per
-       distinct ``d``, since frame bounds are literals); otherwise it is the
-       point value.
-    2. With ``crossing``, crossing rules count a breach only when the
-       previous kept row of the rule (values equal to the threshold skipped)
-       was not in breach. The previous row comes from a frame inside the
-       bucket, or, for a bucket's first row, from a table with one row per
-       (rule, bucket).
-    3. With ``cooldown``, candidate alarms go through :func:`apply_cooldown`;
-       rules without a cooldown pass unchanged.
-    """
-    is_window = (F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull()
-    if not window:
-        is_window = F.lit(False)
-    d_us = F.coalesce(F.col("window_duration_seconds"), F.lit(0)) * F.lit(MICROS)
-    width_us = F.greatest(F.when(is_window, d_us * 4).otherwise(F.lit(0)), F.lit(BUCKET_SECONDS * MICROS))
-    us = F.unix_micros("ts")
-    home = F.floor(us / width_us)
-    needs_copy = is_window & (us > (home + 1) * width_us - d_us)
-    rows = (
-        matched.withColumn("_win", is_window)
-        .withColumn("_us", us)
-        .withColumn("_home", home)
-        .withColumn("_b", F.explode(F.when(needs_copy, F.array(home, home + 1)).otherwise(F.array(home))))
-    )
-    tested = F.col("value")
-    if window and durations:
-        frame = Window.partitionBy("rule_id", "_b").orderBy("_us")
-        means = None
-        for dur in durations:
-            f = frame.rangeBetween(-(dur * MICROS - 1), 0)
-            m = F.sum("value").over(f) / F.count("value").over(f)
-            cond = F.col("_win") & (F.col("window_duration_seconds") == dur)
-            means = F.when(cond, m) if means is None else means.when(cond, m)
-        tested = means.otherwise(F.col("value"))
-    rows = rows.withColumn("tested", tested).where(F.col("_b") == F.col("_home"))
-    breach = passes(F.col("tested"), F.col("threshold"), F.col("operator"))
-    counted = breach
-    if crossing:
-        keyed = F.when(F.col("crossing") & (F.col("tested") != F.col("threshold")), breach)
-        rows = rows.withColumn("_flag", keyed)
-        before = Window.partitionBy("rule_id", "_b").orderBy("_us", "partition", "offset").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        rows = rows.withColumn("_prev_in", F.last("_flag", ignorenulls=True).over(before))
-        last = rows.groupBy("rule_id", "_b").agg(
-            F.max_by("_flag", F.when(F.col("_flag").isNotNull(), F.struct("_us", "partition", "offset"))).alias("_last")
-        )
-        last = last.withColumn(
-            "_prev_b",
-            F.last("_last", ignorenulls=True).over(
-                Window.partitionBy("rule_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        rows = rows.join(last.select("rule_id", "_b", "_prev_b"), ["rule_id", "_b"])
-        entered = F.col("_flag") & ~F.coalesce(F.col("_prev_in"), F.col("_prev_b"), F.lit(False))
-        counted = F.when(F.col("crossing"), F.coalesce(entered, F.lit(False))).otherwise(breach)
-    candidates = _alarm_rows(rows.where(counted), "tested", extra=["cooldown_seconds"])
-    if cooldown:
-        return apply_cooldown(candidates)
-    return candidates.select(*ALARM_COLUMNS)
+def with_series(rules: DataFrame, window: bool = True) -> DataFrame:
+    """``rules`` with the series that each one tests: ``_d``, the length in
+    microseconds of its trailing window (0: it tests the points themselves),
+    and ``_series``, which rules with equal metric, tags and ``_d`` share."""
+    is_window = F.lit(window) & (F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull()
+    d = F.when(is_window, F.col("window_duration_seconds") * F.lit(MICROS)).otherwise(F.lit(0).cast("long"))
+    return rules.withColumn("_d", d).withColumn(
+        "_series", F.xxhash64("metric_name", F.array_sort(F.map_entries("tags")), "_d"))
+
+
+def series_points(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """The points of every series of ``rules`` (see :func:`with_series`), once
+    per series however many rules test it."""
+    series = rules.select("_series", "_d", "metric_name", "tags").dropDuplicates(["_series"])
+    return match_rules(points, series).select(
+        "_series", "_d", F.unix_micros("ts").alias("_us"), "partition", "offset", "value")
+
+
+def _range_sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sums of ``values[first:last]``, put together from blocks of 1, 2, 4,
+    ... values: nothing is subtracted, so no digits are lost."""
+    block = values.astype(np.longdouble)
+    total, at, size, step = np.zeros(len(first), np.longdouble), first.copy(), last - first, 1
+    while step <= size.max(initial=0):
+        taken = (size & step) > 0
+        total[taken] += block[at[taken]]
+        at[taken] += step
+        block = block[:-step] + block[step:]
+        step *= 2
+    return total.astype(np.float64)
+
+
+def _means(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Trailing means of one series in one time bucket; rows that are not the
+    bucket's own only fill the windows."""
+    pdf = pdf.sort_values("_us")
+    us = pdf["_us"].to_numpy()
+    first = np.searchsorted(us, us - pdf["_d"].to_numpy(), side="right")
+    last = np.searchsorted(us, us, side="right")
+    pdf["tested"] = _range_sums(pdf["value"].to_numpy(), first, last) / (last - first)
+    return pdf.loc[pdf["_own"], ["_series", "_us", "partition", "offset", "tested"]]
+
+
+def trailing_means(rows: DataFrame) -> DataFrame:
+    """``tested``: at each point of a series, the mean over ``(ts - d, ts]``.
+
+    A series is cut into time buckets of at least four windows and one hour;
+    points that the next bucket's windows still cover are copied into it."""
+    width = F.greatest(F.col("_d") * 4, F.lit(BUCKET_SECONDS * MICROS))
+    home = F.floor(F.col("_us") / width)
+    needs_copy = F.col("_us") > (home + 1) * width - F.col("_d")
+    spread = rows.withColumn("_home", home).withColumn(
+        "_b", F.explode(F.when(needs_copy, F.array(home, home + 1)).otherwise(F.array(home))))
+    return spread.select("_series", "_b", "_d", "_us", "partition", "offset", "value",
+                         (F.col("_b") == F.col("_home")).alias("_own")).groupBy("_series", "_b").applyInPandas(
+        _means, "_series long, _us long, partition int, offset long, tested double")
+
+
+def with_previous(rows: DataFrame) -> DataFrame:
+    """Adds what any threshold needs to tell an entry into breach: ``_before``,
+    the series' previous tested value, and ``_earlier``, the last one before it
+    that differs from it. Where the previous value equals a threshold and is
+    skipped, so are its equals, and ``_earlier`` is the one that counts.
+
+    Both are found inside (series, time bucket); a bucket's first rows take
+    them from a table with one row per bucket."""
+    order = ["_us", "partition", "offset"]
+    inside = Window.partitionBy("_series", "_b").orderBy(*order)
+    rows = rows.withColumn("_b", F.floor(F.col("_us") / F.lit(BUCKET_SECONDS * MICROS)))
+    rows = rows.withColumn("_lag", F.lag("tested").over(inside)).withColumn(
+        "_left", F.when(F.col("_lag") != F.col("tested"), F.col("_lag")))
+    at = F.struct(*order)
+    buckets = rows.groupBy("_series", "_b").agg(
+        F.min_by("tested", at).alias("_first"), F.max_by("tested", at).alias("_last"),
+        F.max_by("_left", F.when(F.col("_left").isNotNull(), at)).alias("_last_left"))
+    earlier = Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_in", F.last("_last").over(earlier)).withColumn(
+        "_in_left", F.when(F.col("_in") != F.col("_first"), F.col("_in")))
+    buckets = buckets.withColumn("_carried", F.last(
+        F.coalesce("_last_left", "_in_left"), ignorenulls=True).over(earlier))
+    rows = rows.withColumn("_left", F.last("_left", ignorenulls=True).over(
+        inside.rowsBetween(Window.unboundedPreceding, -1)))
+    return rows.join(buckets.select("_series", "_b", "_in", "_in_left", "_carried"), ["_series", "_b"]).select(
+        "_series", *order, "tested", F.coalesce("_lag", "_in").alias("_before"),
+        F.when(F.col("_lag").isNull(), F.col("_carried")).otherwise(
+            F.coalesce("_left", "_in_left", "_carried")).alias("_earlier"))
+
+
+def series_alarms(rows: DataFrame, rules: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Alarms of ``rules`` on the tested values of their series. Rules are
+    joined last, so only alarms, not all points of every rule, are kept."""
+    chosen = rules.select("_series", "rule_id", "metric_name", "threshold", "operator", "crossing", *(extra or []))
+    joined = rows.join(broadcast_if_small(chosen), "_series")
+    threshold, operator = F.col("threshold"), F.col("operator")
+    counted = passes(F.col("tested"), threshold, operator)
+    if "_before" in rows.columns:
+        kept = F.when(F.col("_before") != threshold, F.col("_before")).otherwise(F.col("_earlier"))
+        counted &= ~F.col("crossing") | ~F.coalesce(passes(kept, threshold, operator), F.lit(False))
+    return _alarm_rows(joined.where(counted).withColumn("ts", F.timestamp_micros("_us")), "tested", extra)
 
 
 def alarms_crossing(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of crossing rules: only entries into breach."""
-    m = match_rules(points, rules.where(F.col("crossing")), use_tags=True)
-    return evaluate_rules(m, [], crossing=True)
+    chosen = with_series(rules.where(F.col("crossing")), window=False)
+    return series_alarms(with_previous(series_points(points, chosen).withColumnRenamed("value", "tested")), chosen)
 
 
 def alarms_window_average(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of window-average rules: the trailing mean over the rule's
     window passes the threshold; ``metric_value`` is the mean."""
-    wa = rules.where((F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull())
-    m = match_rules(points, wa, use_tags=True)
-    return evaluate_rules(m, window_durations(rules), window=True)
+    chosen = with_series(rules).where(F.col("_d") > 0)
+    return series_alarms(trailing_means(series_points(points, chosen)), chosen)
 
 
 def _cooldown_pass(batches):
@@ -305,7 +343,8 @@ def alarms_cooldown(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of rules with a cooldown: breaches alarm only when the cooldown
     has passed since the rule's last alarm."""
     m = match_rules(points, rules.where(F.col("cooldown_seconds") > 0), use_tags=True)
-    return evaluate_rules(m, [], cooldown=True)
+    breaches = m.where(passes(F.col("value"), F.col("threshold"), F.col("operator")))
+    return apply_cooldown(_alarm_rows(breaches, extra=["cooldown_seconds"]))
 
 
 def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
@@ -313,9 +352,23 @@ def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
     strict comparison by operator, crossing entries only when asked, then
     cooldown when set. ``metric_value`` is the tested value."""
     is_window = F.col("type") == "window_average"
-    usable = rules.where(~(is_window & F.col("window_duration_seconds").isNull()))
-    m = match_rules(points, usable, use_tags=True)
-    return evaluate_rules(m, window_durations(usable), window=True, crossing=True, cooldown=True)
+    usable = with_series(rules.where(~(is_window & F.col("window_duration_seconds").isNull())))
+    stored = materialize(points, new_run_dir(points.sparkSession, "alarm_points"))
+
+    def counted(chosen: DataFrame) -> DataFrame:
+        extra = ["cooldown_seconds"]
+        plain = match_rules(stored, chosen.where((F.col("_d") == 0) & ~F.col("crossing"))).where(
+            passes(F.col("value"), F.col("threshold"), F.col("operator")))
+        ordered = chosen.where((F.col("_d") > 0) | F.col("crossing"))
+        values = series_points(stored, ordered.where(F.col("_d") == 0)).select(
+            "_series", "_us", "partition", "offset", F.col("value").alias("tested"))
+        means = trailing_means(series_points(stored, ordered.where(F.col("_d") > 0)))
+        return _alarm_rows(plain, extra=extra).unionByName(
+            series_alarms(with_previous(values.unionByName(means)), ordered, extra))
+
+    waits = F.col("cooldown_seconds") > 0
+    return counted(usable.where(~waits)).select(*ALARM_COLUMNS).unionByName(
+        apply_cooldown(counted(usable.where(waits))))
 
 
 def alarms_fixed_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
@@ -323,19 +376,16 @@ def alarms_fixed_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
     window-average rule whose mean passes the rule's comparison:
     ``rule_id, window_start, window_end, points, mean, threshold``. The window
     of a point is arithmetic on its time, so any number of window lengths is
-    one grouped aggregate."""
-    wa = rules.where((F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull())
-    m = match_rules(points, wa, use_tags=True)
-    width = F.col("window_duration_seconds") * F.lit(MICROS)
-    us = F.unix_micros("ts")
-    start = us - F.pmod(us, width)
-    grouped = m.groupBy(
-        "rule_id", "threshold", "operator", F.timestamp_micros(start).alias("window_start"),
-        F.timestamp_micros(start + width).alias("window_end"),
-    ).agg(F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"))
-    return grouped.where(passes(F.col("mean"), F.col("threshold"), F.col("operator"))).select(
-        "rule_id", "window_start", "window_end", "points", "mean", "threshold"
-    )
+    one grouped aggregate, shared by the rules that test the same series."""
+    chosen = with_series(rules).where(F.col("_d") > 0)
+    start = F.col("_us") - F.pmod("_us", "_d")
+    grouped = series_points(points, chosen).groupBy("_series", start.alias("_start")).agg(
+        F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"))
+    joined = grouped.join(broadcast_if_small(
+        chosen.select("_series", "_d", "rule_id", "threshold", "operator")), "_series")
+    return joined.where(passes(F.col("mean"), F.col("threshold"), F.col("operator"))).select(
+        "rule_id", F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.col("_d")).alias("window_end"), "points", "mean", "threshold")
 
 
 def alarm_payloads(alarms: DataFrame) -> DataFrame:

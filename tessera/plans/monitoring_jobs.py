@@ -44,6 +44,11 @@ def _rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.rules_current(_rule_log(spark, base_dir))
 
 
+def _stored_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live rules, written once for jobs that look at them several times."""
+    return materialize(_rules(spark, base_dir), new_run_dir(spark, "live_rules"))
+
+
 def rules_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rules(spark, base_dir)
 
@@ -183,12 +188,12 @@ def alarms_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarms_crossing(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = _rules(spark, base_dir)
+    rules = _stored_rules(spark, base_dir)
     return al.alarms_crossing(_watched_points(spark, base_dir, rules), rules)
 
 
 def alarms_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = _rules(spark, base_dir)
+    rules = _stored_rules(spark, base_dir)
     return al.alarms_window_average(_watched_points(spark, base_dir, rules), rules)
 
 
@@ -198,7 +203,7 @@ def alarms_cooldown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alarms_all_modes(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = _rules(spark, base_dir)
+    rules = _stored_rules(spark, base_dir)
     return al.alarms_all_modes(_watched_points(spark, base_dir, rules), rules)
 
 

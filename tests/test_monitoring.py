@@ -1,6 +1,7 @@
 """Rules, metric decoding and alarms on small hand-made logs."""
 
 import json
+import random
 
 import pytest
 
@@ -348,3 +349,41 @@ def test_long_runs_by_pointer_doubling_equal_sequential(spark, long_run):
                 expected.append((r[0], r[1], r[2]))
                 last = us
     assert sorted((r[0], r[1], r[2]) for r in sequential) == sorted(expected)
+
+
+def crowd(spark, **options):
+    """Points of five hours with ties and gaps, and forty rules on the same metric."""
+    rng = random.Random(5)
+    seconds = sorted(rng.sample(range(5 * 3600), 300))
+    values = [rng.choice([498, 499, 500, 500, 501, 502]) for _ in seconds]
+    points = metric_points(metric_log(spark, [
+        ("temp", {"value": v}, 0, i, s) for i, (s, v) in enumerate(zip(seconds, values))]))
+    rules = rules_of(spark, *[rule(f"r{i}", threshold=498 + i % 5, operator="<>"[i % 2], **options) for i in range(40)])
+    return seconds, values, points, rules
+
+
+def test_crossing_sorts_points_once_for_all_rules(spark):
+    seconds, values, points, rules = crowd(spark, crossing=True)
+    want = []
+    for i in range(40):
+        before = False
+        for offset, v in enumerate(values):
+            if v != 498 + i % 5:
+                breach = v > 498 + i % 5 if i % 2 else v < 498 + i % 5
+                want += [(f"r{i}", offset)] * (breach and not before)
+                before = breach
+    assert sorted((r.rule_id, r.offset) for r in al.alarms_crossing(points, rules).collect()) == sorted(want)
+    assert al.series_points(points, al.with_series(rules, window=False)).count() == len(values)
+
+
+def test_window_averages_are_worked_out_once_for_all_rules(spark):
+    seconds, values, points, rules = crowd(spark, type="window_average", window_duration_seconds=600)
+    want = []
+    for offset, now in enumerate(seconds):
+        window = [v for s, v in zip(seconds, values) if now - 600 < s <= now]
+        mean = sum(window) / len(window)
+        want += [(f"r{i}", offset, mean) for i in range(40)
+                 if (mean > 498 + i % 5 if i % 2 else mean < 498 + i % 5)]
+    got = al.alarms_window_average(points, rules).collect()
+    assert sorted((r.rule_id, r.offset, r.metric_value) for r in got) == sorted(want)
+    assert al.series_points(points, al.with_series(rules)).count() == len(values)
