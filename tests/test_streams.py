@@ -183,3 +183,15 @@ def test_batch_store_writes_each_batch_once(spark, run_dir):
     assert store.write(spark.createDataFrame([("b", 2)], "k string, n bigint"), 1)
     assert sorted((r.k, r.n, r.batch_id) for r in store.read().collect()) == [("a", 1, 0), ("b", 2, 1)]
     assert [(r.k, r.n) for r in store.read_last().collect()] == [("b", 2)]
+
+
+def test_cooldown_stream_buffers_breaches_only(spark, run_dir):
+    from tests.monitoring_data import metric_log, rule, rule_log
+
+    log = metric_log(spark, [("temp", {"value": v}, 0, i, i) for i, v in enumerate([510, 400, 400, 520, 400])])
+    rules = rl.rules_current(rule_log(spark, [("r", rule("r", cooldown_seconds=60), 0, -10)]))
+    log.write.parquet(f"{run_dir}/src")
+    alarm_streams.start_rule_state_stream(spark, f"{run_dir}/src", rules, "cooldown", f"{run_dir}/alarms", f"{run_dir}/cp")
+    state = spark.read.format("statestore").load(f"{run_dir}/cp").select("value.groupState.pend_off").collect()
+    assert [sorted(r.pend_off) for r in state] == [[0, 3]]
+    assert [r.offset for r in alarm_streams.drain(spark, f"{run_dir}/cp", "cooldown").collect()] == [0]
