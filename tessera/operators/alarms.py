@@ -39,6 +39,8 @@ ALARM_COLUMNS = ["rule_id", "partition", "offset", "metric_name", "metric_value"
 MICROS = 1_000_000
 # Width of the time buckets that split one rule's history across tasks.
 BUCKET_SECONDS = 3600
+# The same for trailing means, where each bucket is one call of a Python function.
+MEANS_SECONDS = 3600
 
 
 def tags_contained(rule_tags: Column, point_tags: Column) -> Column:
@@ -127,21 +129,32 @@ def window_durations(rules: DataFrame) -> list[int]:
 
 
 def with_series(rules: DataFrame, window: bool = True) -> DataFrame:
-    """``rules`` with the series that each one tests: ``_d``, the length in
-    microseconds of its trailing window (0: it tests the points themselves),
-    and ``_series``, which rules with equal metric, tags and ``_d`` share."""
+    """``rules`` with the values that each one tests: ``_source``, shared by rules
+    with equal metric and tags, which look at the same points; ``_d``, the length
+    in microseconds of the rule's trailing window (0: it tests the points
+    themselves); and ``_series``, shared by rules with equal ``_source`` and ``_d``."""
     is_window = F.lit(window) & (F.col("type") == "window_average") & F.col("window_duration_seconds").isNotNull()
     d = F.when(is_window, F.col("window_duration_seconds") * F.lit(MICROS)).otherwise(F.lit(0).cast("long"))
     return rules.withColumn("_d", d).withColumn(
-        "_series", F.xxhash64("metric_name", F.array_sort(F.map_entries("tags")), "_d"))
+        "_source", F.xxhash64("metric_name", F.array_sort(F.map_entries("tags")))).withColumn(
+        "_series", F.xxhash64("_source", "_d"))
 
 
 def series_points(points: DataFrame, rules: DataFrame) -> DataFrame:
-    """The points of every series of ``rules`` (see :func:`with_series`), once
-    per series however many rules test it."""
-    series = rules.select("_series", "_d", "metric_name", "tags").dropDuplicates(["_series"])
-    return match_rules(points, series).select(
-        "_series", "_d", F.unix_micros("ts").alias("_us"), "partition", "offset", "value")
+    """The points of every source of ``rules`` (see :func:`with_series`), once per
+    source however many rules and window lengths look at it; ``_lengths`` lists these."""
+    sources = rules.groupBy("_source").agg(
+        F.first("metric_name").alias("metric_name"), F.first("tags").alias("tags"),
+        F.array_sort(F.collect_set("_d")).alias("_lengths"))
+    return match_rules(points, sources).select(
+        "_source", "_lengths", F.unix_micros("ts").alias("_us"), "partition", "offset", "value")
+
+
+def series_values(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """The tested values of the series whose rules test the points themselves."""
+    return series_points(points, rules).select(
+        F.xxhash64("_source", F.lit(0).cast("long")).alias("_series"),
+        "_us", "partition", "offset", F.col("value").alias("tested"))
 
 
 def _range_sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -158,30 +171,46 @@ def _range_sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return total.astype(np.float64)
 
 
+def means_of_lengths(us: np.ndarray, values: np.ndarray, lengths, own: np.ndarray) -> dict[str, np.ndarray]:
+    """``_d, _at, tested``: for each window length, the trailing mean at each
+    position of ``own``. ``us`` must be in ascending order."""
+    last, means = np.searchsorted(us, us[own], side="right"), []
+    for d in lengths:
+        first = np.searchsorted(us, us[own] - d, side="right")
+        means.append(_range_sums(values, first, last) / (last - first))
+    return {"_d": np.repeat(np.asarray(lengths, np.int64), len(own)), "_at": np.tile(own, len(lengths)),
+            "tested": np.concatenate(means)}
+
+
 def _means(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Trailing means of one series in one time bucket; rows that are not the
+    """Trailing means of one source in one time bucket; rows that are not the
     bucket's own only fill the windows."""
-    pdf = pdf.sort_values("_us")
-    us = pdf["_us"].to_numpy()
-    first = np.searchsorted(us, us - pdf["_d"].to_numpy(), side="right")
-    last = np.searchsorted(us, us, side="right")
-    pdf["tested"] = _range_sums(pdf["value"].to_numpy(), first, last) / (last - first)
-    return pdf.loc[pdf["_own"], ["_series", "_us", "partition", "offset", "tested"]]
+    order = np.argsort(pdf["_us"].to_numpy(), kind="stable")
+    means = means_of_lengths(pdf["_us"].to_numpy()[order], pdf["value"].to_numpy()[order], pdf["_lengths"].iat[0],
+                             np.flatnonzero(pdf["_own"].to_numpy()[order]))
+    at = order[means["_at"]]
+    return pd.DataFrame({"_source": pdf["_source"].to_numpy()[at], "_d": means["_d"],
+                         **{c: pdf[c].to_numpy()[at] for c in ("_us", "partition", "offset")},
+                         "tested": means["tested"]})
 
 
 def trailing_means(rows: DataFrame) -> DataFrame:
-    """``tested``: at each point of a series, the mean over ``(ts - d, ts]``.
-
-    A series is cut into time buckets of at least four windows and one hour;
-    points that the next bucket's windows still cover are copied into it."""
-    width = F.greatest(F.col("_d") * 4, F.lit(BUCKET_SECONDS * MICROS))
+    """``tested``: at each point of a source, the mean over ``(ts - d, ts]`` for
+    each of its window lengths ``d``, as one series per length.
+
+    A source is cut into time buckets of at least four windows and one hour;
+    points that the next bucket's windows still cover are copied into it. All
+    lengths are worked out from the same rows, so points move once for them."""
+    longest = F.array_max("_lengths")
+    width = F.greatest(longest * 4, F.lit(MEANS_SECONDS * MICROS))
     home = F.floor(F.col("_us") / width)
-    needs_copy = F.col("_us") > (home + 1) * width - F.col("_d")
+    needs_copy = F.col("_us") > (home + 1) * width - longest
     spread = rows.withColumn("_home", home).withColumn(
         "_b", F.explode(F.when(needs_copy, F.array(home, home + 1)).otherwise(F.array(home))))
-    return spread.select("_series", "_b", "_d", "_us", "partition", "offset", "value",
-                         (F.col("_b") == F.col("_home")).alias("_own")).groupBy("_series", "_b").applyInPandas(
-        _means, "_series long, _us long, partition int, offset long, tested double")
+    means = spread.select("_source", "_b", "_lengths", "_us", "partition", "offset", "value",
+                          (F.col("_b") == F.col("_home")).alias("_own")).groupBy("_source", "_b").applyInPandas(
+        _means, "_source long, _d long, _us long, partition int, offset long, tested double")
+    return means.select(F.xxhash64("_source", "_d").alias("_series"), "_us", "partition", "offset", "tested")
 
 
 def with_previous(rows: DataFrame) -> DataFrame:
@@ -230,7 +259,7 @@ def series_alarms(rows: DataFrame, rules: DataFrame, extra: list[str] | None = N
 def alarms_crossing(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Alarms of crossing rules: only entries into breach."""
     chosen = with_series(rules.where(F.col("crossing")), window=False)
-    return series_alarms(with_previous(series_points(points, chosen).withColumnRenamed("value", "tested")), chosen)
+    return series_alarms(with_previous(series_values(points, chosen)), chosen)
 
 
 def alarms_window_average(points: DataFrame, rules: DataFrame) -> DataFrame:
@@ -360,8 +389,7 @@ def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
         plain = match_rules(stored, chosen.where((F.col("_d") == 0) & ~F.col("crossing"))).where(
             passes(F.col("value"), F.col("threshold"), F.col("operator")))
         ordered = chosen.where((F.col("_d") > 0) | F.col("crossing"))
-        values = series_points(stored, ordered.where(F.col("_d") == 0)).select(
-            "_series", "_us", "partition", "offset", F.col("value").alias("tested"))
+        values = series_values(stored, ordered.where(F.col("_d") == 0))
         means = trailing_means(series_points(stored, ordered.where(F.col("_d") > 0)))
         return _alarm_rows(plain, extra=extra).unionByName(
             series_alarms(with_previous(values.unionByName(means)), ordered, extra))
@@ -379,7 +407,8 @@ def alarms_fixed_windows(points: DataFrame, rules: DataFrame) -> DataFrame:
     one grouped aggregate, shared by the rules that test the same series."""
     chosen = with_series(rules).where(F.col("_d") > 0)
     start = F.col("_us") - F.pmod("_us", "_d")
-    grouped = series_points(points, chosen).groupBy("_series", start.alias("_start")).agg(
+    grouped = series_points(points, chosen).withColumn("_d", F.explode("_lengths")).groupBy(
+        F.xxhash64("_source", "_d").alias("_series"), start.alias("_start")).agg(
         F.count(F.lit(1)).alias("points"), F.avg("value").alias("mean"))
     joined = grouped.join(broadcast_if_small(
         chosen.select("_series", "_d", "rule_id", "threshold", "operator")), "_series")

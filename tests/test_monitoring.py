@@ -387,3 +387,17 @@ def test_window_averages_are_worked_out_once_for_all_rules(spark):
     got = al.alarms_window_average(points, rules).collect()
     assert sorted((r.rule_id, r.offset, r.metric_value) for r in got) == sorted(want)
     assert al.series_points(points, al.with_series(rules)).count() == len(values)
+
+
+def test_points_move_once_for_all_window_lengths(spark):
+    seconds, values, points, _ = crowd(spark)
+    rules = rules_of(spark, *[rule(f"w{d}", threshold=0, type="window_average", window_duration_seconds=d)
+                              for d in (60, 600, 7200)])
+    want = []
+    for d in (60, 600, 7200):
+        for offset, now in enumerate(seconds):
+            window = [v for s, v in zip(seconds, values) if now - d < s <= now]
+            want.append((f"w{d}", offset, pytest.approx(sum(window) / len(window))))
+    got = sorted((r.rule_id, r.offset, r.metric_value) for r in al.alarms_window_average(points, rules).collect())
+    assert got == sorted(want, key=lambda row: row[:2])
+    assert al.series_points(points, al.with_series(rules)).count() == len(values)
