@@ -21,6 +21,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALARM_COLUMNS = ["rule_id", "partition", "offset", "metric_name", "metric_value", "threshold", "ts"]
 MICROS = 1_000_000
+NEVER = -(1 << 62)  # microseconds before any point
 # Width of the time buckets that split one rule's history across tasks.
 BUCKET_SECONDS = 3600
 # The same for trailing means, where each bucket is one call of a Python function.
@@ -376,6 +378,86 @@ def alarms_cooldown(points: DataFrame, rules: DataFrame) -> DataFrame:
     return apply_cooldown(_alarm_rows(breaches, extra=["cooldown_seconds"]))
 
 
+def _sent(us: np.ndarray, tested: np.ndarray, rule: dict) -> np.ndarray:
+    """Positions at which ``rule`` alarms among the next values of its series.
+    ``rule`` keeps what later values need: whether the last one that counts was in
+    breach, and the time from which the rule may alarm again."""
+    if not rule["crossing"] and us[-1] < rule["free_us"]:
+        return np.empty(0, np.int64)
+    breach = tested < rule["threshold"] if rule["operator"] == "<" else tested > rule["threshold"]
+    if rule["crossing"]:
+        counts = np.flatnonzero(tested != rule["threshold"])
+        if not len(counts):
+            return counts
+        inside = breach[counts]
+        before = np.concatenate(([rule["inside"]], inside[:-1]))
+        rule["inside"] = bool(inside[-1])
+        found = counts[inside & ~before]
+    else:
+        found = np.flatnonzero(breach)
+    if rule["wait_us"] <= 0:
+        return found
+    times, kept = us[found], []
+    at = int(np.searchsorted(times, rule["free_us"]))
+    while at < len(times):
+        kept.append(at)
+        rule["free_us"] = int(times[at]) + rule["wait_us"]
+        at = at + 1 if at + 1 < len(times) and times[at + 1] >= rule["free_us"] else int(
+            np.searchsorted(times, rule["free_us"]))
+    return found[kept]
+
+
+def _alarm_pass(batches):
+    """Alarms of all rules of each series, from rows sorted by (series, time) in
+    which a series' rules come before its values. Only the rules of the current
+    series are kept across batches."""
+    current, rules = None, []
+    for batch in batches:
+        series = batch.column("_series").to_numpy()
+        us = batch.column("_us").fill_null(NEVER).to_numpy()
+        tested = batch.column("tested").to_numpy(zero_copy_only=False)
+        told = batch.column("rule")
+        cuts = [0, *(np.flatnonzero(np.diff(series)) + 1).tolist(), len(series)]
+        ids, places = [], []
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if series[start] != current:
+                current, rules = series[start], []
+            new = (end - start) - told.slice(start, end - start).null_count
+            rules += [{**r, "inside": False, "free_us": NEVER} for r in told.slice(start, new).to_pylist()]
+            start += new
+            if start == end:
+                continue
+            times, values = us[start:end], tested[start:end]
+            for rule in rules:
+                found = _sent(times, values, rule)
+                if len(found):
+                    ids += [rule["rule_id"]] * len(found)
+                    places.append(found + start)
+        at = np.concatenate(places) if places else np.empty(0, np.int64)
+        rows = batch.select(["partition", "offset", "tested", "_us"]).take(pa.array(at))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), *rows.columns],
+                                         ["rule_id", "partition", "offset", "tested", "_us"])
+
+
+def ordered_alarms(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alarms of rules whose alarms depend on earlier values: entries into breach
+    where they ask for ``crossing``, then their cooldown where they have one.
+
+    Each series is sorted once and read once for all of its rules, so breaches that
+    a cooldown suppresses are never stored or moved; memory stays at one batch and
+    the rules of one series."""
+    rule = F.struct("rule_id", "threshold", "operator", "crossing",
+                    (F.greatest(F.col("cooldown_seconds"), F.lit(0)) * F.lit(MICROS)).alias("wait_us"))
+    told = rules.select("_series", rule.alias("rule"))
+    ordered = told.unionByName(rows, allowMissingColumns=True).repartition("_series").sortWithinPartitions(
+        "_series", "_us", "partition", "offset")
+    kept = ordered.mapInArrow(_alarm_pass, "rule_id string, partition int, offset long, tested double, _us long")
+    named = kept.join(broadcast_if_small(rules.select("rule_id", "metric_name", "threshold")), "rule_id")
+    return _alarm_rows(named.withColumn("ts", F.timestamp_micros("_us")), "tested")
+
+
 def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Every live rule with all its options: point value or trailing mean,
     strict comparison by operator, crossing entries only when asked, then
@@ -383,20 +465,14 @@ def alarms_all_modes(points: DataFrame, rules: DataFrame) -> DataFrame:
     is_window = F.col("type") == "window_average"
     usable = with_series(rules.where(~(is_window & F.col("window_duration_seconds").isNull())))
     stored = materialize(points, new_run_dir(points.sparkSession, "alarm_points"))
-
-    def counted(chosen: DataFrame) -> DataFrame:
-        extra = ["cooldown_seconds"]
-        plain = match_rules(stored, chosen.where((F.col("_d") == 0) & ~F.col("crossing"))).where(
-            passes(F.col("value"), F.col("threshold"), F.col("operator")))
-        ordered = chosen.where((F.col("_d") > 0) | F.col("crossing"))
-        values = series_values(stored, ordered.where(F.col("_d") == 0))
-        means = trailing_means(series_points(stored, ordered.where(F.col("_d") > 0)))
-        return _alarm_rows(plain, extra=extra).unionByName(
-            series_alarms(with_previous(values.unionByName(means)), ordered, extra))
-
-    waits = F.col("cooldown_seconds") > 0
-    return counted(usable.where(~waits)).select(*ALARM_COLUMNS).unionByName(
-        apply_cooldown(counted(usable.where(waits))))
+    ordered = F.col("crossing") | (F.col("cooldown_seconds") > 0)
+    means = trailing_means(series_points(stored, usable.where(F.col("_d") > 0)))
+    values = series_values(stored, usable.where(ordered & (F.col("_d") == 0)))
+    plain = match_rules(stored, usable.where(~ordered & (F.col("_d") == 0))).where(
+        passes(F.col("value"), F.col("threshold"), F.col("operator")))
+    return _alarm_rows(plain).unionByName(
+        series_alarms(means, usable.where(~ordered & (F.col("_d") > 0)))).unionByName(
+        ordered_alarms(values.unionByName(means), usable.where(ordered)))
 
 
 def alarms_fixed_windows(points: DataFrame, rules: DataFrame) -> DataFrame:

@@ -401,3 +401,33 @@ def test_points_move_once_for_all_window_lengths(spark):
     got = sorted((r.rule_id, r.offset, r.metric_value) for r in al.alarms_window_average(points, rules).collect())
     assert got == sorted(want, key=lambda row: row[:2])
     assert al.series_points(points, al.with_series(rules)).count() == len(values)
+
+
+def test_breaches_under_a_cooldown_are_not_stored(spark, monkeypatch):
+    seconds, values, points, _ = crowd(spark)
+    waits = {f"r{i}": (498 + i % 5, "<>"[i % 2], i % 3 == 0, 40 * (i % 4)) for i in range(24)}
+    rules = rules_of(spark, *[rule(name, threshold=t, operator=o, crossing=x, cooldown_seconds=c)
+                              for name, (t, o, x, c) in waits.items()])
+    want = []
+    for name, (threshold, operator, crossing, wait) in waits.items():
+        before, last = False, None
+        for _, offset in sorted(zip(seconds, range(len(values)))):
+            v = values[offset]
+            if v == threshold:
+                continue
+            breach = v < threshold if operator == "<" else v > threshold
+            if breach and not (crossing and before) and (last is None or seconds[offset] - last >= wait):
+                want.append((name, offset))
+                last = seconds[offset]
+            before = breach
+    stored, write = [], al.materialize
+    monkeypatch.setattr(al, "materialize", lambda df, path: stored.append(df.count()) or write(df, path))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 7)  # the rules' state is carried from batch to batch
+    try:
+        got = sorted((r.rule_id, r.offset) for r in al.alarms_all_modes(points, rules).collect())
+    finally:
+        spark.conf.set(size, usual)
+    assert got == sorted(want)
+    assert sum(stored) == len(values)
