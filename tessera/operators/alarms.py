@@ -42,7 +42,7 @@ NEVER = -(1 << 62)  # microseconds before any point
 # Width of the time buckets that split one rule's history across tasks.
 BUCKET_SECONDS = 3600
 # The same for trailing means, where each bucket is one call of a Python function.
-MEANS_SECONDS = 3600
+MEANS_SECONDS = 6 * 3600
 
 
 def tags_contained(rule_tags: Column, point_tags: Column) -> Column:
@@ -200,7 +200,7 @@ def trailing_means(rows: DataFrame) -> DataFrame:
     """``tested``: at each point of a source, the mean over ``(ts - d, ts]`` for
     each of its window lengths ``d``, as one series per length.
 
-    A source is cut into time buckets of at least four windows and one hour;
+    A source is cut into time buckets of at least four windows and six hours;
     points that the next bucket's windows still cover are copied into it. All
     lengths are worked out from the same rows, so points move once for them."""
     longest = F.array_max("_lengths")

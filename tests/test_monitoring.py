@@ -431,3 +431,11 @@ def test_breaches_under_a_cooldown_are_not_stored(spark, monkeypatch):
         spark.conf.set(size, usual)
     assert got == sorted(want)
     assert sum(stored) == len(values)
+
+
+def test_window_average_across_the_buckets_of_means(spark):
+    start = al.MEANS_SECONDS - 40
+    points = metric_points(metric_log(spark, [("m", {"value": i % 7}, 0, i, start + i) for i in range(80)]))
+    rules = rules_of(spark, rule("w", metric="m", threshold=-1, type="window_average", window_duration_seconds=30))
+    want = {i: pytest.approx(sum(j % 7 for j in range(max(0, i - 29), i + 1)) / min(30, i + 1)) for i in range(80)}
+    assert {r.offset: r.metric_value for r in al.alarms_window_average(points, rules).collect()} == want
