@@ -195,3 +195,17 @@ def test_cooldown_stream_buffers_breaches_only(spark, run_dir):
     state = spark.read.format("statestore").load(f"{run_dir}/cp").select("value.groupState.pend_off").collect()
     assert [sorted(r.pend_off) for r in state] == [[0, 3]]
     assert [r.offset for r in alarm_streams.drain(spark, f"{run_dir}/cp", "cooldown").collect()] == [0]
+
+
+def kept_sources(spark, run_dir, mode, **options):
+    """Rows of state after a stream with ten rules on the same points."""
+    from tests.monitoring_data import metric_log, rule, rule_log
+
+    metric_log(spark, [("temp", {"value": 500 + i % 3}, 0, i, i) for i in range(9)]).write.parquet(f"{run_dir}/src")
+    rules = rl.rules_current(rule_log(spark, [(f"r{i}", rule(f"r{i}", **options), i, -10) for i in range(10)]))
+    alarm_streams.start_rule_state_stream(spark, f"{run_dir}/src", rules, mode, f"{run_dir}/alarms", f"{run_dir}/cp")
+    return spark.read.format("statestore").load(f"{run_dir}/cp").count()
+
+
+def test_average_stream_keeps_points_once_for_all_rules(spark, run_dir):
+    assert kept_sources(spark, run_dir, "window", type="window_average", window_duration_seconds=60) == 1
