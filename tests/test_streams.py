@@ -209,3 +209,7 @@ def kept_sources(spark, run_dir, mode, **options):
 
 def test_average_stream_keeps_points_once_for_all_rules(spark, run_dir):
     assert kept_sources(spark, run_dir, "window", type="window_average", window_duration_seconds=60) == 1
+
+
+def test_crossing_stream_keeps_points_once_for_all_rules(spark, run_dir):
+    assert kept_sources(spark, run_dir, "crossing", crossing=True) == 1
