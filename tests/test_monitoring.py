@@ -8,6 +8,7 @@ import pytest
 from tessera.operators import alarms as al
 from tessera.operators import rules as rl
 from tessera.sources.metric_log import decode_metric_log, metric_points
+from tessera.streaming import alarm_streams
 from tests.monitoring_data import T0, metric_log, rule, rule_log, series_points
 
 
@@ -439,3 +440,12 @@ def test_window_average_across_the_buckets_of_means(spark):
     rules = rules_of(spark, rule("w", metric="m", threshold=-1, type="window_average", window_duration_seconds=30))
     want = {i: pytest.approx(sum(j % 7 for j in range(max(0, i - 29), i + 1)) / min(30, i + 1)) for i in range(80)}
     assert {r.offset: r.metric_value for r in al.alarms_window_average(points, rules).collect()} == want
+
+
+def test_streamed_windows_are_added_up_once_for_all_rules(spark):
+    _, _, points, rules = crowd(spark, type="window_average", window_duration_seconds=600)
+    found = alarm_streams.tumbling_window_alarms(points, rules, [600])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    sums = [line for line in plan.splitlines() if "Aggregate" in line and "avg(value" in line]
+    assert sums and not any("rule_id" in line for line in sums)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, al.alarms_fixed_windows(points, rules).collect()))
