@@ -449,3 +449,18 @@ def test_streamed_windows_are_added_up_once_for_all_rules(spark):
     sums = [line for line in plan.splitlines() if "Aggregate" in line and "avg(value" in line]
     assert sums and not any("rule_id" in line for line in sums)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, al.alarms_fixed_windows(points, rules).collect()))
+
+
+def test_points_meet_only_rules_near_their_value(spark):
+    """The rows matched with single rules follow the alarms, not points times rules."""
+    rules = rules_of(spark, *(rule(f"r{i}", threshold=i, operator="<" if i % 2 else ">") for i in range(1000)))
+    values = [-5, 3, 500.5, 1200]
+    points = metric_points(metric_log(spark, series_points(values=values)))
+    expected = sorted((f"r{i}", v) for i in range(1000) for v in values if (v < i if i % 2 else v > i))
+    found = al.alarms_operator(points, rules)
+    assert sorted((r.rule_id, r.metric_value) for r in found.collect()) == expected
+    assert sorted((r.rule_id, r.metric_value) for r in al.alarms_tagged(points, rules).collect()) == expected
+    compared = al.breached_rules(points, rules, use_tags=False)
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    # Single rules come out of their bands only after the band's loosest threshold is passed.
+    assert plan.index("Generate inline") < plan.index("_loosest")
