@@ -464,3 +464,15 @@ def test_points_meet_only_rules_near_their_value(spark):
     plan = compared._jdf.queryExecution().optimizedPlan().toString()
     # Single rules come out of their bands only after the band's loosest threshold is passed.
     assert plan.index("Generate inline") < plan.index("_loosest")
+
+
+def test_messages_written_once_per_rule_equal_those_of_alarms(spark):
+    metric = 'a "name":"Metric Value","value":"b'
+    rules = rules_of(spark, rule('r"1', metric=metric, threshold=0.5))
+    points = metric_points(metric_log(spark, series_points(metric, values=[7, 1e-7, 0.75])))
+    alarms = al.alarms_threshold(points, rules.withColumn("message", al.rule_message()), extra=["webhook_url", "message"])
+    once = al.alarm_payloads(alarms).collect()
+    assert sorted(once) == sorted(al.alarm_payloads(alarms.drop("message")).collect())
+    fields = [json.loads(r.payload)["embeds"][0]["fields"] for r in sorted(once, key=lambda r: r.offset)]
+    assert [[f["value"] for f in row] for row in fields] == [
+        ['r"1', metric, value, "0.5"] for value in ("7", "0.75")]
